@@ -9,7 +9,9 @@ from roadflow.functions.text import fixed
 from roadflow.functions.time import period
 from roadflow.operators.ordering import number_rows
 
-SENSOR_ORDER = [F.col("sensor_id").asc_nulls_last()]
+
+def _sensor_order():
+    return [F.col("sensor_id").asc_nulls_last()]
 
 
 def latest_per_sensor(rows: DataFrame, order: tuple[str, ...] = ("window_start", "batch_id")) -> DataFrame:
@@ -45,7 +47,7 @@ def latest_status(rows: DataFrame, rounded: bool = False) -> DataFrame:
 
 def status_history(windows: DataFrame) -> DataFrame:
     """Every window, oldest first, numbered, with speed text, status and period label."""
-    numbered = number_rows(windows, "window_start", SENSOR_ORDER, name="row_no")
+    numbered = number_rows(windows, "window_start", _sensor_order(), name="row_no")
     return numbered.select(
         "row_no", "window_start", "window_end", "sensor_id", "total_vehicles",
         fixed(F.col("avg_speed"), 1).alias("speed_text"),

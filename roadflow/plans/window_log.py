@@ -218,7 +218,9 @@ def status_export_records(spark: SparkSession, root: str, output: str | None = N
 
 # --- table explorer --------------------------------------------------------
 
-_LOG_ORDER = [F.col("sensor_id").asc_nulls_last(), F.col("batch_id").asc()]
+def _log_order():
+    """Explorer order after window_start: sensor (nulls last), then batch."""
+    return [F.col("sensor_id").asc_nulls_last(), F.col("batch_id").asc()]
 
 
 def search_rows(spark: SparkSession, root: str, term: str = SEARCH_TERM) -> DataFrame:
@@ -246,13 +248,13 @@ def value_histogram(spark: SparkSession, root: str, column: str = "avg_speed",
 def earliest_time_series(spark: SparkSession, root: str, n: int = SERIES_POINTS) -> DataFrame:
     """The earliest ``n`` vehicle totals over time, across all sensors."""
     series = ops.time_series(_log(spark, root), "window_start", "total_vehicles", n,
-                             tie_break=(*_LOG_ORDER, F.col("total_vehicles").asc_nulls_last()))
+                             tie_break=(*_log_order(), F.col("total_vehicles").asc_nulls_last()))
     return series.select("point", "window_start", "sensor_id", "value")
 
 
 def page_rows(spark: SparkSession, root: str, number: int = PAGE_NUMBER, size: int = PAGE_SIZE) -> DataFrame:
     """One page of stored rows ordered by window start, sensor and batch; the page number is clamped."""
-    shown = ops.page(_log(spark, root), "window_start", _LOG_ORDER, number, size)
+    shown = ops.page(_log(spark, root), "window_start", _log_order(), number, size)
     return shown.select("row_no", "page", *WINDOW_LOG_COLUMNS)
 
 
