@@ -24,6 +24,18 @@ def read_topic(spark: SparkSession, servers: str, topic: str = READINGS_TOPIC, o
     return reader.load()
 
 
+def read_topic_partitions(spark: SparkSession, servers: str, partitions: list[int], topic: str = READINGS_TOPIC,
+                          offsets: str = "earliest") -> list[DataFrame]:
+    """One stream per topic partition (``assign``), for jobs that keep a watermark per partition."""
+    import json
+
+    streams = []
+    for p in partitions:
+        streams.append(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                       .option("assign", json.dumps({topic: [p]})).option("startingOffsets", offsets).load())
+    return streams
+
+
 def publish(messages: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
     """Send a table of messages (a ``value`` column, no key) to a topic in one batch write."""
     (messages.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers)

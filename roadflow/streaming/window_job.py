@@ -9,7 +9,8 @@ Parquet files with a commit log.
 
 from __future__ import annotations
 
-from typing import Iterable
+from functools import reduce
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,14 +36,26 @@ def readings_stream(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, keep=()).where(F.col("timestamp").isNotNull())
 
 
-def windowed(messages: DataFrame, measure: str = "count", lateness: str = LATENESS, size: str = WINDOW) -> DataFrame:
+Messages = DataFrame | Sequence[DataFrame]
+
+
+def windowed(messages: Messages, measure: str = "count", lateness: str = LATENESS, size: str = WINDOW) -> DataFrame:
     """Per-sensor windows of a message stream with a watermark of ``lateness`` on event time.
 
     A reading whose window has already closed under the watermark is dropped;
     ``measure`` is ``count`` (readings with a vehicle count, the live job) or
     ``sum`` (vehicles summed, the earlier job).
+
+    ``messages`` is one stream, or one stream per topic partition. Each
+    partition stream then carries its own watermark and Spark advances the
+    query's watermark to the minimum of them (the default
+    ``spark.sql.streaming.multipleWatermarkPolicy``), so a partition that lags
+    the others, after a restart for example, does not see its readings
+    dropped because other partitions have moved on.
     """
-    readings = readings_stream(messages).withWatermark("timestamp", lateness)
+    streams = [messages] if isinstance(messages, DataFrame) else list(messages)
+    readings = reduce(DataFrame.unionByName,
+                      [readings_stream(m).withWatermark("timestamp", lateness) for m in streams])
     return window_stats(readings, size, measure=measure)
 
 
@@ -69,7 +82,7 @@ def fan_out(sinks: Iterable[BatchSink]):
     return write
 
 
-def start_window_job(messages: DataFrame, checkpoint: str, sinks: Iterable[BatchSink], measure: str = "count",
+def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchSink], measure: str = "count",
                      trigger: str = TRIGGER, available_now: bool = False, lateness: str = LATENESS,
                      size: str = WINDOW, name: str | None = None) -> StreamingQuery:
     """Start the live window job: update-mode windows fanned out to ``sinks`` each micro-batch.
@@ -89,7 +102,7 @@ def start_window_job(messages: DataFrame, checkpoint: str, sinks: Iterable[Batch
     return writer.start()
 
 
-def start_append_job(messages: DataFrame, path: str, checkpoint: str, measure: str = "sum",
+def start_append_job(messages: Messages, path: str, checkpoint: str, measure: str = "sum",
                      available_now: bool = False, trigger: str | None = None, lateness: str = LATENESS,
                      size: str = WINDOW, name: str | None = None) -> StreamingQuery:
     """Start the earlier job: each window written once, when final, to Parquet files with a commit log.
