@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from roadflow.functions.json import parse_wire
 from roadflow.functions.labels import CRITICAL_BELOW, is_critical
@@ -11,6 +11,17 @@ from roadflow.functions.time import parse_event_time
 READING_COLUMNS = ("sensor_id", "timestamp", "vehicle_count", "avg_speed")
 
 
+def evaluate_once(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Select ``keep`` and the named ``fields``, computing the fields once per row.
+
+    Catalyst pushes a filter below a projection by inlining the projected
+    expressions into it, so a filter on a parsed field would parse every row a
+    second time. Emitting the fields from a generator over a one-element array
+    keeps later filters above the parse; the parse runs once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decode every message ``value`` into a typed reading; bad input gives nulls.
 
@@ -20,24 +31,23 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) ->
     streaming DataFrames.
     """
     keep = [c for c in keep if c in messages.columns]
-    parsed = messages.select(*keep, parse_wire("value").alias("r"))
-    return parsed.select(
-        *keep,
-        F.col("r.sensor_id").alias("sensor_id"),
-        parse_event_time(F.col("r.timestamp")).alias("timestamp"),
-        F.col("r.vehicle_count").alias("vehicle_count"),
-        F.col("r.avg_speed").alias("avg_speed"),
-    )
+    parsed = messages.select(*keep, parse_wire("value").alias("_r"))
+    return evaluate_once(parsed, keep, [
+        F.col("_r.sensor_id").alias("sensor_id"),
+        parse_event_time(F.col("_r.timestamp")).alias("timestamp"),
+        F.col("_r.vehicle_count").alias("vehicle_count"),
+        F.col("_r.avg_speed").alias("avg_speed"),
+    ])
 
 
 def with_event_time(wire: DataFrame) -> DataFrame:
     """Wire rows to readings: parse ``timestamp`` text in place, keep the reading columns."""
-    return wire.select(
-        "sensor_id",
+    return evaluate_once(wire, [], [
+        F.col("sensor_id"),
         parse_event_time(F.col("timestamp")).alias("timestamp"),
-        "vehicle_count",
-        "avg_speed",
-    )
+        F.col("vehicle_count"),
+        F.col("avg_speed"),
+    ])
 
 
 def critical_readings(readings: DataFrame, below: float = CRITICAL_BELOW) -> DataFrame:

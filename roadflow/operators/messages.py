@@ -42,7 +42,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 
 def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size: str = "5 minutes",
-                       arrival_slice: str = "1 minute", arrival=ARRIVAL_ORDER) -> DataFrame:
+                       arrival_slice: str = "1 minute", arrival=ARRIVAL_ORDER, materialize: bool = True) -> DataFrame:
     """Per sensor: readings, and readings that arrive after the lateness allowance has passed their window.
 
     ``M`` is the latest event time among readings that arrived strictly earlier; a
@@ -50,11 +50,17 @@ def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size:
     running maximum over arrival order is computed without a global sort:
     readings are cut into arrival-time slices, each slice keeps its own running
     maximum, and a slice starts from the maximum of all slices before it, a
-    running total over the per-slice maxima (one row per slice).
+    running maximum over the per-slice maxima (one row per slice). With
+    ``materialize`` the timed readings are checkpointed once and read by both steps.
     """
     timed = (readings.where(F.col("timestamp").isNotNull())
+             .select(*arrival, "sensor_id", "timestamp")
              .withColumn("_window_end", F.window("timestamp", size).end)
              .withColumn("_slice", F.window(arrival[0], arrival_slice).start))
+    if materialize:
+        # Both branches below read the readings; materialising them once in the
+        # checkpoint folder saves decoding the messages twice and cuts the lineage.
+        timed = timed.checkpoint()
     slices = timed.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_carried"))

@@ -26,7 +26,9 @@ def _position_in_bucket(df: DataFrame, bucket: str, order: list[Column]) -> Data
 def number_rows(df: DataFrame, bucket: str, order: list[Column], name: str = "row_no") -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order ``bucket`` (nulls last), then ``order``.
 
-    Rows equal in the whole order get distinct but arbitrary positions among themselves.
+    Rows equal in the whole order get distinct but arbitrary positions among
+    themselves. Bucket sizes come from a partial count per bucket, so only one
+    row per bucket and map task crosses that branch's shuffle.
     """
     offsets = _bucket_offsets(df, bucket).select(F.col(bucket).alias("_bucket"), "_before")
     numbered = _position_in_bucket(df, bucket, order)
