@@ -73,8 +73,13 @@ def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size:
                                          F.count_if(late).cast("bigint").alias("late_readings"))
 
 
-def active_sensors_per_hour(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting sensors per UTC hour (HyperLogLog++, relative error ``rsd``)."""
+def active_sensors_per_hour(readings: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct reporting sensors per UTC hour (HyperLogLog++, relative standard error ``rsd``).
+
+    Each hour keeps a fixed-size sketch (4096 registers at the default), so the
+    shuffle carries one small sketch per hour and map task however many sensors
+    report; 5% is three standard errors at the default.
+    """
     return (readings.where(F.col("timestamp").isNotNull() & F.col("sensor_id").isNotNull())
             .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
             .agg(F.approx_count_distinct("sensor_id", rsd).alias("active_sensors")))

@@ -10,12 +10,12 @@ from roadflow.operators.messages import ARRIVAL_ORDER
 from roadflow.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from roadflow.session import scratch_path, use_utc
 from roadflow.sources import files
-from roadflow.sources.tables import ROAD_MESSAGES, read_table
+from roadflow.sources.tables import ROAD_MESSAGES, read_table, spread
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, ROAD_MESSAGES)
+    return spread(read_table(spark, root, ROAD_MESSAGES))
 
 
 def _readings(spark: SparkSession, root: str, keep=("msg_id",)) -> DataFrame:

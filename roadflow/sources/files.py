@@ -80,8 +80,13 @@ def read_window_files(spark: SparkSession, pattern: str, schema: T.StructType =
 
 
 def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("sensor_id",)) -> None:
-    """Append windows to a Parquet dataset partitioned by sensor (one folder per id; null goes to the default folder)."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    """Append windows to a Parquet dataset partitioned by sensor (one folder per id; null goes to the default folder).
+
+    Rows are first grouped by the partition columns so that each folder gets one
+    file per write rather than one per task. Windows are not skewed by sensor:
+    a busy sensor has more readings, not more windows.
+    """
+    df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 #: CSV options that keep text exactly: no trimming of leading or trailing white space.
