@@ -5,12 +5,12 @@ from roadflow.functions.json import (ALERT_TIME_FORMAT, WIRE_JSON_OPTIONS, WIRE_
 from roadflow.functions.labels import (CONGESTED_BELOW, CRITICAL_BELOW, MODERATE_BELOW, congestion_level,
                                        is_critical, status_label)
 from roadflow.functions.text import fixed, fixed_integer, search_text
-from roadflow.functions.time import (ISO_DATETIME_PATTERN, clock_text, day_of, hour_of_day, parse_event_time,
-                                     period, seconds_text)
+from roadflow.functions.time import (ISO_DATETIME_PATTERN, clock_text, day_label, day_of, hour_of_day,
+                                     parse_event_time, period, seconds_text)
 
 __all__ = [
     "ALERT_TIME_FORMAT", "WIRE_JSON_OPTIONS", "WIRE_TIME_FORMAT", "is_json_object", "message_text", "parse_wire",
     "to_json_object", "CONGESTED_BELOW", "CRITICAL_BELOW", "MODERATE_BELOW", "congestion_level", "is_critical",
-    "status_label", "fixed", "fixed_integer", "search_text", "ISO_DATETIME_PATTERN", "clock_text", "day_of",
+    "status_label", "fixed", "fixed_integer", "search_text", "ISO_DATETIME_PATTERN", "clock_text", "day_label", "day_of",
     "hour_of_day", "parse_event_time", "period", "seconds_text",
 ]

@@ -47,6 +47,11 @@ def period(start, end) -> Column:
     return F.concat_ws(" - ", clock_text(start), clock_text(end))
 
 
+def day_label(ts) -> Column:
+    """Date-only label of a timestamp, ``yyyy-MM-dd``."""
+    return F.date_format(_col(ts), "yyyy-MM-dd")
+
+
 def seconds_text(ts) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of a timestamp."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")

@@ -5,12 +5,12 @@ from roadflow.operators.explore import (column_roles, format_cells, histogram, n
                                         time_series)
 from roadflow.operators.messages import active_sensors_per_hour, late_reading_audit, validate_messages
 from roadflow.operators.ordering import first_rows, number_rows, page
-from roadflow.operators.reports import (congestion_by_hour, congestion_levels, daily_peak_hours, hourly_volume,
-                                        peak_hour, sensor_daily_summary, sensor_summary)
+from roadflow.operators.reports import (by_sensor, concat, congestion_by_hour, congestion_levels, daily_peak_hours,
+                                        hourly_volume, peak_hour, report_head, sensor_daily_summary, sensor_summary)
 from roadflow.operators.status import (board_kpis, critical_details, critical_windows, export_records,
                                        latest_per_sensor, latest_status, sensor_first_seen, sensor_names,
                                        status_history)
-from roadflow.operators.windows import current_windows, window_stats
+from roadflow.operators.windows import current_windows, flatten_window, window_stats
 
 __all__ = [
     "critical_readings", "decode_messages", "with_event_time", "column_roles", "format_cells", "histogram",
@@ -18,5 +18,6 @@ __all__ = [
     "validate_messages", "first_rows", "number_rows", "page", "congestion_by_hour", "congestion_levels",
     "daily_peak_hours", "hourly_volume", "peak_hour", "sensor_daily_summary", "sensor_summary", "board_kpis",
     "critical_details", "critical_windows", "export_records", "latest_per_sensor", "latest_status",
-    "sensor_first_seen", "sensor_names", "status_history", "current_windows", "window_stats",
+    "sensor_first_seen", "sensor_names", "status_history", "current_windows", "window_stats", "flatten_window",
+    "by_sensor", "concat", "report_head",
 ]

@@ -86,3 +86,24 @@ def congestion_by_hour(windows: DataFrame) -> DataFrame:
             .groupBy("sensor_id", hour_of_day("window_start").alias("hour"),
                      congestion_level(F.col("avg_speed")).alias("congestion_level"))
             .agg(F.count(F.lit(1)).alias("windows")))
+
+
+def by_sensor(report: DataFrame) -> DataFrame:
+    """A report in sensor order (then hour, where present), as reports are written."""
+    keys = [c for c in ("sensor_id", "report_day", "hour") if c in report.columns]
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in keys])
+
+
+def report_head(report: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a report in sensor order."""
+    return by_sensor(report).limit(n)
+
+
+def concat(*frames: DataFrame) -> DataFrame:
+    """UNION ALL by column name: duplicates kept, columns missing from a frame filled with null."""
+    if not frames:
+        raise ValueError("concat needs at least one DataFrame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -23,12 +23,16 @@ def window_stats(readings: DataFrame, size: str = "5 minutes", measure: str = "s
         vehicles = F.count("vehicle_count")
     else:
         raise ValueError(f"measure must be 'sum' or 'count', not {measure!r}")
-    return (readings
-            .where(F.col(time_col).isNotNull())
-            .groupBy(F.window(time_col, size).alias("window"), F.col("sensor_id"))
-            .agg(vehicles.cast("bigint").alias("total_vehicles"), F.avg("avg_speed").alias("avg_speed"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "sensor_id", "total_vehicles", "avg_speed"))
+    return flatten_window(readings
+                          .where(F.col(time_col).isNotNull())
+                          .groupBy(F.window(time_col, size).alias("window"), F.col("sensor_id"))
+                          .agg(vehicles.cast("bigint").alias("total_vehicles"), F.avg("avg_speed").alias("avg_speed")))
+
+
+def flatten_window(aggregated: DataFrame) -> DataFrame:
+    """Unpack the ``window`` struct of a time-window aggregate into ``window_start`` and ``window_end``."""
+    return aggregated.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                             *[c for c in aggregated.columns if c != "window"])
 
 
 def current_windows(log: DataFrame, version: str = "batch_id") -> DataFrame:

@@ -61,7 +61,7 @@ def peak_hour_report(spark: SparkSession, root: str, output: str | None = None,
     files.write_csv_report(report, output, order_by=("sensor_id",))
     written = files.read_csv_report(spark, output, HOURLY_SCHEMA)
     if show:
-        written.orderBy("sensor_id").limit(5).show(truncate=False)
+        ops.report_head(written).show(truncate=False)
     return written
 
 

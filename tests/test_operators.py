@@ -261,3 +261,14 @@ def test_summaries_count_nan_and_null_speeds_as_not_critical(spark):
     daily = {r.report_day.day: (r.windows, r.total_vehicles, r.critical_count)
              for r in ops.sensor_daily_summary(df).collect()}
     assert daily == {1: (2, 5, 1), 2: (1, 5, 0)}
+
+
+def test_report_helpers(spark):
+    a = spark.createDataFrame([("B", 1, 5), ("A", 2, 7), (None, 0, 1)], "sensor_id string, hour int, total_vehicles bigint")
+    b = spark.createDataFrame([("C", 3)], "sensor_id string, hour int")
+    both = ops.concat(a, b, a)
+    assert both.count() == 7 and both.where("total_vehicles IS NULL").count() == 1
+    assert [r.sensor_id for r in ops.report_head(both, 3).collect()] == ["A", "A", "B"]
+    flat = ops.flatten_window(spark.createDataFrame(
+        [((D(2025, 1, 1), D(2025, 1, 1, 0, 5)), "A")], "window struct<start:timestamp,end:timestamp>, sensor_id string"))
+    assert flat.columns == ["window_start", "window_end", "sensor_id"]

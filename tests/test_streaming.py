@@ -160,3 +160,26 @@ def test_upsert_stream_and_restart(spark, scratch):
     start_upsert(revisions, table, ck, available_now=True).awaitTermination()
     got = sorted((r.sensor_id, r.total_vehicles, r.batch_id) for r in read_window_table(spark, table).collect())
     assert got == [("A", 30, 3), ("B", 2, 1)]
+
+
+def test_a_lagging_partition_keeps_its_readings_after_a_restart(spark, scratch):
+    from roadflow.sources.archive import read_archive_partitions
+
+    archive = os.path.join(scratch, "archive")
+    p0, p1 = os.path.join(archive, "kafka_partition=0"), os.path.join(archive, "kafka_partition=1")
+    write_batch(p0, 0, [("00:01", 1, 30.0), ("00:30", 1, 30.0), ("01:00", 1, 30.0)])
+    write_batch(p1, 0, [("00:02", 1, 30.0)])
+    out, ck = os.path.join(scratch, "windows"), os.path.join(scratch, "ck")
+
+    def run():
+        start_window_job(read_archive_partitions(spark, archive), ck, [parquet_sink(out)], measure="sum",
+                         available_now=True).awaitTermination()
+
+    run()
+    # Partition 1 catches up after the restart with a reading that is not late in arrival order.
+    write_batch(p1, 1, [("00:07", 5, 30.0)], offset=10)
+    run()
+    current = {r.window_start.strftime("%H:%M"): r.total_vehicles
+               for r in current_windows(stored_windows(spark, out)).collect()}
+    assert current["00:05"] == 5
+    assert current == {"00:00": 2, "00:05": 5, "00:30": 1, "01:00": 1}
