@@ -42,32 +42,35 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 
 def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size: str = "5 minutes",
-                       arrival_slice: str = "1 minute", arrival=ARRIVAL_ORDER, materialize: bool = True) -> DataFrame:
+                       slices: int | None = None, arrival=ARRIVAL_ORDER) -> DataFrame:
     """Per sensor: readings, and readings that arrive after the lateness allowance has passed their window.
 
     ``M`` is the latest event time among readings that arrived strictly earlier; a
     reading is late when its window ends at or before ``M - lateness``. The
-    running maximum over arrival order is computed without a global sort:
-    readings are cut into arrival-time slices, each slice keeps its own running
-    maximum, and a slice starts from the maximum of all slices before it, a
-    running maximum over the per-slice maxima (one row per slice). With
-    ``materialize`` the timed readings are checkpointed once and read by both steps.
+    running maximum over arrival order is computed without a global sort: the
+    readings are range-partitioned on arrival order into ``slices`` balanced
+    slices (a burst of arrivals is split like any other stretch), materialised
+    once, each slice keeps its own running maximum, and a slice starts from the
+    maximum of all slices before it, a running maximum over one row per slice.
     """
+    spark = readings.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     timed = (readings.where(F.col("timestamp").isNotNull())
              .select(*arrival, "sensor_id", "timestamp")
              .withColumn("_window_end", F.window("timestamp", size).end)
-             .withColumn("_slice", F.window(arrival[0], arrival_slice).start))
-    if materialize:
-        # Both branches below read the readings; materialising them once in the
-        # checkpoint folder saves decoding the messages twice and cuts the lineage.
-        timed = timed.checkpoint()
-    slices = timed.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
+             .repartitionByRange(slices, *arrival)
+             .withColumn("_slice", F.spark_partition_id())
+             .checkpoint())
+    # The slice number is the range partition each reading landed in; the checkpoint
+    # fixes it, so the per-slice maxima and the running maxima below agree on it.
+    slice_max = timed.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_carried"))
+    carried = slice_max.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_carried"))
     earlier_in_slice = (Window.partitionBy("_slice").orderBy(*arrival)
                         .rowsBetween(Window.unboundedPreceding, -1))
     running = timed.withColumn("_running", F.max("timestamp").over(earlier_in_slice))
-    seen = running.join(carried, "_slice").withColumn("_m", F.greatest("_carried", "_running"))
+    # ``carried`` has one row per slice, a number fixed above.
+    seen = running.join(F.broadcast(carried), "_slice").withColumn("_m", F.greatest("_carried", "_running"))
     late = F.col("_m").isNotNull() & (F.col("_window_end") <= F.col("_m") - F.expr(f"INTERVAL {lateness}"))
     return seen.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"),
                                          F.count_if(late).cast("bigint").alias("late_readings"))

@@ -43,8 +43,12 @@ def page(df: DataFrame, bucket: str, order: list[Column], number: int, size: int
     Pages are numbered from 1 and ``number`` is clamped into ``1..pages``, so 0 gives
     the first page and a number past the end the last. Adds ``row_no`` (1..size,
     position within the page) and ``page`` (the page shown). An empty input gives
-    no rows. Only the buckets that overlap the page are ever numbered: at most
-    ``size`` of them, which bounds the broadcast side of the join.
+    no rows; rows equal in the whole order must be identical.
+
+    Only per-bucket counts cover the whole input. At most ``size`` buckets overlap
+    the page, which bounds the broadcast side of the join that keeps their rows;
+    copies of a row are then counted map-side and numbered as one row, so even a
+    bucket made mostly of copies of one row is numbered cheaply.
     """
     if size < 1:
         raise ValueError("page size must be at least 1")
@@ -60,11 +64,15 @@ def page(df: DataFrame, bucket: str, order: list[Column], number: int, size: int
                      & (F.col("_before") + F.col("_n") > F.col("_lo")))
               .select(F.col(bucket).alias("_bucket"), "_before", "_lo", "page"))
     rows = df.join(F.broadcast(target), df[bucket].eqNullSafe(target["_bucket"]))
-    numbered = _position_in_bucket(rows, bucket, order)
-    position = F.col("_before") + F.col("_pos") - F.col("_lo")
-    return (numbered.where((position >= 1) & (position <= size))
-            .withColumn("row_no", position.cast("int"))
-            .drop("_bucket", "_before", "_lo", "_pos"))
+    distinct = rows.groupBy(*df.columns, "_before", "_lo", "page").agg(F.count(F.lit(1)).alias("_copies"))
+    upto = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = distinct.withColumn("_last", F.col("_before") + F.sum("_copies").over(upto))
+    first_pos = F.greatest(F.col("_last") - F.col("_copies") + 1, F.col("_lo") + 1)
+    last_pos = F.least(F.col("_last"), F.col("_lo") + F.lit(size))
+    return (placed.where(first_pos <= last_pos)
+            .select(*df.columns, "page", F.explode(F.sequence(first_pos, last_pos)).alias("_position"))
+            .withColumn("row_no", (F.col("_position") - (F.col("page") - 1) * F.lit(size)).cast("int"))
+            .drop("_position"))
 
 
 def first_rows(df: DataFrame, order: list[Column], n: int, name: str = "row_no") -> DataFrame:

@@ -79,14 +79,20 @@ def read_window_files(spark: SparkSession, pattern: str, schema: T.StructType =
         raise
 
 
-def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("sensor_id",)) -> None:
+def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("sensor_id",),
+                   cluster: bool = True) -> None:
     """Append windows to a Parquet dataset partitioned by sensor (one folder per id; null goes to the default folder).
 
-    Rows are first grouped by the partition columns so that each folder gets one
-    file per write rather than one per task. Windows are not skewed by sensor:
-    a busy sensor has more readings, not more windows.
+    With ``cluster``, rows are range-partitioned on the partition columns and
+    ``window_start`` first, so each task writes a few folders instead of one file
+    per folder and task. A row number taken at the scan breaks ties, so a sensor
+    or a group of copies holding much of the data is still split across tasks.
     """
-    df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    if cluster:
+        order = [*partition_by, *(["window_start"] if "window_start" in df.columns else [])]
+        df = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(*order, "_tie").drop("_tie"))
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 #: CSV options that keep text exactly: no trimming of leading or trailing white space.

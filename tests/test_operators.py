@@ -272,3 +272,34 @@ def test_report_helpers(spark):
     flat = ops.flatten_window(spark.createDataFrame(
         [((D(2025, 1, 1), D(2025, 1, 1, 0, 5)), "A")], "window struct<start:timestamp,end:timestamp>, sensor_id string"))
     assert flat.columns == ["window_start", "window_end", "sensor_id"]
+
+
+@pytest.mark.parametrize("number", [1, 2, 3, 4])
+def test_page_through_a_bucket_of_copies(spark, number):
+    rows = [(0, "a", 1)] * 3 + [(1, "b", 2)] * 50 + [(1, "a", 9)] + [(2, None, 3), (2, "c", 4)]
+    df = spark.createDataFrame(rows, "w int, s string, b int")
+    ordered = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or "", r[2]))
+    got = ops.page(df, "w", [F.col("s").asc_nulls_last(), F.col("b")], number, 20).orderBy("row_no").collect()
+    shown = min(number, 3)
+    want = ordered[(shown - 1) * 20:shown * 20]
+    assert [(r.w, r.s, r.b) for r in got] == want
+    assert {r.page for r in got} == {shown}
+    assert [r.row_no for r in got] == list(range(1, len(want) + 1))
+
+
+def test_late_reading_audit_splits_an_arrival_burst(spark):
+    burst = D(2025, 1, 1, 1)
+    rows = [(burst, D(2025, 1, 1, 0, 0, 30) + dt.timedelta(seconds=7 * i), "A" if i % 3 else "B") for i in range(600)]
+    df = spark.createDataFrame(
+        [(a, 0, i, s, t, 1, 1.0) for i, (a, t, s) in enumerate(rows)],
+        "kafka_ts timestamp, kafka_partition int, kafka_offset bigint, sensor_id string, timestamp timestamp, "
+        "vehicle_count int, avg_speed double")
+    got = {r.sensor_id: (r.readings, r.late_readings) for r in ops.late_reading_audit(df, slices=6).collect()}
+    out, m = {}, None
+    for i, (_, ts, sensor) in enumerate(rows):
+        end = ts.replace(second=0, microsecond=0) - dt.timedelta(minutes=ts.minute % 5) + dt.timedelta(minutes=5)
+        late = m is not None and end <= m - dt.timedelta(minutes=10)
+        n, k = out.get(sensor, (0, 0))
+        out[sensor] = (n + 1, k + late)
+        m = ts if m is None else max(m, ts)
+    assert got == out
