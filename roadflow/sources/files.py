@@ -80,18 +80,25 @@ def read_window_files(spark: SparkSession, pattern: str, schema: T.StructType =
 
 
 def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("sensor_id",),
-                   cluster: bool = True) -> None:
+                   cluster: str | None = "range") -> None:
     """Append windows to a Parquet dataset partitioned by sensor (one folder per id; null goes to the default folder).
 
-    With ``cluster``, rows are range-partitioned on the partition columns and
-    ``window_start`` first, so each task writes a few folders instead of one file
-    per folder and task. A row number taken at the scan breaks ties, so a sensor
-    or a group of copies holding much of the data is still split across tasks.
+    Rows are grouped before writing so each task writes a few folders instead of
+    one file per folder and task. ``cluster="range"`` range-partitions on the
+    partition columns, ``window_start`` and a row number taken at the scan, so a
+    sensor or a group of copies holding much of the data is still split across
+    tasks. ``cluster="hash"`` hashes on the partition columns; it suits a
+    micro-batch of windows, which holds at most one row per sensor and window.
+    ``None`` writes as the rows come.
     """
-    if cluster:
+    if cluster == "range":
         order = [*partition_by, *(["window_start"] if "window_start" in df.columns else [])]
         df = (df.withColumn("_tie", F.monotonically_increasing_id())
               .repartitionByRange(*order, "_tie").drop("_tie"))
+    elif cluster == "hash":
+        df = df.repartition(*partition_by)
+    elif cluster is not None:
+        raise ValueError(f"cluster must be 'range', 'hash' or None, not {cluster!r}")
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
