@@ -141,15 +141,14 @@ def status_board(spark: SparkSession, root: str, export: str | None = None,
     """Status board job: read the window table once, export it, and derive the board.
 
     ``table`` is the whole window table (for example ``roadflow.sources.jdbc.read_table``);
-    by default the stored log. It is persisted once and feeds the JSON-lines
-    export and every board view: ``kpis``, ``latest_status``, ``status_history``,
-    ``sensor_names`` and ``critical_details``. The caller unpersists ``table``
-    via ``result["table"].unpersist()`` when done.
+    by default the stored log. It is read once into the shared checkpoint folder
+    and feeds the JSON-lines export and every board view: ``kpis``,
+    ``latest_status``, ``status_history``, ``sensor_names`` and ``critical_details``.
     """
     use_utc(spark)
     if table is None:
         table = _log(spark, root)
-    table = table.persist()
+    table = table.checkpoint()
     export = export or scratch_path(spark, "status_export")
     files.write_json_lines(ops.export_records(table), export)
     current = ops.current_windows(table)

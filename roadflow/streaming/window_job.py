@@ -84,14 +84,21 @@ def fan_out(sinks: Iterable[BatchSink]):
 
 def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchSink], measure: str = "count",
                      trigger: str = TRIGGER, available_now: bool = False, lateness: str = LATENESS,
-                     size: str = WINDOW, name: str | None = None) -> StreamingQuery:
+                     size: str = WINDOW, name: str | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Start the live window job: update-mode windows fanned out to ``sinks`` each micro-batch.
 
     ``checkpoint`` belongs to this query alone and holds its offsets and window
     state; restarting on it resumes where the query stopped. ``available_now``
     processes what is available and stops (backfill, replay and tests);
-    otherwise a micro-batch starts every ``trigger``.
+    otherwise a micro-batch starts every ``trigger``. ``state_partitions`` sets
+    the number of state partitions for a new checkpoint (an existing checkpoint
+    keeps the number it was created with), through the session's
+    ``spark.sql.shuffle.partitions``.
     """
+    if state_partitions:
+        messages_list = [messages] if isinstance(messages, DataFrame) else list(messages)
+        messages_list[0].sparkSession.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     writer = (windowed(messages, measure, lateness, size).writeStream
               .outputMode("update")
               .foreachBatch(fan_out(sinks))
