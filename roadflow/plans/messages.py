@@ -28,22 +28,23 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_validation(spark: SparkSession, root: str, readings_path: str | None = None,
-                       quarantine_path: str | None = None) -> DataFrame:
+                       quarantine_path: str | None = None, replace: bool = False) -> DataFrame:
     """Check every message; write good readings and quarantine bad messages with their reason.
 
     Valid messages go, typed, to ``readings_path``; failing messages go unchanged
-    with their ``reason`` to ``quarantine_path``. The validated log is cut from
-    its lineage once (``checkpoint``) so both writes reuse it. Returns one row per
-    message: ``msg_id``, ``valid``, ``reason``, read back from the two tables.
+    with their ``reason`` to ``quarantine_path``; ``replace`` overwrites existing
+    tables there. The validated log is cut from its lineage once (``checkpoint``)
+    so both writes reuse it. Returns one row per message: ``msg_id``, ``valid``,
+    ``reason``, read back from the two tables.
     """
     messages = _messages(spark, root)
     checked = ops.validate_messages(messages).checkpoint()
     readings_path = readings_path or scratch_path(spark, "valid_readings")
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     (checked.where("valid").select("msg_id", *READING_SCHEMA.fieldNames())
-     .write.mode("overwrite").parquet(readings_path))
+     .write.mode(files.write_mode(replace)).parquet(readings_path))
     (checked.where(~F.col("valid")).select(*messages.columns, "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode(files.write_mode(replace)).parquet(quarantine_path))
     good = spark.read.parquet(readings_path).select("msg_id", F.lit(True).alias("valid"),
                                                     F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(quarantine_path).select("msg_id", F.lit(False).alias("valid"), "reason")

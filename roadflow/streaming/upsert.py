@@ -1,9 +1,9 @@
 """Upsert a stream of window revisions into a keyed window table.
 
-The table is Parquet partitioned by the UTC date of ``window_start``. Each
-micro-batch touches only the dates it carries: it reads those partitions,
-keeps the newest revision per (sensor_id, window_start) among stored and new
-rows, and overwrites just those partitions. Resolution by the largest
+The table is Parquet partitioned by the UTC date of ``window_start`` and is
+owned by the upsert: each micro-batch touches only the dates it carries, reads
+those partitions, keeps the newest revision per (sensor_id, window_start) among
+stored and new rows, and replaces just those partitions. Resolution by the largest
 ``batch_id`` is order-free, so replays and out-of-order arrivals change nothing.
 """
 

@@ -21,6 +21,7 @@ ODD_IDS = ["007", "8", "  jx-00-0009  ", "\tjx-00-0026\t", "JX-CENTRAL-01", "Sü
 
 
 def window_log(spark, ids=ODD_IDS):
+    # Made-up window rows for the test, with ids that look like folder names, padding and Unicode.
     rows = [(D(2025, 1, 1, i % 24), D(2025, 1, 1, i % 24, 5), sid, i, float(i) / 3, i)
             for i, sid in enumerate(ids * 3)]
     rows.append(rows[0])

@@ -19,7 +19,8 @@ from roadflow.streaming import (alerts, fan_out, parquet_sink, read_window_table
                                 start_window_job)
 from roadflow.streaming.upsert import merge_batch
 
-# One sensor; each inner list is one micro-batch of (time, vehicles, speed), times on 2025-01-01.
+# Made-up readings for the test: one sensor; each inner list is one micro-batch of
+# (time, vehicles, speed), times on 2025-01-01.
 SCRIPT = [
     [("00:01", 10, 40.0), ("00:02", 20, 20.0)],
     [("00:03", 30, 30.0), ("00:06", 5, 8.0)],
