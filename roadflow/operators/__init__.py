@@ -1,8 +1,8 @@
 """DataFrame -> DataFrame building blocks."""
 
 from roadflow.operators.decode import critical_readings, decode_messages, with_event_time
-from roadflow.operators.explore import (column_roles, format_cells, histogram, numeric_values, profile, search,
-                                        time_series)
+from roadflow.operators.explore import (column_roles, format_cells, histogram, numeric_columns, numeric_values,
+                                        profile, search, time_columns, time_series)
 from roadflow.operators.messages import active_sensors_per_hour, late_reading_audit, validate_messages
 from roadflow.operators.ordering import first_rows, number_rows, page
 from roadflow.operators.reports import (by_sensor, concat, congestion_by_hour, congestion_levels, daily_peak_hours,
@@ -14,7 +14,7 @@ from roadflow.operators.windows import current_windows, flatten_window, window_s
 
 __all__ = [
     "critical_readings", "decode_messages", "with_event_time", "column_roles", "format_cells", "histogram",
-    "numeric_values", "profile", "search", "time_series", "active_sensors_per_hour", "late_reading_audit",
+    "numeric_values", "profile", "search", "time_series", "numeric_columns", "time_columns", "active_sensors_per_hour", "late_reading_audit",
     "validate_messages", "first_rows", "number_rows", "page", "congestion_by_hour", "congestion_levels",
     "daily_peak_hours", "hourly_volume", "peak_hour", "sensor_daily_summary", "sensor_summary", "board_kpis",
     "critical_details", "critical_windows", "export_records", "latest_per_sensor", "latest_status",

@@ -76,6 +76,25 @@ def column_roles(df: DataFrame) -> DataFrame:
                        ((F.col("role") != "other") & (F.col("position") == first_of_role)).alias("is_default"))
 
 
+def columns_of_role(df: DataFrame, role: str) -> list[str]:
+    """Names of the columns with ``role`` (``numeric`` or ``time``) in schema order; the first is the default.
+
+    Collects the role table, one row per column.
+    """
+    rows = column_roles(df).where(F.col("role") == role).orderBy("position").collect()
+    return [r.column_name for r in rows]
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The measure columns, default first."""
+    return columns_of_role(df, "numeric")
+
+
+def time_columns(df: DataFrame) -> list[str]:
+    """The time columns, default first."""
+    return columns_of_role(df, "time")
+
+
 def profile(df: DataFrame, column: str) -> DataFrame:
     """Summary cards: record count, data points (records x columns), mean and peak of one measure.
 

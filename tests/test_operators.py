@@ -156,6 +156,7 @@ def test_column_roles_reads_every_row(spark):
     assert roles == {"name": (1, "other", False), "num_text": (2, "numeric", True),
                      "time_text": (3, "time", True), "n": (4, "numeric", False), "t": (5, "time", False),
                      "empty": (6, "other", False)}
+    assert ops.numeric_columns(df) == ["num_text", "n"] and ops.time_columns(df) == ["time_text", "t"]
     junk = spark.createDataFrame([("2025-01-01 00:00:00",), ("soon",)], "t string")
     assert ops.column_roles(junk).first().role == "other"
 
