@@ -33,11 +33,11 @@ def fixed_integer(x, digits: int) -> Column:
     return F.concat(_col(x).cast("string"), F.lit("." + "0" * digits)) if digits else _col(x).cast("string")
 
 
-def search_text(c: Column, data_type) -> Column:
-    """The text a cell is searched by.
+def search_text(c) -> Column:
+    """The text a cell is searched by: Spark's string form of the value.
 
     Strings as stored, integers in decimal, doubles in their shortest round-trip
     form (``35.0``, ``NaN``), timestamps as ``yyyy-MM-dd HH:mm:ss`` with a fraction
     only when it is not zero.
     """
-    return c.cast("string")
+    return _col(c).cast("string")

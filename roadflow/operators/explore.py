@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from roadflow.functions.text import fixed, fixed_integer
+from roadflow.functions.text import fixed, fixed_integer, search_text
 from roadflow.functions.time import parse_event_time, seconds_text
 from roadflow.operators.ordering import first_rows
 
@@ -27,8 +27,7 @@ def search(df: DataFrame, term: str) -> DataFrame:
     if term == "":
         return df
     needle = F.lit(term.lower())
-    hits = [F.coalesce(F.lower(F.col(f.name).cast("string")).contains(needle), F.lit(False))
-            for f in df.schema.fields]
+    hits = [F.coalesce(F.lower(search_text(f.name)).contains(needle), F.lit(False)) for f in df.schema.fields]
     if not hits:
         return df.limit(0)
     condition = hits[0]

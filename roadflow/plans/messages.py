@@ -74,7 +74,9 @@ def backfill_window_sums(spark: SparkSession, root: str, output: str | None = No
     """
     windows = ops.window_stats(_readings(spark, root), "5 minutes", measure="sum")
     output = output or scratch_path(spark, "backfill_windows")
-    files.append_windows(windows, output)
+    # One row per sensor and window: a busy sensor has more readings, not more
+    # windows, so clustering by sensor alone cannot make a task hot.
+    files.append_windows(windows, output, cluster="hash")
     return files.read_windows(spark, output, WINDOW_SCHEMA)
 
 
