@@ -7,7 +7,7 @@ without one, write under the session's shared checkpoint folder; they return the
 written result read back.
 
 Some jobs have a DuckDB statement of what they return, kept beside them as
-``<job>.sql``; :func:`reference_sql` loads one. The statements read views named
+``<job>.sql``; :func:`duckdb_statement` loads one. The statements read views named
 after the tables.
 """
 
@@ -16,11 +16,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_statement_names() -> list[str]:
     """Names of the jobs that have a DuckDB statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

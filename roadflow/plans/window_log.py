@@ -3,8 +3,8 @@
 The log is the append-only store of an update-mode window aggregate, so a
 window appears once per micro-batch that changed it. Jobs that report on
 windows first resolve it to current windows (the newest revision of each
-sensor and window); the ``*_all_revisions`` jobs reproduce the original
-reports, which add up every stored row.
+sensor and window); the ``*_all_revisions`` jobs add up every stored row,
+revisions and repeats included, as reports that skip the resolution do.
 """
 
 from __future__ import annotations
@@ -104,17 +104,17 @@ def sensor_summary_report(spark: SparkSession, root: str, report_date: _dt.date
 
 
 def peak_hour_all_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """The peak-hour report as originally computed: every stored row counts, revisions and repeats included."""
+    """The peak-hour report without resolving revisions: every stored row counts, revisions and repeats included."""
     return ops.peak_hour(ops.hourly_volume(_log(spark, root)))
 
 
 def hourly_volume_all_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly volume report as originally computed, over every stored row."""
+    """The hourly volume report without resolving revisions: over every stored row."""
     return ops.hourly_volume(_log(spark, root))
 
 
 def sensor_summary_all_revisions(spark: SparkSession, root: str, report_date: _dt.date | None = None) -> DataFrame:
-    """The sensor summary as originally computed, over every stored row."""
+    """The sensor summary without resolving revisions: over every stored row."""
     return ops.sensor_summary(_log(spark, root), report_date)
 
 
@@ -172,7 +172,7 @@ def status_board_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_kpis_all_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The headline figures as the page originally counts them: over every stored row."""
+    """The headline figures counted over every stored row, revisions included (the board's first count)."""
     return ops.board_kpis(_log(spark, root))
 
 

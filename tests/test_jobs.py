@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import math
 
-from roadflow.plans import messages, readings, reference_sql, window_log
+from roadflow.plans import messages, readings, duckdb_statement, window_log
 from roadflow.operators.decode import decode_messages
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 def test_approx_active_sensors_is_within_five_percent(spark):
     root = data_dir("sf0.01")
     got = {r.hour_start: r.active_sensors for r in messages.approx_active_sensors(spark, root).collect()}
-    _, exact = duckdb_rows(root, reference_sql("approx_active_sensors"))
+    _, exact = duckdb_rows(root, duckdb_statement("approx_active_sensors"))
     exact = {h.astimezone(dt.timezone.utc).replace(tzinfo=None): n for h, n in exact}
     assert set(got) == set(exact)
     for hour, n in exact.items():
