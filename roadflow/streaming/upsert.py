@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators.windows import current_windows
 from roadflow.schemas import WINDOW_LOG_COLUMNS, WINDOW_LOG_SCHEMA
+from roadflow.streaming.control import start_query
 
 DATE_PARTITION = "window_date"
 STORED_SCHEMA = T.StructType(WINDOW_LOG_SCHEMA.fields + [T.StructField(DATE_PARTITION, T.DateType())])
@@ -52,13 +53,17 @@ def merge_batch(batch: DataFrame, path: str) -> None:
 
 
 def start_upsert(revisions: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                 name: str | None = None) -> StreamingQuery:
-    """Start merging a stream of window-log rows into the keyed table at ``path``."""
+                 name: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Start merging a stream of window-log rows into the keyed table at ``path``.
+
+    ``partitions`` sets the shuffle partitions of this query's merges (by default
+    the session's).
+    """
     writer = (revisions.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_query(writer, revisions.sparkSession, partitions)
 

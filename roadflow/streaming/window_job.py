@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators.decode import decode_messages
 from roadflow.operators.windows import window_stats
 from roadflow.schemas import WINDOW_COLUMNS
+from roadflow.streaming.control import start_query
 from roadflow.streaming.sinks import BatchSink
 
 LATENESS = "10 minutes"
@@ -39,6 +40,10 @@ def readings_stream(messages: DataFrame) -> DataFrame:
 Messages = DataFrame | Sequence[DataFrame]
 
 
+def _session(messages: Messages):
+    return (messages if isinstance(messages, DataFrame) else list(messages)[0]).sparkSession
+
+
 def windowed(messages: Messages, measure: str = "count", lateness: str = LATENESS, size: str = WINDOW) -> DataFrame:
     """Per-sensor windows of a message stream with a watermark of ``lateness`` on event time.
 
@@ -93,12 +98,9 @@ def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchS
     processes what is available and stops (backfill, replay and tests);
     otherwise a micro-batch starts every ``trigger``. ``state_partitions`` sets
     the number of state partitions for a new checkpoint (an existing checkpoint
-    keeps the number it was created with), through the session's
+    keeps the number it was created with); by default it is the session's
     ``spark.sql.shuffle.partitions``.
     """
-    if state_partitions:
-        messages_list = [messages] if isinstance(messages, DataFrame) else list(messages)
-        messages_list[0].sparkSession.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     writer = (windowed(messages, measure, lateness, size).writeStream
               .outputMode("update")
               .foreachBatch(fan_out(sinks))
@@ -106,12 +108,13 @@ def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchS
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_query(writer, _session(messages), state_partitions)
 
 
 def start_append_job(messages: Messages, path: str, checkpoint: str, measure: str = "sum",
                      available_now: bool = False, trigger: str | None = None, lateness: str = LATENESS,
-                     size: str = WINDOW, name: str | None = None) -> StreamingQuery:
+                     size: str = WINDOW, name: str | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Start the earlier job: each window written once, when final, to Parquet files with a commit log.
 
     A window is final when the watermark (latest event time minus ``lateness``)
@@ -129,12 +132,4 @@ def start_append_job(messages: Messages, path: str, checkpoint: str, measure: st
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def run(*queries: StreamingQuery, timeout: float | None = None) -> None:
-    """Block until the queries end: one query is awaited directly, several until any of them ends."""
-    if len(queries) == 1:
-        queries[0].awaitTermination(timeout)
-    elif queries:
-        queries[0].sparkSession.streams.awaitAnyTermination(timeout)
+    return start_query(writer, _session(messages), state_partitions)

@@ -184,3 +184,15 @@ def test_a_lagging_partition_keeps_its_readings_after_a_restart(spark, scratch):
                for r in current_windows(stored_windows(spark, out)).collect()}
     assert current["00:05"] == 5
     assert current == {"00:00": 2, "00:05": 5, "00:30": 1, "01:00": 1}
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    archive = os.path.join(scratch, "archive")
+    write_batch(archive, 0, SCRIPT[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_window_job(read_message_archive(spark, archive), os.path.join(scratch, "ck"),
+                             [parquet_sink(os.path.join(scratch, "w"))], available_now=True, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(scratch, "ck", "state", "0")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
