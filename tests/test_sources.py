@@ -116,3 +116,12 @@ def test_window_extract_statement():
 def test_window_schema_columns():
     assert [f.name for f in WINDOW_SCHEMA.fields] == ["window_start", "window_end", "sensor_id",
                                                       "total_vehicles", "avg_speed"]
+
+
+def test_hourly_report_of_no_files_is_empty(spark, scratch):
+    from roadflow.plans import window_log as jobs
+
+    out = os.path.join(scratch, "report")
+    report = jobs.hourly_volume_report(spark, scratch, output=out, pattern=os.path.join(scratch, "none-*.parquet"))
+    assert report.count() == 0 and report.columns == ["sensor_id", "hour", "total_vehicles"]
+    assert os.path.isdir(out)
