@@ -40,6 +40,10 @@ def readings_stream(messages: DataFrame) -> DataFrame:
 Messages = DataFrame | Sequence[DataFrame]
 
 
+#: Per-partition streams need the query's watermark to follow the slowest of them.
+MIN_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+
+
 def _session(messages: Messages):
     return (messages if isinstance(messages, DataFrame) else list(messages)[0]).sparkSession
 
@@ -108,7 +112,7 @@ def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchS
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return start_query(writer, _session(messages), state_partitions)
+    return start_query(writer, _session(messages), state_partitions, MIN_WATERMARK)
 
 
 def start_append_job(messages: Messages, path: str, checkpoint: str, measure: str = "sum",
@@ -132,4 +136,4 @@ def start_append_job(messages: Messages, path: str, checkpoint: str, measure: st
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return start_query(writer, _session(messages), state_partitions)
+    return start_query(writer, _session(messages), state_partitions, MIN_WATERMARK)
