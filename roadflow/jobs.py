@@ -48,7 +48,7 @@ def _validate(args, spark):
 
 def _backfill(args, spark):
     from roadflow.plans import messages
-    messages.backfill_window_sums(spark, args.root, output=args.output)
+    messages.backfill_window_sums(spark, args.root, output=args.output, replace=args.replace)
 
 
 def _live(args, spark):
@@ -100,6 +100,7 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("backfill-windows", help="rebuild 5-minute windows of the whole message log")
     s.add_argument("--root", required=True)
     s.add_argument("--output", required=True)
+    s.add_argument("--replace", action="store_true")
     s.set_defaults(run=_backfill)
     for name, fn in [("live-window-job", _live), ("alerts-job", _alerts)]:
         s = sub.add_parser(name)

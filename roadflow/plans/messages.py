@@ -34,11 +34,17 @@ def message_validation(spark: SparkSession, root: str, readings_path: str | None
     Valid messages go, typed, to ``readings_path``; failing messages go unchanged
     with their ``reason`` to ``quarantine_path``; ``replace`` overwrites existing
     tables there. The validated log is cut from its lineage once (``checkpoint``)
-    so both writes reuse it. Returns one row per message: ``msg_id``, ``valid``,
-    ``reason``, read back from the two tables.
+    so both writes reuse it without decoding twice. Returns one row per message:
+    ``msg_id``, ``valid``, ``reason``, read back from the two tables.
     """
     messages = _messages(spark, root)
-    checked = ops.validate_messages(messages).checkpoint()
+    raw = [c for c in messages.columns if c != "msg_id"]
+    # The checkpoint keeps the typed readings, and the raw message only for the
+    # few messages that fail, so it is far smaller than the message log.
+    checked = (ops.validate_messages(messages)
+               .select("msg_id", *READING_SCHEMA.fieldNames(), "reason", "valid",
+                       *[F.when(~F.col("valid"), F.col(c)).alias(c) for c in raw])
+               .checkpoint())
     readings_path = readings_path or scratch_path(spark, "valid_readings")
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     (checked.where("valid").select("msg_id", *READING_SCHEMA.fieldNames())
@@ -67,16 +73,18 @@ def message_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.peak_hour(ops.hourly_volume(readings, time_col="timestamp", value_col="vehicle_count"))
 
 
-def backfill_window_sums(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def backfill_window_sums(spark: SparkSession, root: str, output: str | None = None,
+                         replace: bool = False) -> DataFrame:
     """Rebuild the 5-minute window table for the whole topic in one batch run, with no lateness cut.
 
-    Writes the windows as Parquet partitioned by ``sensor_id`` and returns them read back.
+    Writes the windows as Parquet partitioned by ``sensor_id`` (``replace=True``
+    overwrites an existing table at ``output``) and returns them read back.
     """
     windows = ops.window_stats(_readings(spark, root), "5 minutes", measure="sum")
     output = output or scratch_path(spark, "backfill_windows")
     # One row per sensor and window: a busy sensor has more readings, not more
     # windows, so clustering by sensor alone cannot make a task hot.
-    files.append_windows(windows, output, cluster="hash")
+    files.append_windows(windows, output, cluster="hash", mode=files.write_mode(replace))
     return files.read_windows(spark, output, WINDOW_SCHEMA)
 
 

@@ -80,9 +80,11 @@ def read_window_files(spark: SparkSession, pattern: str, schema: T.StructType =
 
 
 def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("sensor_id",),
-                   cluster: str | None = "range") -> None:
+                   cluster: str | None = "range", mode: str = "append") -> None:
     """Append windows to a Parquet dataset partitioned by sensor (one folder per id; null goes to the default folder).
 
+    ``mode`` is the save mode; ``append`` adds to the dataset.
+
     Rows are grouped before writing so each task writes a few folders instead of
     one file per folder and task. ``cluster="range"`` range-partitions on the
     partition columns, ``window_start`` and a row number taken at the scan, so a
@@ -99,7 +101,7 @@ def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("s
         df = df.repartition(*partition_by)
     elif cluster is not None:
         raise ValueError(f"cluster must be 'range', 'hash' or None, not {cluster!r}")
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 #: CSV options that keep text exactly: no trimming of leading or trailing white space.
