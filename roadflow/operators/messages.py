@@ -49,12 +49,16 @@ def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size:
     reading is late when its window ends at or before ``M - lateness``. The
     running maximum over arrival order is computed without a global sort: the
     readings are range-partitioned on arrival order into ``slices`` balanced
-    slices (a burst of arrivals is split like any other stretch), materialised
+    slices (a burst of arrivals is split like any other stretch; by default the
+    count grows with the input's splits), materialised
     once, each slice keeps its own running maximum, and a slice starts from the
     maximum of all slices before it, a running maximum over one row per slice.
     """
     spark = readings.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not slices:
+        # About one slice per four input splits, and never fewer than the shuffle
+        # partitions, so a slice stays a bounded share of the input as it grows.
+        slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), readings.rdd.getNumPartitions() // 4)
     timed = (readings.where(F.col("timestamp").isNotNull())
              .select(*arrival, "sensor_id", "timestamp")
              .withColumn("_window_end", F.window("timestamp", size).end)
