@@ -88,8 +88,9 @@ def sensor_summary_report(spark: SparkSession, root: str, report_date: _dt.date
                           replace: bool = False) -> DataFrame:
     """Summary report job: per sensor, vehicles, mean window speed and critical windows, dated.
 
-    ``extract`` is the five window columns read from the window table (see
-    ``roadflow.sources.jdbc.window_extract_sql``); by default the stored log.
+    ``extract`` is the window columns with ``batch_id`` read from the window
+    table (see ``roadflow.sources.jdbc.window_extract_sql``); by default the
+    stored log.
     Fails on an empty extract; writes one CSV report (``replace=True`` overwrites
     the previous one). Returns the written report.
     """

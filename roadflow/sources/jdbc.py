@@ -34,9 +34,15 @@ def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, st
     return spark.read.format("jdbc").option("url", url).option("query", sql).options(**dict(properties or {})).load()
 
 
-def window_extract_sql(table: str) -> str:
-    """The summary report's extract: the five window columns, ordered by sensor."""
-    cols = ", ".join(f'"{c}"' for c in ("window_start", "window_end", "sensor_id", "total_vehicles", "avg_speed"))
+def window_extract_sql(table: str, with_batch_id: bool = True) -> str:
+    """The summary report's extract: the window columns, ordered by sensor.
+
+    ``batch_id`` is included by default, since resolving revisions needs it.
+    """
+    names = ["window_start", "window_end", "sensor_id", "total_vehicles", "avg_speed"]
+    if with_batch_id:
+        names.append("batch_id")
+    cols = ", ".join(f'"{c}"' for c in names)
     return f"SELECT {cols} FROM {table} ORDER BY \"sensor_id\""
 
 

@@ -109,8 +109,9 @@ def test_encoded_readings_decode_back(spark):
 
 def test_window_extract_statement():
     sql = window_extract_sql("traffic_aggregates")
-    assert sql.startswith('SELECT "window_start", "window_end", "sensor_id", "total_vehicles", "avg_speed"')
+    assert sql.startswith('SELECT "window_start", "window_end", "sensor_id", "total_vehicles", "avg_speed", "batch_id"')
     assert sql.endswith('ORDER BY "sensor_id"')
+    assert '"batch_id"' not in window_extract_sql("t", with_batch_id=False)
 
 
 def test_window_schema_columns():
