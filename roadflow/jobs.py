@@ -23,32 +23,30 @@ from pyspark.sql import SparkSession
 def _report(args, spark):
     from roadflow.plans import window_log
     if args.command == "peak-hour-report":
-        window_log.peak_hour_report(spark, args.root, output=args.output, replace=args.replace)
+        window_log.peak_hour_report(spark, args.root, output=args.output)
     elif args.command == "hourly-volume-report":
-        window_log.hourly_volume_report(spark, args.root, output=args.output, pattern=args.pattern,
-                                        replace=args.replace)
+        window_log.hourly_volume_report(spark, args.root, output=args.output, pattern=args.pattern)
     else:
         date = dt.date.fromisoformat(args.report_date) if args.report_date else None
-        window_log.sensor_summary_report(spark, args.root, report_date=date, output=args.output,
-                                         replace=args.replace)
+        window_log.sensor_summary_report(spark, args.root, report_date=date, output=args.output)
 
 
 def _status_export(args, spark):
     from roadflow.plans import window_log
-    board = window_log.status_board(spark, args.root, export=args.output, replace=args.replace)
+    board = window_log.status_board(spark, args.root, export=args.output)
     board["kpis"].show(truncate=False)
     board["latest_status"].orderBy("sensor_id").show(truncate=False)
 
 
 def _validate(args, spark):
     from roadflow.plans import messages
-    messages.message_validation(spark, args.root, readings_path=args.readings, quarantine_path=args.quarantine,
-                                replace=args.replace).groupBy("valid", "reason").count().show(truncate=False)
+    (messages.message_validation(spark, args.root, readings_path=args.readings, quarantine_path=args.quarantine)
+     .groupBy("valid", "reason").count().show(truncate=False))
 
 
 def _backfill(args, spark):
     from roadflow.plans import messages
-    messages.backfill_window_sums(spark, args.root, output=args.output, replace=args.replace)
+    messages.backfill_window_sums(spark, args.root, output=args.output)
 
 
 def _live(args, spark):
@@ -79,8 +77,7 @@ def parser() -> argparse.ArgumentParser:
                            ("sensor-summary-report", "per-sensor totals, mean speed and critical windows")]:
         s = sub.add_parser(name, help=helptext)
         s.add_argument("--root", required=True, help="folder holding window_log.parquet")
-        s.add_argument("--output", required=True)
-        s.add_argument("--replace", action="store_true", help="overwrite an existing report")
+        s.add_argument("--output", required=True, help="a new path for this run's report")
         if name == "hourly-volume-report":
             s.add_argument("--pattern", help="glob of window files (default: the window log)")
         if name == "sensor-summary-report":
@@ -89,18 +86,15 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("status-export", help="export the window table as JSON lines and show the board")
     s.add_argument("--root", required=True)
     s.add_argument("--output", required=True)
-    s.add_argument("--replace", action="store_true")
     s.set_defaults(run=_status_export)
     s = sub.add_parser("validate-messages", help="split the message log into readings and quarantine")
     s.add_argument("--root", required=True)
     s.add_argument("--readings", required=True)
     s.add_argument("--quarantine", required=True)
-    s.add_argument("--replace", action="store_true")
     s.set_defaults(run=_validate)
     s = sub.add_parser("backfill-windows", help="rebuild 5-minute windows of the whole message log")
     s.add_argument("--root", required=True)
     s.add_argument("--output", required=True)
-    s.add_argument("--replace", action="store_true")
     s.set_defaults(run=_backfill)
     for name, fn in [("live-window-job", _live), ("alerts-job", _alerts)]:
         s = sub.add_parser(name)

@@ -28,12 +28,11 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_validation(spark: SparkSession, root: str, readings_path: str | None = None,
-                       quarantine_path: str | None = None, replace: bool = False) -> DataFrame:
+                       quarantine_path: str | None = None) -> DataFrame:
     """Check every message; write good readings and quarantine bad messages with their reason.
 
     Valid messages go, typed, to ``readings_path``; failing messages go unchanged
-    with their ``reason`` to ``quarantine_path``; ``replace`` overwrites existing
-    tables there. The validated log is cut from its lineage once (``checkpoint``)
+    with their ``reason`` to ``quarantine_path``; both must be new paths. The validated log is cut from its lineage once (``checkpoint``)
     so both writes reuse it without decoding twice. Returns one row per message:
     ``msg_id``, ``valid``, ``reason``, read back from the two tables.
     """
@@ -48,9 +47,9 @@ def message_validation(spark: SparkSession, root: str, readings_path: str | None
     readings_path = readings_path or scratch_path(spark, "valid_readings")
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     (checked.where("valid").select("msg_id", *READING_SCHEMA.fieldNames())
-     .write.mode(files.write_mode(replace)).parquet(readings_path))
+     .write.mode(files.NEW_OUTPUT).parquet(readings_path))
     (checked.where(~F.col("valid")).select(*messages.columns, "reason")
-     .write.mode(files.write_mode(replace)).parquet(quarantine_path))
+     .write.mode(files.NEW_OUTPUT).parquet(quarantine_path))
     good = spark.read.parquet(readings_path).select("msg_id", F.lit(True).alias("valid"),
                                                     F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(quarantine_path).select("msg_id", F.lit(False).alias("valid"), "reason")
@@ -73,18 +72,17 @@ def message_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.peak_hour(ops.hourly_volume(readings, time_col="timestamp", value_col="vehicle_count"))
 
 
-def backfill_window_sums(spark: SparkSession, root: str, output: str | None = None,
-                         replace: bool = False) -> DataFrame:
+def backfill_window_sums(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Rebuild the 5-minute window table for the whole topic in one batch run, with no lateness cut.
 
-    Writes the windows as Parquet partitioned by ``sensor_id`` (``replace=True``
-    overwrites an existing table at ``output``) and returns them read back.
+    Writes the windows as Parquet partitioned by ``sensor_id`` to a new ``output``
+    and returns them read back.
     """
     windows = ops.window_stats(_readings(spark, root), "5 minutes", measure="sum")
     output = output or scratch_path(spark, "backfill_windows")
     # One row per sensor and window: a busy sensor has more readings, not more
     # windows, so clustering by sensor alone cannot make a task hot.
-    files.append_windows(windows, output, cluster="hash", mode=files.write_mode(replace))
+    files.append_windows(windows, output, cluster="hash", mode=files.NEW_OUTPUT)
     return files.read_windows(spark, output, WINDOW_SCHEMA)
 
 

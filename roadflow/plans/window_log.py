@@ -45,22 +45,20 @@ def current_windows(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------
 
-def peak_hour_report(spark: SparkSession, root: str, output: str | None = None, show: bool = True,
-                     replace: bool = False) -> DataFrame:
+def peak_hour_report(spark: SparkSession, root: str, output: str | None = None, show: bool = True) -> DataFrame:
     """Daily report job: each sensor's busiest hour of day, written as one CSV report.
 
     Checks the dataset (exists, holds Parquet, has ``sensor_id``, ``window_start``
     and ``total_vehicles``), reads sensor ids as text even from partition
     folders, resolves revisions, finds each sensor's peak hour (earliest hour on
-    a tie), writes the CSV ordered by sensor (``replace=True`` overwrites the
-    previous report at ``output``) and shows its first five rows. Returns the
-    written report.
+    a tie), writes the CSV ordered by sensor to a new ``output`` (one per run,
+    e.g. dated) and shows its first five rows. Returns the written report.
     """
     use_utc(spark)
     windows = files.read_windows(spark, table_path(root, WINDOW_LOG))
     report = ops.peak_hour(ops.hourly_volume(ops.current_windows(windows)))
     output = output or scratch_path(spark, "peak_hour_report")
-    files.write_csv_report(report, output, order_by=("sensor_id",), replace=replace)
+    files.write_csv_report(report, output, order_by=("sensor_id",))
     written = files.read_csv_report(spark, output, HOURLY_SCHEMA)
     if show:
         ops.report_head(written).show(truncate=False)
@@ -68,31 +66,30 @@ def peak_hour_report(spark: SparkSession, root: str, output: str | None = None,
 
 
 def hourly_volume_report(spark: SparkSession, root: str, output: str | None = None,
-                         pattern: str | None = None, replace: bool = False) -> DataFrame:
+                         pattern: str | None = None) -> DataFrame:
     """Report job: vehicles per sensor and hour of day over all current windows, as one CSV report.
 
     Reads every top-level Parquet file matching ``pattern`` (no match gives an
     empty report), resolves revisions, and writes the CSV ordered by sensor and
-    hour (``replace=True`` overwrites the previous report). Returns the written report.
+    hour to a new ``output``. Returns the written report.
     """
     use_utc(spark)
     windows = files.read_window_files(spark, pattern or table_path(root, WINDOW_LOG))
     report = ops.hourly_volume(ops.current_windows(windows))
     output = output or scratch_path(spark, "hourly_volume_report")
-    files.write_csv_report(report, output, order_by=("sensor_id", "hour"), replace=replace)
+    files.write_csv_report(report, output, order_by=("sensor_id", "hour"))
     return files.read_csv_report(spark, output, HOURLY_SCHEMA)
 
 
 def sensor_summary_report(spark: SparkSession, root: str, report_date: _dt.date | None = None,
-                          output: str | None = None, extract: DataFrame | None = None,
-                          replace: bool = False) -> DataFrame:
+                          output: str | None = None, extract: DataFrame | None = None) -> DataFrame:
     """Summary report job: per sensor, vehicles, mean window speed and critical windows, dated.
 
     ``extract`` is the window columns with ``batch_id`` read from the window
     table (see ``roadflow.sources.jdbc.window_extract_sql``); by default the
     stored log.
-    Fails on an empty extract; writes one CSV report (``replace=True`` overwrites
-    the previous one). Returns the written report.
+    Fails on an empty extract; writes one CSV report to a new ``output``.
+    Returns the written report.
     """
     use_utc(spark)
     if extract is None:
@@ -100,7 +97,7 @@ def sensor_summary_report(spark: SparkSession, root: str, report_date: _dt.date
     files.require_rows(extract)
     report = ops.sensor_summary(ops.current_windows(extract), report_date)
     output = output or scratch_path(spark, "sensor_summary_report")
-    files.write_csv_report(report, output, order_by=("sensor_id",), replace=replace)
+    files.write_csv_report(report, output, order_by=("sensor_id",))
     return files.read_csv_report(spark, output, SUMMARY_SCHEMA)
 
 
@@ -142,7 +139,7 @@ def congestion_levels(spark: SparkSession, root: str) -> DataFrame:
 # --- status board ----------------------------------------------------------
 
 def status_board(spark: SparkSession, root: str, export: str | None = None,
-                 table: DataFrame | None = None, replace: bool = False) -> dict[str, DataFrame]:
+                 table: DataFrame | None = None) -> dict[str, DataFrame]:
     """Status board job: read the window table once, export it, and derive the board.
 
     ``table`` is the whole window table (for example ``roadflow.sources.jdbc.read_table``);
@@ -155,7 +152,7 @@ def status_board(spark: SparkSession, root: str, export: str | None = None,
         table = _log(spark, root)
     table = table.checkpoint()
     export = export or scratch_path(spark, "status_export")
-    files.write_json_lines(ops.export_records(table), export, replace=replace)
+    files.write_json_lines(ops.export_records(table), export)
     current = ops.current_windows(table)
     return {
         "table": table,
@@ -212,12 +209,11 @@ def critical_details(spark: SparkSession, root: str) -> DataFrame:
     return ops.critical_details(_current(spark, root))
 
 
-def status_export_records(spark: SparkSession, root: str, output: str | None = None,
-                          replace: bool = False) -> DataFrame:
+def status_export_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The whole window table as JSON records, written as JSON lines; returns the written records."""
     log = _log(spark, root)
     output = output or scratch_path(spark, "status_export_records")
-    files.write_json_lines(ops.export_records(log), output, replace=replace)
+    files.write_json_lines(ops.export_records(log), output)
     return spark.read.text(output).withColumnRenamed("value", "record")
 
 

@@ -108,22 +108,21 @@ def append_windows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("s
 CSV_TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_mode(replace: bool) -> str:
-    """Save mode of roadflow writers: replace an existing output only when asked to."""
-    return "overwrite" if replace else "errorifexists"
+#: Save mode of roadflow's table and report writers: an existing output is an
+#: error, never deleted; a job run writes to a path of its own (a dated one, say).
+NEW_OUTPUT = "errorifexists"
 
 
-def write_csv_report(report: DataFrame, path: str, order_by: Iterable[str], replace: bool = False) -> None:
-    """Write one CSV file at ``path``, with header, rows in ``order_by`` order.
+def write_csv_report(report: DataFrame, path: str, order_by: Iterable[str]) -> None:
+    """Write one CSV file at a new ``path``, with header, rows in ``order_by`` order.
 
     Reports are small (a row per sensor, or per sensor and hour), so they are
-    gathered into one ordered file. ``replace=True`` overwrites an existing
-    report at ``path`` (the daily job's behaviour); otherwise an existing path is
-    an error.
+    gathered into one ordered file. An existing ``path`` is an error; schedule
+    each run to its own path.
     """
     order = [F.col(c).asc_nulls_last() for c in order_by]
     (report.repartition(1).sortWithinPartitions(*order)
-     .write.mode(write_mode(replace)).options(**CSV_TEXT_OPTIONS).csv(path))
+     .write.mode(NEW_OUTPUT).options(**CSV_TEXT_OPTIONS).csv(path))
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -131,6 +130,6 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).csv(path)
 
 
-def write_json_lines(records: DataFrame, path: str, column: str = "record", replace: bool = False) -> None:
-    """Write a column of JSON text as JSON lines (one object per line); ``replace`` overwrites ``path``."""
-    records.select(column).write.mode(write_mode(replace)).text(path)
+def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
+    """Write a column of JSON text as JSON lines (one object per line) at a new ``path``."""
+    records.select(column).write.mode(NEW_OUTPUT).text(path)

@@ -1,15 +1,26 @@
-"""Upsert a stream of window revisions into a keyed window table.
+"""Upsert a stream of window revisions into a keyed window table, without deleting files.
 
-The table is Parquet partitioned by the UTC date of ``window_start`` and is
-owned by the upsert: each micro-batch touches only the dates it carries, reads
-those partitions, keeps the newest revision per (sensor_id, window_start) among
-stored and new rows, and replaces just those partitions. Resolution by the largest
-``batch_id`` is order-free, so replays and out-of-order arrivals change nothing.
+The table is copy-on-write Parquet, kept per UTC date of ``window_start``:
+
+* ``data/version=<id>/window_date=<date>/`` holds a full copy of each date a
+  merge touched, written once to a new folder;
+* ``versions/`` is an append-only log of ``(window_date, version, seq)``; the
+  newest entry of a date names the folder that holds it.
+
+A merge reads only the current folders of the dates it carries, keeps the
+newest revision per (sensor_id, window_start) among stored and new rows,
+writes them to a new version folder, and then appends the log rows, which is
+the commit: a merge that fails before it leaves a folder nobody reads.
+Resolution by the largest ``batch_id`` is order-free, so replays and
+out-of-order arrivals change nothing. Old versions are never deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators.windows import current_windows
@@ -17,39 +28,59 @@ from roadflow.schemas import WINDOW_LOG_COLUMNS, WINDOW_LOG_SCHEMA
 from roadflow.streaming.control import start_query
 
 DATE_PARTITION = "window_date"
-STORED_SCHEMA = T.StructType(WINDOW_LOG_SCHEMA.fields + [T.StructField(DATE_PARTITION, T.DateType())])
+DATA_SCHEMA = T.StructType(WINDOW_LOG_SCHEMA.fields + [
+    T.StructField("version", T.StringType()), T.StructField(DATE_PARTITION, T.DateType())])
+VERSIONS_SCHEMA = T.StructType([
+    T.StructField(DATE_PARTITION, T.DateType()), T.StructField("version", T.StringType()),
+    T.StructField("seq", T.LongType())])
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _current_versions(spark: SparkSession, path: str) -> DataFrame:
+    """One row per date: the version folder that holds it now."""
+    log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{path}/versions")
+    newest = Window.partitionBy(DATE_PARTITION).orderBy(F.col("seq").desc())
+    return (log.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
+            .select(DATE_PARTITION, "version"))
+
+
+def _stored(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
+    data = spark.read.schema(DATA_SCHEMA).option("basePath", f"{path}/data").parquet(f"{path}/data")
+    # Joining on the partition columns lets Spark prune the scan to the named folders.
+    return data.join(versions, ["version", DATE_PARTITION], "left_semi")
 
 
 def read_window_table(spark: SparkSession, path: str) -> DataFrame:
     """The keyed window table, one row per (sensor_id, window_start)."""
-    if not _has_data(spark, path):
+    if not _exists(spark, f"{path}/versions"):
         return spark.createDataFrame([], WINDOW_LOG_SCHEMA)
-    return spark.read.schema(WINDOW_LOG_SCHEMA).parquet(path).select(*WINDOW_LOG_COLUMNS)
+    return _stored(spark, path, _current_versions(spark, path)).select(*WINDOW_LOG_COLUMNS)
 
 
 def merge_batch(batch: DataFrame, path: str) -> None:
     """Merge one batch of revisions into the table at ``path``."""
     spark = batch.sparkSession
+    seq = time.time_ns()
+    version = f"{seq:020d}-{uuid.uuid4().hex[:8]}"
     incoming = batch.select(*WINDOW_LOG_COLUMNS).withColumn(DATE_PARTITION, F.to_date("window_start"))
-    if _has_data(spark, path):
-        touched = incoming.select(DATE_PARTITION).distinct()
-        stored = (spark.read.schema(STORED_SCHEMA).parquet(path)
-                  .join(touched, DATE_PARTITION, "left_semi"))
-        candidates = stored.select(*incoming.columns).unionByName(incoming)
+    if _exists(spark, f"{path}/versions"):
+        touched = _current_versions(spark, path).join(incoming.select(DATE_PARTITION).distinct(), DATE_PARTITION,
+                                                      "left_semi")
+        stored = _stored(spark, path, touched).select(*incoming.columns)
+        candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
-    # The merged partitions are materialised in the checkpoint folder before the
-    # table's own files are replaced, since they are read from the table.
-    merged = current_windows(candidates).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_PARTITION).parquet(path))
+    target = f"{path}/data/version={version}"
+    current_windows(candidates).write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target)
+    (spark.read.schema(T.StructType([T.StructField(DATE_PARTITION, T.DateType())])).parquet(target)
+     .distinct()
+     .select(DATE_PARTITION, F.lit(version).alias("version"), F.lit(seq).cast("bigint").alias("seq"))
+     .write.mode("append").parquet(f"{path}/versions"))
 
 
 def start_upsert(revisions: DataFrame, path: str, checkpoint: str, available_now: bool = False,
@@ -66,4 +97,3 @@ def start_upsert(revisions: DataFrame, path: str, checkpoint: str, available_now
     if available_now:
         writer = writer.trigger(availableNow=True)
     return start_query(writer, revisions.sparkSession, partitions)
-

@@ -26,6 +26,7 @@ def test_peak_hour_report_from_the_command_line(spark, scratch):
     with open(part, newline="") as fh:
         rows = list(csv.reader(fh))
     assert rows[0] == ["sensor_id", "hour", "total_vehicles"] and len(rows) > 1
+    # An existing report is never replaced.
     with pytest.raises(Exception):
         main(["peak-hour-report", "--root", data_dir("sf0.001"), "--output", out])
-    main(["peak-hour-report", "--root", data_dir("sf0.001"), "--output", out, "--replace"])
+    assert glob.glob(os.path.join(out, "*.csv")) == [part]
