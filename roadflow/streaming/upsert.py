@@ -7,12 +7,15 @@ The table is copy-on-write Parquet, kept per UTC date of ``window_start``:
 * ``versions/`` is an append-only log of ``(window_date, version, seq)``; the
   newest entry of a date names the folder that holds it.
 
-A merge reads only the current folders of the dates it carries, keeps the
+The dates of a batch and the current folder of each date are small driver-side
+lists (one entry per date), so reads name their folders instead of listing the
+table. A merge reads only the current folders of the dates it carries, keeps the
 newest revision per (sensor_id, window_start) among stored and new rows,
 writes them to a new version folder, and then appends the log rows, which is
 the commit: a merge that fails before it leaves a folder nobody reads.
 Resolution by the largest ``batch_id`` is order-free, so replays and
-out-of-order arrivals change nothing. Old versions are never deleted.
+out-of-order arrivals change nothing. Old versions are never deleted; over a long-running stream the version log
+gains one small file per micro-batch.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators.windows import current_windows
@@ -41,25 +44,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _current_versions(spark: SparkSession, path: str) -> DataFrame:
-    """One row per date: the version folder that holds it now."""
+def _current_versions(spark: SparkSession, path: str) -> dict:
+    """The folder that holds each date now, from the version log (one entry per date)."""
+    if not _exists(spark, f"{path}/versions"):
+        return {}
     log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{path}/versions")
-    newest = Window.partitionBy(DATE_PARTITION).orderBy(F.col("seq").desc())
-    return (log.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-            .select(DATE_PARTITION, "version"))
+    rows = log.groupBy(DATE_PARTITION).agg(F.max_by("version", "seq").alias("version")).collect()
+    return {r[DATE_PARTITION]: r["version"] for r in rows}
 
 
-def _stored(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
-    data = spark.read.schema(DATA_SCHEMA).option("basePath", f"{path}/data").parquet(f"{path}/data")
-    # Joining on the partition columns lets Spark prune the scan to the named folders.
-    return data.join(versions, ["version", DATE_PARTITION], "left_semi")
+def _read_dates(spark: SparkSession, path: str, versions: dict) -> DataFrame:
+    """The rows of the given dates, each read from its current version folder only."""
+    folders = [f"{path}/data/version={v}/{DATE_PARTITION}={d.isoformat()}" for d, v in sorted(versions.items())]
+    if not folders:
+        return spark.createDataFrame([], DATA_SCHEMA)
+    return spark.read.schema(DATA_SCHEMA).option("basePath", f"{path}/data").parquet(*folders)
 
 
 def read_window_table(spark: SparkSession, path: str) -> DataFrame:
     """The keyed window table, one row per (sensor_id, window_start)."""
-    if not _exists(spark, f"{path}/versions"):
-        return spark.createDataFrame([], WINDOW_LOG_SCHEMA)
-    return _stored(spark, path, _current_versions(spark, path)).select(*WINDOW_LOG_COLUMNS)
+    return _read_dates(spark, path, _current_versions(spark, path)).select(*WINDOW_LOG_COLUMNS)
 
 
 def merge_batch(batch: DataFrame, path: str) -> None:
@@ -68,18 +72,18 @@ def merge_batch(batch: DataFrame, path: str) -> None:
     seq = time.time_ns()
     version = f"{seq:020d}-{uuid.uuid4().hex[:8]}"
     incoming = batch.select(*WINDOW_LOG_COLUMNS).withColumn(DATE_PARTITION, F.to_date("window_start"))
-    if _exists(spark, f"{path}/versions"):
-        touched = _current_versions(spark, path).join(incoming.select(DATE_PARTITION).distinct(), DATE_PARTITION,
-                                                      "left_semi")
-        stored = _stored(spark, path, touched).select(*incoming.columns)
-        candidates = stored.unionByName(incoming)
-    else:
-        candidates = incoming
+    dates = incoming.agg(F.array_sort(F.collect_set(DATE_PARTITION))).first()[0]
+    if not dates:
+        return
+    current = _current_versions(spark, path)
+    stored = _read_dates(spark, path, {d: v for d, v in current.items() if d in set(dates)})
+    candidates = stored.select(*incoming.columns).unionByName(incoming)
     target = f"{path}/data/version={version}"
     current_windows(candidates).write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target)
-    (spark.read.schema(T.StructType([T.StructField(DATE_PARTITION, T.DateType())])).parquet(target)
-     .distinct()
-     .select(DATE_PARTITION, F.lit(version).alias("version"), F.lit(seq).cast("bigint").alias("seq"))
+    # The log rows commit the new folder; the dates are those of the batch.
+    (spark.range(1)
+     .select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(DATE_PARTITION),
+             F.lit(version).alias("version"), F.lit(seq).cast("bigint").alias("seq"))
      .write.mode("append").parquet(f"{path}/versions"))
 
 
