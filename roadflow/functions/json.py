@@ -36,7 +36,37 @@ def parse_wire(value) -> Column:
     nulls, a field of the wrong type (a quoted count, a count beyond 32 bits)
     gives null for that field only. Extra fields are ignored.
     """
-    return F.from_json(message_text(value), WIRE_SCHEMA, WIRE_JSON_OPTIONS)
+    return parse_wire_text(message_text(value))
+
+
+def parse_wire_text(text) -> Column:
+    """:func:`parse_wire` for message text already decoded from bytes."""
+    return F.from_json(_col(text), WIRE_SCHEMA, WIRE_JSON_OPTIONS)
+
+
+def wire_sensor_id(parsed, text) -> Column:
+    """The parsed ``sensor_id`` if the message sent it as a JSON string, else null.
+
+    The parser turns a number, boolean, object or array into its text; such a
+    value is kept only when the message text shows the id in quotes. Only ids
+    that look like those values are checked against the text.
+    """
+    parsed, text = _col(parsed), _col(text)
+    lookalike = parsed.rlike(r"^(-?[0-9]|true$|false$|null$|[\[{])")
+    quoted = text.rlike(r'"sensor_id"\s*:\s*"')
+    return F.when(lookalike & ~quoted, F.lit(None).cast("string")).otherwise(parsed)
+
+
+def wire_speed(parsed, text) -> Column:
+    """The parsed ``avg_speed`` if the message sent a JSON number, else null.
+
+    The parser also reads the strings ``"NaN"`` and ``"Infinity"`` as numbers; a
+    NaN or infinite speed is kept only when the message text has it unquoted.
+    """
+    parsed, text = _col(parsed), _col(text)
+    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
+    bare = text.rlike(r'"avg_speed"\s*:\s*-?(NaN|Infinity)')
+    return F.when(special & ~bare, F.lit(None).cast("double")).otherwise(parsed)
 
 
 def is_json_object(value) -> Column:
@@ -45,6 +75,24 @@ def is_json_object(value) -> Column:
     return F.coalesce(parsed.isNotNull(), F.lit(False))
 
 
-def to_json_object(fields: list[Column], time_format: str) -> Column:
-    """One JSON object of the given fields, in order; null fields are left out."""
-    return F.to_json(F.struct(*fields), {"timestampFormat": time_format, "ignoreNullFields": "true"})
+def to_json_object(fields: list[Column], time_format: str, numbers: tuple[str, ...] = ()) -> Column:
+    """One JSON object of the given fields, in order; null fields are left out.
+
+    ``numbers`` names double fields whose NaN and infinities are written as bare
+    ``NaN``/``Infinity`` tokens, as readers of the wire format expect, rather
+    than the quoted strings Spark's JSON writer produces.
+    """
+    return bare_non_finite(F.to_json(F.struct(*fields), {"timestampFormat": time_format, "ignoreNullFields": "true"}),
+                           numbers)
+
+
+def bare_non_finite(json_text, fields) -> Column:
+    """Unquote ``"NaN"``, ``"Infinity"`` and ``"-Infinity"`` values of the named top-level fields.
+
+    Inside JSON strings quotes are escaped, so the unescaped pattern
+    ``"field":"NaN"`` only matches the field itself.
+    """
+    out = _col(json_text)
+    for name in fields:
+        out = F.regexp_replace(out, f'"{name}":"(NaN|-?Infinity)"', f'"{name}":$1')
+    return out

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
+from roadflow.functions.json import to_json_object
 from roadflow.functions.labels import is_critical, status_label
 from roadflow.functions.text import fixed
 from roadflow.functions.time import period
@@ -120,6 +121,11 @@ def critical_details(windows: DataFrame, chunk: str = "1 day") -> DataFrame:
 
 
 def export_records(rows: DataFrame) -> DataFrame:
-    """Each row as one JSON object in ``record``; times are ISO-8601 UTC instants to the microsecond."""
-    return rows.select(F.to_json(F.struct(*rows.columns),
-                                 {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("record"))
+    """Each row as one JSON object in ``record``.
+
+    Times are ISO-8601 UTC instants to the microsecond; NaN and infinite doubles
+    are bare ``NaN``/``Infinity`` tokens; null fields are left out.
+    """
+    doubles = tuple(f.name for f in rows.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType)))
+    return rows.select(to_json_object([F.col(c) for c in rows.columns], "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                      numbers=doubles).alias("record"))

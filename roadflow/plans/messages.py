@@ -93,4 +93,4 @@ def encode_alerts(readings: DataFrame) -> DataFrame:
     """
     return ops.critical_readings(readings).select(to_json_object(
         [F.col("sensor_id"), F.col("vehicle_count"), F.col("avg_speed"), F.col("timestamp")],
-        ALERT_TIME_FORMAT).alias("value"))
+        ALERT_TIME_FORMAT, numbers=("avg_speed",)).alias("value"))

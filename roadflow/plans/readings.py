@@ -45,12 +45,13 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     """Readings as wire messages: one JSON object per row in ``value``.
 
     Keys ``sensor_id``, ``timestamp``, ``vehicle_count``, ``avg_speed`` in that
-    order; null fields are left out; the time is zone-less UTC with six
-    fraction digits, so decoding a message gives the reading back.
+    order; null fields are left out; a NaN speed is a bare ``NaN``; the time is
+    zone-less UTC with six fraction digits, so decoding a message gives the
+    reading back.
     """
     return readings.select(to_json_object(
         [F.col("sensor_id"), F.col("timestamp"), F.col("vehicle_count"), F.col("avg_speed")],
-        WIRE_TIME_FORMAT).alias("value"))
+        WIRE_TIME_FORMAT, numbers=("avg_speed",)).alias("value"))
 
 
 def publish_readings(spark: SparkSession, root: str, servers: str | None = None) -> DataFrame:

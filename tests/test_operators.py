@@ -304,3 +304,18 @@ def test_late_reading_audit_splits_an_arrival_burst(spark):
         out[sensor] = (n + 1, k + late)
         m = ts if m is None else max(m, ts)
     assert got == out
+
+
+def test_decode_nulls_fields_of_the_wrong_json_type(spark):
+    # Made-up messages for the test.
+    values = ['{"sensor_id": 12, "avg_speed": "NaN"}', '{"sensor_id": "007", "avg_speed": "3.5"}',
+              '{"sensor_id": true, "avg_speed": "Infinity"}', '{"sensor_id": {"a": 1}, "avg_speed": NaN}',
+              '{"sensor_id": [1], "avg_speed": -Infinity}', '{"sensor_id": "12", "avg_speed": 1e3}']
+    df = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)], "msg_id bigint, value binary")
+    got = [(r.sensor_id, r.avg_speed) for r in ops.decode_messages(df).orderBy("msg_id").collect()]
+    assert [g[0] for g in got] == [None, "007", None, None, None, "12"]
+    speeds = [g[1] for g in got]
+    assert speeds[0] is None and speeds[1] is None and speeds[2] is None
+    assert speeds[3] != speeds[3] and speeds[4] == float("-inf") and speeds[5] == 1000.0
+    reasons = {r.msg_id: r.reason for r in ops.validate_messages(df).collect()}
+    assert reasons[0] == "sensor_id" and reasons[1] == "timestamp"

@@ -126,3 +126,18 @@ def test_hourly_report_of_no_files_is_empty(spark, scratch):
     report = jobs.hourly_volume_report(spark, scratch, output=out, pattern=os.path.join(scratch, "none-*.parquet"))
     assert report.count() == 0 and report.columns == ["sensor_id", "hour", "total_vehicles"]
     assert os.path.isdir(out)
+
+
+def test_non_finite_speeds_are_bare_json_numbers(spark):
+    rows = [("A", D(2025, 1, 1), 1, float("nan")), ("B", D(2025, 1, 1), 2, float("-inf")), ("C", None, None, 2.5)]
+    readings = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, vehicle_count int, avg_speed double")
+    values = [r.value for r in encode_readings(readings).collect()]
+    assert values[0].endswith('"avg_speed":NaN}') and values[1].endswith('"avg_speed":-Infinity}')
+    parsed = [json.loads(v) for v in values]
+    assert parsed[0]["avg_speed"] != parsed[0]["avg_speed"] and parsed[2] == {"sensor_id": "C", "avg_speed": 2.5}
+    decoded = ops.decode_messages(encode_readings(readings).selectExpr("CAST(value AS BINARY) AS value"), keep=())
+    back = decoded.orderBy("sensor_id").collect()
+    assert back[0].avg_speed != back[0].avg_speed and back[1].avg_speed == float("-inf")
+    log = spark.createDataFrame([(D(2025, 1, 1), D(2025, 1, 1, 0, 5), "x", 1, float("nan"), 1)], WINDOW_LOG_SCHEMA)
+    record = json.loads(ops.export_records(log).first().record)
+    assert record["avg_speed"] != record["avg_speed"]
