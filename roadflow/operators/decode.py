@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from roadflow.functions.json import message_text, parse_wire_text, wire_sensor_id, wire_speed
+from roadflow.functions.json import message_text, parse_wire, wire_sensor_id, wire_speed
 from roadflow.functions.labels import CRITICAL_BELOW, is_critical
 from roadflow.functions.time import parse_event_time
 
@@ -31,13 +31,14 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) ->
     streaming DataFrames.
     """
     keep = [c for c in keep if c in messages.columns]
-    parsed = (messages.select(*keep, message_text("value").alias("_text"))
-              .select(*keep, "_text", parse_wire_text("_text").alias("_r")))
+    parsed = messages.select(*keep, "value", parse_wire("value").alias("_r"))
+    # The raw text is only decoded again for the rare values the type checks question.
+    text = message_text("value")
     return evaluate_once(parsed, keep, [
-        wire_sensor_id(F.col("_r.sensor_id"), F.col("_text")).alias("sensor_id"),
+        wire_sensor_id(F.col("_r.sensor_id"), text).alias("sensor_id"),
         parse_event_time(F.col("_r.timestamp")).alias("timestamp"),
         F.col("_r.vehicle_count").alias("vehicle_count"),
-        wire_speed(F.col("_r.avg_speed"), F.col("_text")).alias("avg_speed"),
+        wire_speed(F.col("_r.avg_speed"), text).alias("avg_speed"),
     ])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from roadflow.functions.json import is_json_object, message_text, parse_wire_text, wire_sensor_id, wire_speed
+from roadflow.functions.json import is_json_object, message_text, parse_wire, wire_sensor_id, wire_speed
 from roadflow.functions.time import parse_event_time
 
 #: Message arrival order on the topic.
@@ -23,11 +23,11 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     NaN or negative). There are no upper limits. A message's columns are kept
     unchanged; ``reason`` is null for valid messages.
     """
-    parsed = (messages.select("*", message_text("value").alias("_text"))
-              .select(*messages.columns, "_text", parse_wire_text("_text").alias("_r")))
-    sid = wire_sensor_id(F.col("_r.sensor_id"), F.col("_text"))
+    parsed = messages.select("*", parse_wire("value").alias("_r"))
+    text = message_text("value")
+    sid = wire_sensor_id(F.col("_r.sensor_id"), text)
     vc = F.col("_r.vehicle_count")
-    sp = wire_speed(F.col("_r.avg_speed"), F.col("_text"))
+    sp = wire_speed(F.col("_r.avg_speed"), text)
     ts = parse_event_time(F.col("_r.timestamp"))
     all_null = (F.col("_r.sensor_id").isNull() & F.col("_r.timestamp").isNull() & vc.isNull()
                 & F.col("_r.avg_speed").isNull())
