@@ -12,6 +12,7 @@ from roadflow.functions import congestion_level, fixed, is_critical, parse_event
 
 
 def _one_col(spark, values, dtype):
+    """A one-column table of values made up for the test."""
     return spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("x", dtype)]))
 
 

@@ -16,11 +16,12 @@ D = dt.datetime
 
 
 def readings(spark, rows):
+    """Readings built from rows made up for the test."""
     return spark.createDataFrame(rows, READING_SCHEMA)
 
 
 def log(spark, rows):
-    """Window-log rows from (sensor, start, total, speed, batch)."""
+    """Window-log rows, made up for the test, from (sensor, start, total, speed, batch)."""
     full = [(start, start + dt.timedelta(minutes=5), sid, tot, spd, b) for sid, start, tot, spd, b in rows]
     return spark.createDataFrame(full, WINDOW_LOG_SCHEMA)
 
