@@ -21,12 +21,22 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict[str,
     bounds = (spark.read.format("jdbc").option("url", url)
               .option("query", f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}')
               .options(**props).load().first())
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
-    if bounds is not None and bounds["lo"] is not None and bounds["hi"] is not None and bounds["lo"] != bounds["hi"]:
-        reader = (reader.option("partitionColumn", split_by)
-                  .option("lowerBound", str(bounds["lo"])).option("upperBound", str(bounds["hi"]))
-                  .option("numPartitions", str(partitions)))
-    return reader.load()
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds is not None else (None, None)
+    options = table_read_options(url, table, split_by, lo, hi, partitions)
+    return spark.read.format("jdbc").options(**options).options(**props).load()
+
+
+def table_read_options(url: str, table: str, split_by: str, lo, hi, partitions: int) -> dict[str, str]:
+    """JDBC options to read a whole table, split into ``partitions`` ranges of ``split_by`` between ``lo`` and ``hi``.
+
+    Without two distinct bounds (an empty or one-valued table) the table is read
+    in one piece.
+    """
+    options = {"url": url, "dbtable": table}
+    if lo is not None and hi is not None and lo != hi:
+        options.update({"partitionColumn": split_by, "lowerBound": str(lo), "upperBound": str(hi),
+                        "numPartitions": str(partitions)})
+    return options
 
 
 def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None) -> DataFrame:
