@@ -55,12 +55,12 @@ def test_published_readings_decode_back(spark):
 def test_validation_writes_typed_readings_and_unchanged_bad_messages(spark, scratch):
     root = data_dir("odd")
     good, bad = f"{scratch}/readings", f"{scratch}/quarantine"
-    verdicts = messages.message_validation(spark, root, readings_path=good, quarantine_path=bad)
+    checked = messages.message_validation(spark, root, readings_path=good, quarantine_path=bad)
     source = spark.read.parquet(f"{root}/road_messages.parquet")
     quarantined = spark.read.parquet(bad)
     assert quarantined.columns == source.columns + ["reason"]
     assert quarantined.drop("reason").exceptAll(source).count() == 0
     readings_table = spark.read.parquet(good)
     assert readings_table.columns == ["msg_id", "sensor_id", "timestamp", "vehicle_count", "avg_speed"]
-    assert readings_table.count() + quarantined.count() == source.count() == verdicts.count()
+    assert readings_table.count() + quarantined.count() == source.count() == checked.count()
     assert readings_table.where("timestamp IS NULL OR vehicle_count < 0 OR isnan(avg_speed)").count() == 0
