@@ -11,8 +11,9 @@ from roadflow.functions.time import (ISO_DATETIME_PATTERN, clock_text, day_label
                                      parse_event_time, period, seconds_text)
 
 __all__ = [
-    "ALERT_TIME_FORMAT", "WIRE_JSON_OPTIONS", "WIRE_TIME_FORMAT", "bare_non_finite", "is_json_object", "message_text", "parse_wire", "parse_wire_text", "wire_sensor_id", "wire_speed",
-    "to_json_object", "CONGESTED_BELOW", "CRITICAL_BELOW", "MODERATE_BELOW", "congestion_level", "is_critical",
-    "status_label", "fixed", "fixed_integer", "search_text", "ISO_DATETIME_PATTERN", "clock_text", "day_label", "day_of",
+    "ALERT_TIME_FORMAT", "WIRE_JSON_OPTIONS", "WIRE_TIME_FORMAT", "bare_non_finite", "is_json_object",
+    "message_text", "parse_wire", "parse_wire_text", "wire_sensor_id", "wire_speed", "to_json_object",
+    "CONGESTED_BELOW", "CRITICAL_BELOW", "MODERATE_BELOW", "congestion_level", "is_critical", "status_label",
+    "fixed", "fixed_integer", "search_text", "ISO_DATETIME_PATTERN", "clock_text", "day_label", "day_of",
     "hour_of_day", "parse_event_time", "period", "seconds_text",
 ]

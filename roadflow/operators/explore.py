@@ -48,10 +48,12 @@ def column_roles(df: DataFrame) -> DataFrame:
     string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     for name in string_cols:
         c = F.col(name)
+        reads_as_number = F.when(c.isNotNull(), c.rlike(DECIMAL_TEXT_PATTERN))
+        reads_as_time = F.when(c.isNotNull(), parse_event_time(c).isNotNull())
         checks += [
             F.count(c).alias(f"{name}__n"),
-            F.coalesce(F.bool_and(F.when(c.isNotNull(), c.rlike(DECIMAL_TEXT_PATTERN))), F.lit(True)).alias(f"{name}__num"),
-            F.coalesce(F.bool_and(F.when(c.isNotNull(), parse_event_time(c).isNotNull())), F.lit(True)).alias(f"{name}__time"),
+            F.coalesce(F.bool_and(reads_as_number), F.lit(True)).alias(f"{name}__num"),
+            F.coalesce(F.bool_and(reads_as_time), F.lit(True)).alias(f"{name}__time"),
         ]
     facts = df.agg(*checks) if checks else df.sparkSession.range(1).select()
     entries = []

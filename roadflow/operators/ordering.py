@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def _bucket_offsets(df: DataFrame, bucket: str) -> DataFrame:
+def _bucket_offsets(df: DataFrame, bucket: str, sizes: DataFrame | None = None) -> DataFrame:
     """One row per bucket: its size ``_n`` and the number of rows before it, ``_before``."""
-    counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sizes if sizes is not None else df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(F.col(bucket).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint"))
 
@@ -23,14 +23,16 @@ def _position_in_bucket(df: DataFrame, bucket: str, order: list[Column]) -> Data
     return df.withColumn("_pos", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
 
 
-def number_rows(df: DataFrame, bucket: str, order: list[Column], name: str = "row_no") -> DataFrame:
+def number_rows(df: DataFrame, bucket: str, order: list[Column], name: str = "row_no",
+                sizes: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order ``bucket`` (nulls last), then ``order``.
 
     Rows equal in the whole order get distinct but arbitrary positions among
     themselves. Bucket sizes come from a partial count per bucket, so only one
-    row per bucket and map task crosses that branch's shuffle.
+    row per bucket and map task crosses that branch's shuffle; a caller that
+    can count the buckets more cheaply passes ``sizes`` (``bucket``, ``_n``).
     """
-    offsets = _bucket_offsets(df, bucket).select(F.col(bucket).alias("_bucket"), "_before")
+    offsets = _bucket_offsets(df, bucket, sizes).select(F.col(bucket).alias("_bucket"), "_before")
     numbered = _position_in_bucket(df, bucket, order)
     joined = numbered.join(offsets, numbered[bucket].eqNullSafe(offsets["_bucket"]))
     return (joined.withColumn(name, F.col("_before") + F.col("_pos"))

@@ -46,9 +46,13 @@ def latest_status(rows: DataFrame, rounded: bool = False) -> DataFrame:
         speed_text.alias("speed_text"), status_label(labelled).alias("status"))
 
 
-def status_history(windows: DataFrame) -> DataFrame:
-    """Every window, oldest first, numbered, with speed text, status and period label."""
-    numbered = number_rows(windows, "window_start", _sensor_order(), name="row_no")
+def status_history(windows: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Every window, oldest first, numbered, with speed text, status and period label.
+
+    ``sizes`` optionally gives the number of windows per ``window_start`` (see
+    :func:`windows_per_start`).
+    """
+    numbered = number_rows(windows, "window_start", _sensor_order(), name="row_no", sizes=sizes)
     return numbered.select(
         "row_no", "window_start", "window_end", "sensor_id", "total_vehicles",
         fixed(F.col("avg_speed"), 1).alias("speed_text"),
@@ -56,6 +60,16 @@ def status_history(windows: DataFrame) -> DataFrame:
         period(F.col("window_start"), F.col("window_end")).alias("period"))
 
 
+def windows_per_start(log: DataFrame) -> DataFrame:
+    """Current windows per ``window_start`` of a window log: its distinct sensors, null included.
+
+    Each (sensor, start) is one current window, so two hash aggregations count
+    them without resolving revisions.
+    """
+    return (log.select("window_start", "sensor_id").distinct()
+            .groupBy("window_start").agg(F.count(F.lit(1)).alias("_n")))
+
+
 def board_kpis(rows: DataFrame, order: tuple[str, ...] = ("window_start", "batch_id")) -> DataFrame:
     """One row of headline figures.
 

@@ -32,7 +32,8 @@ def message_validation(spark: SparkSession, root: str, readings_path: str | None
     """Check every message; write good readings and quarantine bad messages with their reason.
 
     Valid messages go, typed, to ``readings_path``; failing messages go unchanged
-    with their ``reason`` to ``quarantine_path``; both must be new paths. The validated log is cut from its lineage once (``checkpoint``)
+    with their ``reason`` to ``quarantine_path``; both must be new paths. The
+    validated log is cut from its lineage once (``checkpoint``)
     so both writes reuse it without decoding twice. Returns one row per message:
     ``msg_id``, ``valid``, ``reason``, read back from the two tables.
     """

@@ -158,7 +158,7 @@ def status_board(spark: SparkSession, root: str, export: str | None = None,
         "table": table,
         "kpis": ops.board_kpis(current),
         "latest_status": ops.latest_status(table),
-        "status_history": ops.status_history(current),
+        "status_history": ops.status_history(current, ops.windows_per_start(table)),
         "sensor_names": ops.sensor_names(table),
         "critical_details": ops.critical_details(current),
     }
@@ -186,7 +186,8 @@ def latest_status_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def status_history(spark: SparkSession, root: str) -> DataFrame:
     """Every current window, oldest first and numbered, with speed text, status and period."""
-    return ops.status_history(_current(spark, root))
+    log = _log(spark, root)
+    return ops.status_history(ops.current_windows(log), ops.windows_per_start(log))
 
 
 def critical_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -320,3 +320,14 @@ def test_decode_nulls_fields_of_the_wrong_json_type(spark):
     assert speeds[3] != speeds[3] and speeds[4] == float("-inf") and speeds[5] == 1000.0
     reasons = {r.msg_id: r.reason for r in ops.validate_messages(df).collect()}
     assert reasons[0] == "sensor_id" and reasons[1] == "timestamp"
+
+
+def test_status_history_with_counted_starts(spark):
+    t = D(2025, 1, 1)
+    df = log(spark, [("B", t, 1, 5.0, 1), ("B", t, 2, 6.0, 2), ("A", t, 3, 7.0, 1), (None, t, 4, 8.0, 1),
+                     ("A", t + dt.timedelta(minutes=5), 5, 9.0, 3), ("A", t + dt.timedelta(minutes=5), 5, 9.0, 3)])
+    current = ops.current_windows(df)
+    plain = [tuple(r) for r in ops.status_history(current).orderBy("row_no").collect()]
+    counted = [tuple(r) for r in ops.status_history(current, ops.windows_per_start(df)).orderBy("row_no").collect()]
+    assert plain == counted and [r[0] for r in plain] == [1, 2, 3, 4]
+    assert [r[3] for r in plain] == ["A", "B", None, "A"]
