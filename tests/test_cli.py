@@ -30,3 +30,15 @@ def test_peak_hour_report_from_the_command_line(spark, scratch):
     with pytest.raises(Exception):
         main(["peak-hour-report", "--root", data_dir("sf0.001"), "--output", out])
     assert glob.glob(os.path.join(out, "*.csv")) == [part]
+
+
+def test_status_export_and_validation_from_the_command_line(spark, scratch):
+    root = data_dir("sf0.001")
+    export = os.path.join(scratch, "export")
+    main(["status-export", "--root", root, "--output", export])
+    lines = sum(1 for part in glob.glob(os.path.join(export, "part-*")) for _ in open(part))
+    assert lines == spark.read.parquet(os.path.join(root, "window_log.parquet")).count()
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
+    main(["validate-messages", "--root", root, "--readings", good, "--quarantine", bad])
+    total = spark.read.parquet(good).count() + spark.read.parquet(bad).count()
+    assert total == spark.read.parquet(os.path.join(root, "road_messages.parquet")).count()
