@@ -84,7 +84,7 @@ def backfill_window_sums(spark: SparkSession, root: str, output: str | None = No
     # One row per sensor and window: a busy sensor has more readings, not more
     # windows, so clustering by sensor alone cannot make a task hot.
     files.append_windows(windows, output, cluster="hash", mode=files.NEW_OUTPUT)
-    return files.read_windows(spark, output, WINDOW_SCHEMA)
+    return files.read_written_windows(spark, output, WINDOW_SCHEMA)
 
 
 def encode_alerts(readings: DataFrame) -> DataFrame:

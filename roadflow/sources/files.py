@@ -64,6 +64,11 @@ def read_windows(spark: SparkSession, path: str, schema: T.StructType = WINDOW_L
     return spark.read.schema(present).parquet(path).select(*present.fieldNames())
 
 
+def read_written_windows(spark: SparkSession, path: str, schema: T.StructType = WINDOW_LOG_SCHEMA) -> DataFrame:
+    """Read back a window dataset this job has just written, with ``schema`` imposed (ids stay text)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_window_files(spark: SparkSession, pattern: str, schema: T.StructType = WINDOW_LOG_SCHEMA) -> DataFrame:
     """Read every Parquet file matching a glob and combine them by column name, in one scan.
 
