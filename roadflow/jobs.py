@@ -96,8 +96,10 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--root", required=True)
     s.add_argument("--output", required=True)
     s.set_defaults(run=_backfill)
-    for name, fn in [("live-window-job", _live), ("alerts-job", _alerts)]:
-        s = sub.add_parser(name)
+    for name, fn, helptext in [
+            ("live-window-job", _live, "stream 5-minute windows per sensor from the readings topic to the sinks"),
+            ("alerts-job", _alerts, "publish readings slower than 10 km/h to the critical traffic topic")]:
+        s = sub.add_parser(name, help=helptext)
         s.add_argument("--servers", required=True, help="Kafka bootstrap servers")
         s.add_argument("--topic", default="road_readings_raw")
         s.add_argument("--checkpoint", required=True, help="this query's own checkpoint folder")
