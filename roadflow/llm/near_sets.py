@@ -21,6 +21,9 @@ verified on its whole sets.
 Documents with equal sets are joined as one before. Links of the rest are tested first
 with the first document of each part; what this leaves in different groups is then tested
 pair by pair. Groups are thus exact without listing all pairs of a large group.
+
+Before the texts of a pair are fetched, the parities of their elements in hashed positions
+are compared: sets differ in at least as many elements as these bits do.
 """
 
 from __future__ import annotations
@@ -112,16 +115,33 @@ def parts(elements: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int,
             deal += 1
 
 
+def parities(elements: np.ndarray) -> bytes:
+    """One bit for each hashed position: whether an odd number of elements falls there."""
+    width = max(64, 1 << int(2 * len(elements)).bit_length())
+    counts = np.bincount((elements % np.uint64(width)).astype(np.int64), minlength=width)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def fewest_differences(one: bytes, other: bytes) -> int:
+    """A lower bound of the number of elements in which two sets differ, from their parities."""
+    short, long = sorted((one, other), key=len)
+    bits, width = int.from_bytes(long, "little"), 8 * len(long)
+    while width > 8 * len(short):  # positions modulo half the width
+        width //= 2
+        bits = bits >> width ^ bits & (1 << width) - 1
+    return (bits ^ int.from_bytes(short, "little")).bit_count()
+
+
 def shingle_sets(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(id, n_shingles, print): a 128-bit print of each document's set; null where it is empty."""
+    """(id, n_shingles, print, bits): a 128-bit print of each document's set, null where it is empty, and its parities."""
 
-    @F.pandas_udf("n_shingles long, print binary")
+    @F.pandas_udf("n_shingles long, print binary, bits binary")
     def summed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             s = shingles(t, size)
-            rows.append((len(s), np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes() if len(s) else None))
-        return pd.DataFrame(rows, columns=["n_shingles", "print"])
+            rows.append((len(s), np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes(), parities(s)) if len(s) else (0, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "print", "bits"])
 
     return documents.select(F.col(key).cast("long").alias("id"), summed(text).alias("set")).select("id", "set.*")
 
@@ -150,9 +170,14 @@ def _entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInPandas(run, "part long, id long, deal int, spare int")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
 
+    @F.pandas_udf("boolean")
+    def possible(n: pd.Series, one: pd.Series, m: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([100 * min(x, y) >= percent * max(x, y) and fewest_differences(a, b) * (100 + percent) <= (100 - percent) * (x + y)
+                          for x, a, y, b in zip(n, one, m, other)], dtype=bool)
+
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
         last, known, out = None, None, []
@@ -164,6 +189,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             out.append(100 * both >= percent * (len(known) + len(s) - both))
         return pd.Series(out, dtype=bool)
 
+    def of(side):
+        return sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n{side}"), F.col("bits").alias(f"bits{side}"))
+
+    pairs = pairs.join(of("b"), "b").join(of("a"), "a").where(possible("na", "bitsa", "nb", "bitsb")).select("a", "b").checkpoint()
     return (pairs.join(texts.select(F.col("id").alias("b"), F.col("t").alias("tb")), "b")
             .join(texts.select(F.col("id").alias("a"), F.col("t").alias("ta")), "a")
             .where(similar("ta", "tb")).select("a", "b"))
@@ -182,6 +211,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     first = prints.where("print is not null").groupBy("print").agg(F.min("id").alias("first"))
     # the texts that stand for all with the same set
     chosen = first.select(F.col("first").alias("id")).distinct()
+    sets = prints.join(chosen, "id", "left_semi").dropDuplicates(["id"])
     texts = saved(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).join(chosen, "id").dropDuplicates(["id"]), "distinct-texts")
     same = Window.partitionBy("part")
     shared = (_entries(texts, size, percent).withColumn("n", F.count("*").over(same)).withColumn("hub", F.min("id").over(same))
@@ -192,7 +222,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                 .where("count <= spare").select("id", "deal", F.lit(True).alias("enough")))
     shared = shared.join(frequent, ["id", "deal"], "left").where((F.col("n") <= FREQUENT) | F.col("enough").isNull())
     hubs = shared.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
-    links = _verified(hubs, texts, size, percent).checkpoint()
+    links = _verified(hubs, sets, texts, size, percent).checkpoint()
     groups = components(links)
     # parts whose documents are still in different groups
     placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -202,7 +232,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     rest = (placed.select("part", F.col("id").alias("a"), F.col("group").alias("ga"))
             .join(placed.select("part", F.col("id").alias("b"), F.col("group").alias("gb")), "part")
             .where("a < b and ga <> gb").select("a", "b").distinct().join(hubs, ["a", "b"], "left_anti"))
-    links = links.union(_verified(rest, texts, size, percent))
+    links = links.union(_verified(rest, sets, texts, size, percent))
     groups = components(links)
     found = (first.join(groups, F.col("first") == F.col("node"), "left")
              .select("print", F.coalesce("component", "first").alias("component_id")))
