@@ -1,10 +1,11 @@
 """Documents that hold benchmark items, word for word or paraphrased, by latent semantic retrieval.
 
 Passages are overlapping runs of words, weighted by TF-IDF with document frequencies over
-the whole corpus. A randomised singular value decomposition of sampled passages gives a small
-latent space. Every passage of every document is projected into it and compared by cosine with
-the benchmark items; what comes near is checked on the words themselves: the longest common
-subsequence with the item, and whether the item's answer, its last sentence, is there.
+the whole corpus. A randomised singular value decomposition of the items' passages gives a
+latent space in which little of unrelated text remains. Every passage of every document is
+projected into it and compared by cosine with the items; what comes near is checked on the
+words themselves: the longest common subsequence with the item, and whether the item's answer,
+its last sentence, is there.
 """
 
 from __future__ import annotations
@@ -16,19 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.graph import saved
 from roadflow.llm.text import words
 
 #: Words of a passage, and between the starts of two.
 PASSAGE, STEP = 24, 8
 #: Hash buckets for words, and latent dimensions.
 BUCKETS, LATENT = 16_384, 64
-#: Documents whose passages the latent space is fitted on, at most about this many.
-FIT_DOCUMENTS = 4_000
-#: Benchmark items that are compared at once; more are taken in further blocks.
-ITEMS_AT_ONCE = 5_000
-#: Cosine from which on a passage is checked.
-NEAR = 0.5
+#: Benchmark items that share a latent space; more are taken in further blocks.
+ITEMS_AT_ONCE = 256
+#: Cosine from which on a passage is checked, as a share of the item's own.
+NEAR = 0.6
 #: Share of an item's words found in order: enough alone, and enough if the answer is there too.
 ALONE, WITH_ANSWER = 0.75, 0.6
 
@@ -38,7 +36,7 @@ def _buckets(text: str | None) -> np.ndarray:
 
 
 def inverse_frequencies(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency of each bucket over all documents."""
+    """Squared inverse document frequency of each bucket over all documents: common words hardly count."""
 
     def count(batches):
         total = np.zeros(BUCKETS + 1, np.int64)
@@ -51,24 +49,19 @@ def inverse_frequencies(documents: DataFrame, text: str = "text") -> np.ndarray:
     counted = documents.select(F.col(text).alias("t")).mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     held = np.zeros(BUCKETS + 1)
     held[counted["bucket"]] = counted["n"]
-    return np.log((1 + held[-1]) / (1 + held[:-1])).astype(np.float32) + np.float32(0.01)
+    return (np.log((1 + held[-1]) / (1 + held[:-1])) ** 2).astype(np.float32) + np.float32(0.01)
 
 
-def latent_space(documents: DataFrame, weights: np.ndarray, text: str = "text", seed: int = 7) -> np.ndarray:
-    """Randomised SVD of sampled TF-IDF passages: a (bucket, dimension) projection with equal variances.
+def latent_space(items: DataFrame, weights: np.ndarray, seed: int = 7) -> np.ndarray:
+    """Randomised SVD of the TF-IDF passages of ``items`` (column t): a weighted (bucket, dimension) projection.
 
     Each round multiplies a block of random directions by the passages and back, in
-    parallel over the sample, and makes the sums orthogonal again.
+    parallel over the items, and makes the sums orthogonal again.
     """
-    total = documents.count()
-    sample = documents.where(F.col(text).isNotNull()).select(F.col(text).alias("t"))
-    if total > FIT_DOCUMENTS:
-        sample = sample.where(F.pmod(F.xxhash64("t"), F.lit(1_000_000)) < int(1_000_000 * FIT_DOCUMENTS / total))
-    sample = saved(sample.repartition(8), "fit-passages")
 
     def multiply(directions):
         def run(batches):
-            out, energy = np.zeros_like(directions), np.zeros(directions.shape[1])
+            out = np.zeros_like(directions)
             for batch in batches:
                 for t in batch["t"]:
                     b = _buckets(t)
@@ -77,19 +70,16 @@ def latent_space(documents: DataFrame, weights: np.ndarray, text: str = "text",
                         x = weights[part]
                         x = x / max(1e-9, np.sqrt(x @ x))
                         y = x @ directions[part]
-                        energy += y * y
                         np.add.at(out, part, x[:, None] * y)
-            yield pd.DataFrame({"sums": [out.astype(np.float32).tobytes()], "energy": [energy.tobytes()]})
+            yield pd.DataFrame({"sums": [out.astype(np.float32).tobytes()]})
 
-        parts = sample.mapInPandas(run, "sums binary, energy binary").collect()
-        return (sum(np.frombuffer(p.sums, np.float32).reshape(directions.shape) for p in parts),
-                sum(np.frombuffer(p.energy) for p in parts))
+        parts = items.mapInPandas(run, "sums binary").collect()
+        return sum((np.frombuffer(p.sums, np.float32).reshape(directions.shape) for p in parts), np.zeros_like(directions))
 
     directions = np.linalg.qr(np.random.default_rng(seed).standard_normal((BUCKETS, LATENT)))[0].astype(np.float32)
     for _ in range(3):
-        directions = np.linalg.qr(multiply(directions)[0])[0].astype(np.float32)
-    energy = multiply(directions)[1]
-    return (directions * weights[:, None] / np.sqrt(energy + 1e-3 * energy.max() + 1e-9)).astype(np.float32)
+        directions = np.linalg.qr(multiply(directions) + 1e-6 * directions)[0].astype(np.float32)
+    return directions * weights[:, None]
 
 
 def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
@@ -116,7 +106,8 @@ def _answer(text: str) -> np.ndarray:
 class Items:
     """A block of benchmark items with their latent passages."""
 
-    def __init__(self, rows: list[tuple[int, str]], space: np.ndarray):
+    def __init__(self, rows: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray):
+        self.weights, self.space = weights, space
         self.ids = [i for i, _ in rows]
         self.words = [words(t)[0] for _, t in rows]
         self.answers = [_answer(t) for _, t in rows]
@@ -125,20 +116,28 @@ class Items:
             b = (w % np.uint64(BUCKETS)).astype(np.int64)
             for i in sorted({0, max(0, len(b) - PASSAGE), *range(0, max(1, len(b) - PASSAGE), PASSAGE)}):
                 owner.append(k)
-                latent.append(space[b[i : i + PASSAGE]].sum(0))
+                part = b[i : i + PASSAGE]
+                y = space[part].sum(0)
+                # a passage equal to this one then has a product of 1
+                latent.append(y * np.sqrt((weights[part] ** 2).sum()) / max(1e-9, y @ y))
         self.owner = np.array(owner, np.int64)
-        latent = np.array(latent, np.float32).reshape(-1, space.shape[1])
-        self.latent = (latent / np.maximum(1e-9, np.linalg.norm(latent, axis=1, keepdims=True))).T.copy()
+        self.latent = np.array(latent, np.float32).reshape(-1, space.shape[1]).T.copy()
 
-    def found(self, hashes: np.ndarray, space: np.ndarray) -> list[tuple[int, int, float, bool]]:
+    def found(self, hashes: np.ndarray) -> list[tuple[int, int, float, bool]]:
         """(item, first word, share of the item's words in order, whether its answer is there) for a document."""
         if not len(hashes) or not len(self.owner):
             return []
-        sums = np.zeros((len(hashes) + 1, space.shape[1]), np.float32)
-        np.cumsum(space[(hashes % np.uint64(BUCKETS)).astype(np.int64)], axis=0, out=sums[1:])
+        buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
         start = np.arange(0, max(1, len(hashes) - PASSAGE + STEP), STEP)
-        latent = sums[np.minimum(start + PASSAGE, len(hashes))] - sums[start]
-        latent /= np.maximum(1e-9, np.linalg.norm(latent, axis=1, keepdims=True))
+        # sums over steps first, then over the steps of a passage
+        sums = np.add.reduceat(self.space[buckets], start, axis=0)
+        norm = np.add.reduceat(self.weights[buckets] ** 2, start)
+        latent, size = sums.copy(), norm.copy()
+        for i in range(1, PASSAGE // STEP):
+            latent[:-i] += sums[i:]
+            size[:-i] += norm[i:]
+        # a passage that repeats words is longer than the sum of its squares says, at least as long as its projection
+        latent /= np.sqrt(np.maximum(np.maximum(1e-9, size), np.einsum("ij,ij->i", latent, latent)))[:, None]
         at, which = np.nonzero(latent @ self.latent >= NEAR)
         best: dict[int, tuple[float, int, bool]] = {}
         for a, k in sorted(set(zip(start[at].tolist(), self.owner[which].tolist()))):
@@ -161,20 +160,19 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     needs at least five words. ``key`` and ``item`` must be integers; other columns are ignored.
     """
     weights = inverse_frequencies(documents, text)
-    space = latent_space(documents, weights, text)
     items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("t")).where("item is not null and t is not null").distinct()
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).where("id is not null")
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     context = documents.sparkSession.sparkContext
-    shared_space = context.broadcast(space)
 
     def search(block: int) -> DataFrame:
-        rows = [(r.item, r.t) for r in items.where(F.pmod(F.xxhash64("item", "t"), F.lit(blocks)) == block).collect()]
-        held = context.broadcast(Items([r for r in rows if len(words(r[1])[0]) >= 5], space))
+        own = items.where(F.pmod(F.xxhash64("item", "t"), F.lit(blocks)) == block)
+        rows = [(r.item, r.t) for r in own.collect() if len(words(r.t)[0]) >= 5]
+        held = context.broadcast(Items(rows, weights, latent_space(own.coalesce(8), weights)))
 
         def run(batches):
             for batch in batches:
-                rows = [(i, *hit) for i, t in zip(batch["id"], batch["t"]) for hit in held.value.found(words(t)[0], shared_space.value)]
+                rows = [(i, *hit) for i, t in zip(batch["id"], batch["t"]) for hit in held.value.found(words(t)[0])]
                 yield pd.DataFrame(rows, columns=["id", "item", "first_word", "share", "answer_found"])
 
         return texts.mapInPandas(run, "id long, item long, first_word int, share double, answer_found boolean")
