@@ -82,17 +82,27 @@ def latent_space(items: DataFrame, weights: np.ndarray, seed: int = 7) -> np.nda
     return directions * weights[:, None]
 
 
-def common_subsequence(one: np.ndarray, other: np.ndarray) -> int:
-    """Length of the longest common subsequence, a machine word of positions at a time."""
-    places: dict[int, int] = {}
-    for i, w in enumerate(one.tolist()):
-        places[w] = places.get(w, 0) | 1 << i
-    every = (1 << len(one)) - 1
-    row = every
-    for w in other.tolist():
-        hit = row & places.get(w, 0)
-        row = (row + hit | row - hit) & every
-    return len(one) - row.bit_count()
+class Sequence:
+    """A word sequence prepared for comparison with many others."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.size, self.places = len(hashes), {}
+        for i, w in enumerate(hashes.tolist()):
+            self.places[w] = self.places.get(w, 0) | 1 << i
+
+    def share(self, other: list[int], least: float) -> float:
+        """Share of the sequence that ``other`` holds in order: the longest common subsequence.
+
+        Works on all places at once, as the bits of a number. 0 if too few words are there for ``least``.
+        """
+        found = [self.places[w] for w in other if w in self.places]
+        if len(found) < least * self.size:
+            return 0.0
+        row = every = (1 << self.size) - 1
+        for places in found:
+            hit = row & places
+            row = (row + hit | row - hit) & every
+        return 1 - row.bit_count() / self.size
 
 
 def _answer(text: str) -> np.ndarray:
@@ -109,10 +119,11 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray):
         self.weights, self.space = weights, space
         self.ids = [i for i, _ in rows]
-        self.words = [words(t)[0] for _, t in rows]
-        self.answers = [_answer(t) for _, t in rows]
+        item_words = [words(t)[0] for _, t in rows]
+        self.items = [Sequence(w) for w in item_words]
+        self.answers = [Sequence(_answer(t)) for _, t in rows]
         owner, latent = [], []
-        for k, w in enumerate(self.words):
+        for k, w in enumerate(item_words):
             b = (w % np.uint64(BUCKETS)).astype(np.int64)
             for i in sorted({0, max(0, len(b) - PASSAGE), *range(0, max(1, len(b) - PASSAGE), PASSAGE)}):
                 owner.append(k)
@@ -141,13 +152,12 @@ class Items:
         at, which = np.nonzero(latent @ self.latent >= NEAR)
         best: dict[int, tuple[float, int, bool]] = {}
         for a, k in sorted(set(zip(start[at].tolist(), self.owner[which].tolist()))):
-            item = self.words[k]
-            low = max(0, a - max(len(item), PASSAGE) + STEP)
-            region = hashes[low : a + PASSAGE + len(item)]
-            share = common_subsequence(item, region) / len(item)
+            item = self.items[k]
+            low = max(0, a - max(item.size, PASSAGE) + STEP)
+            region = hashes[low : a + PASSAGE + item.size].tolist()
+            share = item.share(region, WITH_ANSWER)
             if share >= WITH_ANSWER and share > best.get(k, (0,))[0]:
-                answer = self.answers[k]
-                best[k] = share, low, common_subsequence(answer, region) >= 0.8 * len(answer)
+                best[k] = share, low, self.answers[k].share(region, 0.8) >= 0.8
         return [(self.ids[k], low, share, answer) for k, (share, low, answer) in best.items() if share >= ALONE or answer]
 
 
