@@ -117,7 +117,8 @@ class Items:
     """A block of benchmark items with their latent passages."""
 
     def __init__(self, rows: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray):
-        self.weights, self.space = weights, space
+        # the bucket after the last one fills up the last step
+        self.squares, self.space = np.r_[weights**2, np.float32(0)], np.r_[space, np.zeros((1, space.shape[1]), np.float32)]
         self.ids = [i for i, _ in rows]
         item_words = [words(t)[0] for _, t in rows]
         self.items = [Sequence(w) for w in item_words]
@@ -138,15 +139,17 @@ class Items:
         """(item, first word, share of the item's words in order, whether its answer is there) for a document."""
         if not len(hashes) or not len(self.owner):
             return []
-        buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
         start = np.arange(0, max(1, len(hashes) - PASSAGE + STEP), STEP)
+        steps = -(-len(hashes) // STEP)
+        buckets = np.full(steps * STEP, BUCKETS)
+        buckets[: len(hashes)] = hashes % np.uint64(BUCKETS)
         # sums over steps first, then over the steps of a passage
-        sums = np.add.reduceat(self.space[buckets], start, axis=0)
-        norm = np.add.reduceat(self.weights[buckets] ** 2, start)
-        latent, size = sums.copy(), norm.copy()
+        sums = np.ones(STEP, np.float32) @ self.space[buckets].reshape(steps, STEP, -1)
+        norm = self.squares[buckets].reshape(steps, STEP).sum(1)
+        latent, size = sums[: len(start)].copy(), norm[: len(start)].copy()
         for i in range(1, PASSAGE // STEP):
-            latent[:-i] += sums[i:]
-            size[:-i] += norm[i:]
+            latent[: steps - i] += sums[i : i + len(start)]
+            size[: steps - i] += norm[i : i + len(start)]
         # a passage that repeats words is longer than the sum of its squares says, at least as long as its projection
         latent /= np.sqrt(np.maximum(np.maximum(1e-9, size), np.einsum("ij,ij->i", latent, latent)))[:, None]
         at, which = np.nonzero(latent @ self.latent >= NEAR)
