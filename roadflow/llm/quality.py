@@ -119,7 +119,7 @@ def quality_scores(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     judged = saved(documents.select(F.col(key).alias("id"), judge(text).alias("found")).select("id", "found.*"), "votes")
     patterns = judged.groupBy("votes").agg(F.count("*").alias("n")).orderBy("votes").toPandas()  # 3 ** rules rows at most
-    good, _ = trusted(np.array(patterns["votes"].tolist()).reshape(len(patterns), -1), patterns["n"].to_numpy(float))
+    good = trusted(np.array(patterns["votes"].tolist()), patterns["n"].to_numpy(float))[0] if len(patterns) else []
     posterior = {tuple(v): float(p) for v, p in zip(patterns["votes"], good)}
 
     def dense(frame):
