@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 from roadflow.schemas import WIRE_SCHEMA
 
@@ -41,7 +41,12 @@ def parse_wire(value) -> Column:
 
 def parse_wire_text(text) -> Column:
     """:func:`parse_wire` for message text already decoded from bytes."""
-    return F.from_json(_col(text), WIRE_SCHEMA, WIRE_JSON_OPTIONS)
+    # Read as the only element of an array: the parser ignores what follows a single object.
+    text = F.concat(F.lit("["), _col(text), F.lit("]"))
+    found = F.from_json(text, T.ArrayType(WIRE_SCHEMA), WIRE_JSON_OPTIONS)
+    # a lambda binds the parsed array, so that each message is parsed once
+    only = F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def wire_sensor_id(parsed, text) -> Column:
@@ -52,7 +57,7 @@ def wire_sensor_id(parsed, text) -> Column:
     that look like those values are checked against the text.
     """
     parsed, text = _col(parsed), _col(text)
-    lookalike = parsed.rlike(r"^(-?[0-9]|true$|false$|null$|[\[{])")
+    lookalike = parsed.rlike(r'^(-?[0-9]|"?(-?Infinity|NaN)"?$|true$|false$|null$|[\[{])')
     quoted = text.rlike(r'"sensor_id"\s*:\s*"')
     return F.when(lookalike & ~quoted, F.lit(None).cast("string")).otherwise(parsed)
 

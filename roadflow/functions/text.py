@@ -33,11 +33,16 @@ def fixed_integer(x, digits: int) -> Column:
     return F.concat(_col(x).cast("string"), F.lit("." + "0" * digits)) if digits else _col(x).cast("string")
 
 
-def search_text(c) -> Column:
+def search_text(c, floating: bool = False) -> Column:
     """The text a cell is searched by: Spark's string form of the value.
 
     Strings as stored, integers in decimal, doubles in their shortest round-trip
     form (``35.0``, ``NaN``), timestamps as ``yyyy-MM-dd HH:mm:ss`` with a fraction
-    only when it is not zero.
+    only when it is not zero. ``floating`` marks a double, whose text Spark would
+    write with an exponent when it is small or large.
     """
-    return _col(c).cast("string")
+    text = _col(c).cast("string")
+    if not floating:
+        return text
+    plain = F.regexp_replace(F.regexp_replace(_col(c).cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E") & (F.abs(_col(c)) >= 1e-9) & (F.abs(_col(c)) < 1e19), plain).otherwise(text)

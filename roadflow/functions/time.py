@@ -6,8 +6,8 @@ from pyspark.sql import Column, functions as F
 
 #: ISO-8601 date-time accepted on the wire: date, ``T`` or a space, time, an
 #: optional fraction of up to six digits and an optional zone (``Z`` or ``+hh:mm``).
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

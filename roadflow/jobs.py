@@ -35,7 +35,9 @@ def _status_export(args, spark):
     from roadflow.plans import window_log
     board = window_log.status_board(spark, args.root, export=args.output)
     board["kpis"].show(truncate=False)
-    board["latest_status"].orderBy("sensor_id").show(truncate=False)
+    latest = args.output.rstrip("/") + "-latest-status"
+    board["latest_status"].write.parquet(latest)
+    print(f"latest status of every sensor: {latest}")
 
 
 def _validate(args, spark):
@@ -54,10 +56,14 @@ def _live(args, spark):
     from roadflow.streaming import jdbc_sink, parquet_sink, preview_sink, run, start_window_job
     sinks = []
     if args.jdbc_url:
-        props = {"user": args.jdbc_user or "", "password": args.jdbc_password or ""}
+        password = ""
+        if args.jdbc_password_file:
+            with open(args.jdbc_password_file, encoding="utf-8") as file:
+                password = file.read().strip()
+        props = {"user": args.jdbc_user or "", "password": password}
         sinks.append(jdbc_sink(args.jdbc_url, args.jdbc_table, props))
     sinks.append(parquet_sink(args.windows))
-    sinks.append(preview_sink())
+    sinks.append(preview_sink(args.windows.rstrip("/") + "-listing"))
     query = start_window_job(read_topic(spark, args.servers, args.topic), args.checkpoint, sinks,
                              measure=args.measure, trigger=args.trigger)
     run(query)
@@ -108,7 +114,7 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--jdbc-url")
             s.add_argument("--jdbc-table", default="traffic_aggregates")
             s.add_argument("--jdbc-user")
-            s.add_argument("--jdbc-password")
+            s.add_argument("--jdbc-password-file", help="file that holds the password")
             s.add_argument("--measure", choices=("count", "sum"), default="count")
             s.add_argument("--trigger", default="30 seconds")
         s.set_defaults(run=fn)

@@ -27,7 +27,7 @@ def search(df: DataFrame, term: str) -> DataFrame:
     if term == "":
         return df
     needle = F.lit(term.lower())
-    hits = [F.coalesce(F.lower(search_text(f.name)).contains(needle), F.lit(False)) for f in df.schema.fields]
+    hits = [F.coalesce(F.lower(search_text(f.name, f.dataType.typeName() in ("double", "float"))).contains(needle), F.lit(False)) for f in df.schema.fields]
     if not hits:
         return df.limit(0)
     condition = hits[0]

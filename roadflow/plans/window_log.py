@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadflow import operators as ops
 from roadflow.schemas import HOURLY_SCHEMA, SUMMARY_SCHEMA, WINDOW_LOG_COLUMNS, WINDOW_LOG_SCHEMA
-from roadflow.session import scratch_path, use_utc
+from roadflow.session import checkpoint_root, scratch_path, use_utc
 from roadflow.sources import files
 from roadflow.sources.tables import WINDOW_LOG, WIRE_READINGS, read_table, table_path
 
@@ -143,14 +143,16 @@ def status_board(spark: SparkSession, root: str, export: str | None = None,
     """Status board job: read the window table once, export it, and derive the board.
 
     ``table`` is the whole window table (for example ``roadflow.sources.jdbc.read_table``);
-    by default the stored log. It is read once into the shared checkpoint folder
-    and feeds the JSON-lines export and every board view: ``kpis``,
+    by default the stored log. A table passed in is read once into the shared checkpoint
+    folder; the stored log is read column by column where it lies. It feeds the JSON-lines export and every board view: ``kpis``,
     ``latest_status``, ``status_history``, ``sensor_names`` and ``critical_details``.
     """
     use_utc(spark)
     if table is None:
         table = _log(spark, root)
-    table = table.checkpoint()
+    else:
+        checkpoint_root(spark)
+        table = table.checkpoint()
     export = export or scratch_path(spark, "status_export")
     files.write_json_lines(ops.export_records(table), export)
     current = ops.current_windows(table)

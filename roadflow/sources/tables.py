@@ -25,14 +25,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``partitions`` tasks (default: the context's parallelism).
-
-    For CPU-heavy row work such as JSON decoding. A large table already has at
-    least that many splits and is returned unchanged; a scan of a few big row
-    groups is redistributed round-robin so that every core decodes. Only the
-    number of input splits is inspected.
-    """
-    want = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Deal rows to ``partitions`` tasks, for CPU-heavy row work on a table with few splits; by default keep the splits."""
+    return df.repartition(partitions) if partitions else df

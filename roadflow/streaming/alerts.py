@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.operators.decode import decode_messages
 from roadflow.plans.messages import encode_alerts
 from roadflow.sources.kafka import ALERTS_TOPIC, publish_stream
-from roadflow.streaming.window_job import readings_stream
 
 
 def alerts(messages: DataFrame) -> DataFrame:
-    """Alert messages (``value``) for every critical reading of a message stream or table."""
-    return encode_alerts(readings_stream(messages))
+    """Alert messages (``value``) for every critical reading of a message stream or table, with or without a time."""
+    return encode_alerts(decode_messages(messages, keep=()))
 
 
 def start_alerts_to_topic(messages: DataFrame, servers: str, checkpoint: str,

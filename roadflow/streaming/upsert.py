@@ -1,29 +1,15 @@
-"""Upsert a stream of window revisions into a keyed window table, without deleting files.
+"""A keyed window table from a stream of window revisions.
 
-The table is copy-on-write Parquet, kept per UTC date of ``window_start``:
-
-* ``data/version=<id>/window_date=<date>/`` holds a full copy of each date a
-  merge touched, written once to a new folder;
-* ``versions/`` is an append-only log of ``(window_date, version, seq)``; the
-  newest entry of a date names the folder that holds it.
-
-The dates of a batch and the current folder of each date are small driver-side
-lists (one entry per date), so reads name their folders instead of listing the
-table. A merge reads only the current folders of the dates it carries, keeps the
-newest revision per (sensor_id, window_start) among stored and new rows,
-writes them to a new version folder, and then appends the log rows, which is
-the commit: a merge that fails before it leaves a folder nobody reads.
-Resolution by the largest ``batch_id`` is order-free, so replays and
-out-of-order arrivals change nothing. Old versions are never deleted; over a long-running stream the version log
-gains one small file per micro-batch.
+A merge only appends its revisions, each with the ``batch_id`` that wrote it, in a
+folder per day. The newest revision of a window is found when the table is read: the
+largest ``batch_id`` wins, whatever the order of arrival, so late or replayed batches
+and clock changes do no harm, and a micro-batch costs no more than its own rows.
+:func:`compact_window_table` writes a table without old revisions from time to time.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators.windows import current_windows
@@ -31,68 +17,30 @@ from roadflow.schemas import WINDOW_LOG_COLUMNS, WINDOW_LOG_SCHEMA
 from roadflow.streaming.control import start_query
 
 DATE_PARTITION = "window_date"
-DATA_SCHEMA = T.StructType(WINDOW_LOG_SCHEMA.fields + [
-    T.StructField("version", T.StringType()), T.StructField(DATE_PARTITION, T.DateType())])
-VERSIONS_SCHEMA = T.StructType([
-    T.StructField(DATE_PARTITION, T.DateType()), T.StructField("version", T.StringType()),
-    T.StructField("seq", T.LongType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _current_versions(spark: SparkSession, path: str) -> dict:
-    """The folder that holds each date now, from the version log (one entry per date)."""
-    if not _exists(spark, f"{path}/versions"):
-        return {}
-    log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{path}/versions")
-    rows = log.groupBy(DATE_PARTITION).agg(F.max_by("version", "seq").alias("version")).collect()
-    return {r[DATE_PARTITION]: r["version"] for r in rows}
-
-
-def _read_dates(spark: SparkSession, path: str, versions: dict) -> DataFrame:
-    """The rows of the given dates, each read from its current version folder only."""
-    folders = [f"{path}/data/version={v}/{DATE_PARTITION}={d.isoformat()}" for d, v in sorted(versions.items())]
-    if not folders:
-        return spark.createDataFrame([], DATA_SCHEMA)
-    return spark.read.schema(DATA_SCHEMA).option("basePath", f"{path}/data").parquet(*folders)
 
 
 def read_window_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed window table, one row per (sensor_id, window_start)."""
-    return _read_dates(spark, path, _current_versions(spark, path)).select(*WINDOW_LOG_COLUMNS)
+    """The keyed window table, one row per (sensor_id, window_start): its newest revision."""
+    return current_windows(spark.read.schema(WINDOW_LOG_SCHEMA).parquet(path)).select(*WINDOW_LOG_COLUMNS)
 
 
 def merge_batch(batch: DataFrame, path: str) -> None:
-    """Merge one batch of revisions into the table at ``path``."""
-    spark = batch.sparkSession
-    seq = time.time_ns()
-    version = f"{seq:020d}-{uuid.uuid4().hex[:8]}"
-    incoming = batch.select(*WINDOW_LOG_COLUMNS).withColumn(DATE_PARTITION, F.to_date("window_start"))
-    dates = incoming.agg(F.array_sort(F.collect_set(DATE_PARTITION))).first()[0]
-    if not dates:
-        return
-    current = _current_versions(spark, path)
-    stored = _read_dates(spark, path, {d: v for d, v in current.items() if d in set(dates)})
-    candidates = stored.select(*incoming.columns).unionByName(incoming)
-    target = f"{path}/data/version={version}"
-    current_windows(candidates).write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target)
-    # The log rows commit the new folder; the dates are those of the batch.
-    (spark.range(1)
-     .select(F.explode(F.array(*[F.lit(d) for d in dates])).alias(DATE_PARTITION),
-             F.lit(version).alias("version"), F.lit(seq).cast("bigint").alias("seq"))
-     .write.mode("append").parquet(f"{path}/versions"))
+    """Add one batch of revisions to the table at ``path``."""
+    (batch.select(*WINDOW_LOG_COLUMNS, F.to_date("window_start").alias(DATE_PARTITION))
+     .write.mode("append").partitionBy(DATE_PARTITION).parquet(path))
+
+
+def compact_window_table(spark: SparkSession, path: str, target: str) -> None:
+    """Write the table at ``path``, without its old revisions, to the new path ``target``."""
+    current = read_window_table(spark, path).withColumn(DATE_PARTITION, F.to_date("window_start"))
+    current.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(target)
 
 
 def start_upsert(revisions: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                  name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start merging a stream of window-log rows into the keyed table at ``path``.
 
-    ``partitions`` sets the shuffle partitions of this query's merges (by default
-    the session's).
+    ``partitions`` sets the shuffle partitions of this query (by default the session's).
     """
     writer = (revisions.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, path))
               .option("checkpointLocation", checkpoint))

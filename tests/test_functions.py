@@ -92,3 +92,24 @@ def test_labels_at_the_thresholds(spark):
                      status_label(fixed("x", 1).try_cast("double")).alias("r")).collect()
     for case, row in zip(cases, rows):
         assert (row["a"], row["s"], row["c"], row["r"]) == case[1:], case
+
+
+def test_only_one_whole_object_is_a_reading(spark):
+    from roadflow.operators.decode import decode_messages
+
+    good = '{"sensor_id": "A", "timestamp": "2026-03-02T08:15:00", "vehicle_count": 3, "avg_speed": 35}'
+    values = [good, good + " junk", good + good, good + "," + good, '{"sensor_id": NaN}', '{"timestamp": "2026-03-02T08:15:00\\n"}',
+              ' {"sensor_id": "B", "vehicle_count": "7", "avg_speed": NaN} ', "[]", "", None]
+    rows = decode_messages(spark.createDataFrame(list(enumerate(values)), "msg_id long, value string")).orderBy("msg_id").collect()
+    assert (rows[0].sensor_id, rows[0].vehicle_count, rows[0].avg_speed) == ("A", 3, 35.0) and rows[0].timestamp is not None
+    assert (rows[6].sensor_id, rows[6].vehicle_count) == ("B", None) and rows[6].avg_speed != rows[6].avg_speed
+    for i in (1, 2, 3, 4, 5, 7, 8, 9):
+        assert rows[i][1:] == (None,) * 4
+
+
+def test_doubles_are_searched_without_exponents(spark):
+    from roadflow.functions.text import search_text
+
+    values = [0.0005, 12345678.5, 10000000.0, 35.0, -0.00025]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, x double").orderBy("i").select(search_text("x", True).alias("t")).collect()
+    assert [r.t for r in rows] == ["0.0005", "12345678.5", "10000000.0", "35.0", "-0.00025"]

@@ -196,3 +196,19 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.path.join(scratch, "ck", "state", "0")
     assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
+
+
+def test_every_row_of_a_batch_is_listed(spark, scratch):
+    from roadflow.streaming import preview_sink
+
+    listing = os.path.join(scratch, "listing")
+    sink = preview_sink(listing)
+    sink(spark.range(57).withColumn("batch_id", F.lit(0)), 0)
+    sink(spark.range(30).withColumn("batch_id", F.lit(1)), 1)
+    assert spark.read.text(listing).count() == 87
+
+
+def test_alerts_without_a_time_are_sent(spark):
+    value = '{"sensor_id": "A", "timestamp": "soon", "vehicle_count": 3, "avg_speed": 4.5}'
+    sent = alerts(spark.createDataFrame([(value,)], "value string")).collect()
+    assert [json.loads(r.value) for r in sent] == [{"sensor_id": "A", "vehicle_count": 3, "avg_speed": 4.5}]
