@@ -7,7 +7,8 @@ from roadflow.operators.messages import active_sensors_per_hour, late_reading_au
 from roadflow.operators.ordering import first_rows, number_rows, page
 from roadflow.operators.reports import (by_sensor, concat, congestion_by_hour, congestion_levels, daily_peak_hours,
                                         hourly_volume, peak_hour, report_head, sensor_daily_summary, sensor_summary)
-from roadflow.operators.status import (board_kpis, critical_details, critical_windows, export_records,
+from roadflow.operators.status import (board_kpis, congestion_episodes, critical_details, critical_details_per_day,
+                                       critical_windows, export_records,
                                        latest_per_sensor, latest_status, sensor_first_seen, sensor_names,
                                        status_history, windows_per_start)
 from roadflow.operators.windows import current_windows, flatten_window, window_stats
@@ -17,7 +18,8 @@ __all__ = [
     "numeric_values", "profile", "search", "time_series", "numeric_columns", "time_columns",
     "active_sensors_per_hour", "late_reading_audit", "validate_messages", "first_rows", "number_rows", "page",
     "congestion_by_hour", "congestion_levels", "daily_peak_hours", "hourly_volume", "peak_hour",
-    "sensor_daily_summary", "sensor_summary", "board_kpis", "critical_details", "critical_windows",
+    "sensor_daily_summary", "sensor_summary", "board_kpis", "congestion_episodes", "critical_details",
+    "critical_details_per_day", "critical_windows",
     "export_records", "latest_per_sensor", "latest_status", "sensor_first_seen", "sensor_names", "status_history",
     "windows_per_start", "current_windows", "window_stats", "flatten_window", "by_sensor", "concat", "report_head",
 ]

@@ -134,6 +134,37 @@ def critical_details(windows: DataFrame, chunk: str = "1 day") -> DataFrame:
         F.lit("No critical traffic")).alias("details"))
 
 
+def critical_details_per_day(windows: DataFrame) -> DataFrame:
+    """One row per UTC day with a window: its critical windows as ``NAME (S km/h)``, or ``No critical traffic``.
+
+    The same entries as :func:`critical_details`, in texts that do not grow with the history.
+    """
+    entry = F.when(is_critical(F.col("avg_speed")), F.concat(
+        F.coalesce(F.col("sensor_id"), F.lit("null")), F.lit(" ("), fixed(F.col("avg_speed"), 1), F.lit(" km/h)")))
+    return (windows.select(F.to_date("window_start").alias("day"), "window_start", "sensor_id", entry.alias("_entry"))
+            .groupBy("day").agg(F.coalesce(
+                F.expr("listagg(_entry, ', ') WITHIN GROUP (ORDER BY window_start, sensor_id NULLS LAST)"),
+                F.lit("No critical traffic")).alias("details")))
+
+
+def congestion_episodes(windows: DataFrame) -> DataFrame:
+    """Unbroken runs of critical windows per sensor, with start, end, vehicles and lowest speed.
+
+    Critical windows that follow each other every five minutes have the same distance
+    from their row number, which names the run. Windows without a sensor are left out.
+    """
+    critical = windows.where(F.col("sensor_id").isNotNull() & is_critical(F.col("avg_speed")))
+    place = F.row_number().over(Window.partitionBy("sensor_id").orderBy("window_start"))
+    return (critical.withColumn("_run", F.unix_seconds("window_start") - 300 * place)
+            .groupBy("sensor_id", "_run").agg(
+                F.min("window_start").alias("episode_start"),
+                (F.max("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("episode_end"),
+                F.count("*").alias("windows"),
+                F.sum(F.coalesce("total_vehicles", F.lit(0))).alias("total_vehicles"),
+                F.min("avg_speed").alias("lowest_speed"))
+            .drop("_run"))
+
+
 def export_records(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object in ``record``.
 

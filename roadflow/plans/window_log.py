@@ -212,6 +212,16 @@ def critical_details(spark: SparkSession, root: str) -> DataFrame:
     return ops.critical_details(_current(spark, root))
 
 
+def critical_details_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's critical current windows as ``NAME (S km/h)``, or ``No critical traffic``."""
+    return ops.critical_details_per_day(_current(spark, root))
+
+
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long critical traffic lasts: each unbroken run of critical current windows per sensor."""
+    return ops.congestion_episodes(_current(spark, root))
+
+
 def status_export_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The whole window table as JSON records, written as JSON lines; returns the written records."""
     log = _log(spark, root)
