@@ -42,7 +42,7 @@ from roadflow.llm.text import mix, shingles
 #: Sizes of a band reach from its first size to this many times it.
 BAND = 1.5
 #: Segments indexed beyond the least number, as a share of it, so that frequent parts can be left out.
-SPARE = 0.12
+SPARE = 0.25
 #: Documents with the same part from which on it counts as frequent.
 FREQUENT = 48
 #: In the cost estimate: the cost of a chance match in entries, and the share that two documents with a common passage share.
@@ -85,7 +85,7 @@ def allocation(end: int, percent: int) -> tuple[int, int]:
 
 
 def parts(elements: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int, int]]:
-    """Index entries of a set: for each deal the hashes of its parts, the deal's number, and how much they count beyond need."""
+    """Index entries of a set: for each deal the hashes of its parts, the deal's number, and twice the parts that it can do without."""
     size = len(elements)
     first, following = _band(size)
     for first, end in ((first, following), _band(following)):
@@ -111,7 +111,7 @@ def parts(elements: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int,
             keys = np.r_[keys, (sums[less] - dealt[: len(less)])[one]]
             at = np.r_[at, at[less][one]]
             counted = int(counts[used - 1])
-            yield mix(keys ^ mix(at.astype(np.uint64) + salt)), first * 64 + deal, counted - need
+            yield mix(keys ^ mix(at.astype(np.uint64) + salt)), first * 64 + deal, (counted - need) * (1 if loose else 2)
             deal += 1
 
 
