@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,22 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def saved_by(frame: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``saved``, in buckets of ``key``: later joins on it do not shuffle this table again.
+
+    Spark keeps buckets for catalog tables only, so an entry is made and removed once the
+    table is open; its files stay.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, name)
+    entry = re.sub(r"\W", "_", path.rpartition("/")[2])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(entry, format="parquet", path=path)
+    table = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")
+    return table
+
+
 def components(links: DataFrame) -> DataFrame:
     """Give every node of ``links`` (columns a, b) its smallest reachable node.
 

@@ -23,7 +23,8 @@ with the first document of each part; what this leaves in different groups is th
 pair by pair. Groups are thus exact without listing all pairs of a large group.
 
 Before the texts of a pair are fetched, the parities of their elements in hashed positions
-are compared: sets differ in at least as many elements as these bits do.
+are compared: sets differ in at least as many elements as these bits do. A short form of them
+travels with the parts, so that most chance pairs already end in the join that finds them.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.graph import components, saved
+from roadflow.llm.graph import components, saved, saved_by
 from roadflow.llm.text import mix, shingles
 
 #: Sizes of a band reach from its first size to this many times it.
@@ -115,9 +116,9 @@ def parts(elements: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int,
             deal += 1
 
 
-def parities(elements: np.ndarray) -> bytes:
+def parities(elements: np.ndarray, width: int = 0) -> bytes:
     """One bit for each hashed position: whether an odd number of elements falls there."""
-    width = max(64, 1 << int(2 * len(elements)).bit_length())
+    width = width or max(64, 1 << int(2 * len(elements)).bit_length())
     counts = np.bincount((elements % np.uint64(width)).astype(np.int64), minlength=width)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -133,15 +134,16 @@ def fewest_differences(one: bytes, other: bytes) -> int:
 
 
 def shingle_sets(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(id, n_shingles, print, bits): a 128-bit print of each document's set, null where it is empty, and its parities."""
+    """(id, n_shingles, print, bits, low, high): a 128-bit print of each document's set, null where it is empty, and its parities, also in 128 positions."""
 
-    @F.pandas_udf("n_shingles long, print binary, bits binary")
+    @F.pandas_udf("n_shingles long, print binary, bits binary, low long, high long")
     def summed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             s = shingles(t, size)
-            rows.append((len(s), np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes(), parities(s)) if len(s) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "print", "bits"])
+            hashed = np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes() if len(s) else None
+            rows.append((len(s), hashed, parities(s) if len(s) else None, *np.frombuffer(parities(s, 128), np.int64).tolist()))
+        return pd.DataFrame(rows, columns=["n_shingles", "print", "bits", "low", "high"])
 
     return documents.select(F.col(key).cast("long").alias("id"), summed(text).alias("set")).select("id", "set.*")
 
@@ -212,7 +214,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     # the texts that stand for all with the same set
     chosen = first.select(F.col("first").alias("id")).distinct()
     sets = prints.join(chosen, "id", "left_semi").dropDuplicates(["id"])
-    texts = saved(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).join(chosen, "id").dropDuplicates(["id"]), "distinct-texts")
+    texts = saved_by(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).join(chosen, "id").dropDuplicates(["id"]), "distinct-texts", "id")
     same = Window.partitionBy("part")
     shared = (_entries(texts, size, percent).withColumn("n", F.count("*").over(same)).withColumn("hub", F.min("id").over(same))
               .where("n > 1"))
@@ -226,12 +228,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     groups = components(links)
     # parts whose documents are still in different groups
     placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("part", "id", F.coalesce("component", "id").alias("group")))
-    open_parts = placed.groupBy("part").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("part")
+              .join(sets.select("id", "n_shingles", "low", "high"), "id")
+              .select("part", F.struct("id", F.coalesce("component", "id").alias("group"), F.col("n_shingles").cast("int").alias("n"), "low", "high").alias("x")))
+    open_parts = placed.groupBy("part").agg(F.min("x.group").alias("least"), F.max("x.group").alias("most")).where("least < most").select("part")
     placed = placed.join(open_parts, "part")
-    rest = (placed.select("part", F.col("id").alias("a"), F.col("group").alias("ga"))
-            .join(placed.select("part", F.col("id").alias("b"), F.col("group").alias("gb")), "part")
-            .where("a < b and ga <> gb").select("a", "b").distinct().join(hubs, ["a", "b"], "left_anti"))
+    differing = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
+    rest = (placed.withColumnRenamed("x", "a").join(placed.withColumnRenamed("x", "b"), "part")
+            .where((F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
+                   & (differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti"))
     links = links.union(_verified(rest, sets, texts, size, percent))
     groups = components(links)
     found = (first.join(groups, F.col("first") == F.col("node"), "left")
