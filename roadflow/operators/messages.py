@@ -94,3 +94,40 @@ def active_sensors_per_hour(readings: DataFrame, rsd: float = 0.01) -> DataFrame
     return (readings.where(F.col("timestamp").isNotNull() & F.col("sensor_id").isNotNull())
             .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
             .agg(F.approx_count_distinct("sensor_id", rsd).alias("active_sensors")))
+
+
+def without_repeats(messages: DataFrame, seconds: int = 3) -> DataFrame:
+    """The messages that do not repeat an equal payload published at most ``seconds`` before.
+
+    Time is cut into slots of that length. Of equal payloads in one slot only the first can
+    stay, and it does unless the slot before ends with one close enough. Each slot is reduced
+    before the shuffle, so a payload that makes up much of the topic is spread over its slots.
+    Messages without a payload or a publishing time are never repeats.
+    """
+    length = seconds * 1_000_000
+    known = F.col("value").isNotNull() & F.col("kafka_ts").isNotNull()
+    others = [c for c in messages.columns if c not in ("kafka_ts", "value")]
+    slots = (messages.where(known)
+             .groupBy("value", F.floor(F.unix_micros("kafka_ts") / F.lit(length)).alias("slot"))
+             .agg(F.min(F.struct("kafka_ts", *others)).alias("first"), F.max("kafka_ts").alias("last")))
+    before = slots.select("value", (F.col("slot") + 1).alias("slot"), F.col("last").alias("previous"))
+    apart = F.unix_micros("first.kafka_ts") - F.unix_micros("previous") > length
+    first = slots.join(before, ["value", "slot"], "left").where(F.col("previous").isNull() | apart)
+    return first.select("value", "first.*").select(messages.columns).unionByName(messages.where(~known))
+
+
+def repeats_per_day(readings: DataFrame, kept: DataFrame) -> DataFrame:
+    """Messages, repeats and vehicles per sensor and day, from all readings and those ``kept``."""
+    vehicles = F.coalesce(F.col("vehicle_count").cast("long"), F.lit(0))
+
+    def counted(rows: DataFrame, every: int) -> DataFrame:
+        return rows.select("sensor_id", F.to_date("timestamp").alias("day"), F.lit(every).alias("every"), vehicles.alias("vehicles"))
+
+    def total(column, every: int):
+        return F.sum(F.when(F.col("every") == every, column).otherwise(0)).cast("long")
+
+    return (counted(readings, 1).unionByName(counted(kept, 0)).groupBy("sensor_id", "day").agg(
+        total(F.lit(1), 1).alias("messages"),
+        (total(F.lit(1), 1) - total(F.lit(1), 0)).alias("repeats"),
+        total(F.col("vehicles"), 1).alias("total_vehicles"),
+        total(F.col("vehicles"), 0).alias("vehicles_without_repeats")))

@@ -165,6 +165,27 @@ def congestion_episodes(windows: DataFrame) -> DataFrame:
             .drop("_run"))
 
 
+def sensor_gaps(windows: DataFrame, minutes: int = 10) -> DataFrame:
+    """Runs of missing 5-minute windows that last longer than ``minutes``, per sensor.
+
+    A sensor is followed from its first window to the latest of the whole table; a window
+    with few or no vehicles is a quiet road, not a gap. ``silent_now`` marks a run that
+    reaches the latest window. Rows without a sensor only count for the latest window.
+    """
+    slot = F.floor(F.unix_seconds("window_start") / 300)
+    latest = windows.agg(F.max(slot).alias("latest"))
+    following = F.lead("slot").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    seen = windows.where(F.col("sensor_id").isNotNull() & F.col("window_start").isNotNull()).select("sensor_id", slot.alias("slot")).distinct()
+    return (seen.withColumn("following", following)
+            .crossJoin(F.broadcast(latest))  # one row
+            .withColumn("end", F.coalesce("following", F.col("latest") + 1))
+            .withColumn("missing_windows", F.col("end") - F.col("slot") - 1)
+            .where(F.col("missing_windows") * 5 > minutes)
+            .select("sensor_id", F.timestamp_seconds((F.col("slot") + 1) * 300).alias("gap_start"),
+                    F.timestamp_seconds(F.col("end") * 300).alias("gap_end"),
+                    "missing_windows", F.col("following").isNull().alias("silent_now")))
+
+
 def export_records(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object in ``record``.
 

@@ -87,6 +87,18 @@ def backfill_window_sums(spark: SparkSession, root: str, output: str | None = No
     return files.read_written_windows(spark, output, WINDOW_SCHEMA)
 
 
+def duplicate_payloads(spark: SparkSession, root: str, seconds: int = 3, output: str | None = None) -> DataFrame:
+    """What producer retries add to the volumes, per sensor and day.
+
+    Writes the messages that are not repeats, unchanged, to a new ``output`` for volume reports.
+    """
+    messages = _messages(spark, root)
+    output = output or scratch_path(spark, "messages_without_repeats")
+    ops.without_repeats(messages, seconds).write.mode(files.NEW_OUTPUT).parquet(output)
+    kept = spark.read.schema(messages.schema).parquet(output)
+    return ops.repeats_per_day(ops.decode_messages(messages), ops.decode_messages(kept))
+
+
 def encode_alerts(readings: DataFrame) -> DataFrame:
     """Critical readings as alert messages: keys ``sensor_id``, ``vehicle_count``, ``avg_speed``, ``timestamp``.
 

@@ -222,6 +222,11 @@ def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
     return ops.congestion_episodes(_current(spark, root))
 
 
+def sensor_gaps(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Silent sensors: runs of missing windows longer than the stream's lateness allowance."""
+    return ops.sensor_gaps(_log(spark, root), minutes)
+
+
 def status_export_records(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The whole window table as JSON records, written as JSON lines; returns the written records."""
     log = _log(spark, root)

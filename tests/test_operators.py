@@ -331,3 +331,19 @@ def test_status_history_with_counted_starts(spark):
     counted = [tuple(r) for r in ops.status_history(current, ops.windows_per_start(df)).orderBy("row_no").collect()]
     assert plain == counted and [r[0] for r in plain] == [1, 2, 3, 4]
     assert [r[3] for r in plain] == ["A", "B", None, "A"]
+
+
+def test_chains_of_retries_keep_their_first_message(spark):
+    # payloads and times made up for the test
+    sent = [("a", 0.0), ("a", 2.5), ("a", 5.5), ("a", 8.6), ("b", 2.5), (None, 1.0), (None, 1.0), ("c", None), ("c", None), ("d", 7.0), ("d", 7.0)]
+    rows = spark.createDataFrame([(i, v, t) for i, (v, t) in enumerate(sent)], "msg_id long, value string, t double").select(
+        "msg_id", F.encode("value", "utf-8").alias("value"), F.timestamp_micros((F.col("t") * 1_000_000).cast("long")).alias("kafka_ts"))
+    assert sorted(r.msg_id for r in ops.without_repeats(rows, 3).collect()) == [0, 3, 4, 5, 6, 7, 8, 9]
+    assert ops.without_repeats(rows.limit(0), 3).count() == 0
+
+
+def test_a_gap_lasts_longer_than_the_threshold(spark):
+    rows = spark.sql("""SELECT sensor_id, TIMESTAMP'2026-03-05 08:00:00' + make_interval(0, 0, 0, 0, 0, m) AS window_start
+                        FROM VALUES ('a', 0), ('a', 20), ('a', 35), ('b', 45), ('b', 45), (NULL, 50), ('c', NULL) AS t(sensor_id, m)""")
+    got = {(r.sensor_id, r.gap_start.minute, r.missing_windows, r.silent_now) for r in ops.sensor_gaps(rows).collect()}
+    assert got == {("a", 5, 3, False), ("a", 40, 3, True)}
