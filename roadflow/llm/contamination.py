@@ -3,9 +3,10 @@
 Passages are overlapping runs of words, weighted by TF-IDF with document frequencies over
 the whole corpus. A randomised singular value decomposition of the items' passages gives a
 latent space in which little of unrelated text remains. Every passage of every document is
-projected into it and compared by cosine with the items; what comes near is checked on the
-words themselves: the longest common subsequence with the item, and whether the item's answer,
-its last sentence, is there.
+projected into it and compared by cosine with the items. Rare words around a copy can hide it
+from the cosine, so places that hold enough of an item's rarest words count as near too: no copy
+can do without them. What comes near is checked on the words themselves: the longest common
+subsequence with the item, and whether the item's answer, its last sentence, is there.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ ITEMS_AT_ONCE = 256
 NEAR = 0.6
 #: Share of an item's words found in order: enough alone, and enough if the answer is there too.
 ALONE, WITH_ANSWER = 0.75, 0.6
+#: Rare words of an item that must stand close together for a place to be checked.
+RARE = 3
 
 
 def _buckets(text: str | None) -> np.ndarray:
@@ -134,6 +137,39 @@ class Items:
                 latent.append(y * np.sqrt((weights[part] ** 2).sum()) / max(1e-9, y @ y))
         self.owner = np.array(owner, np.int64)
         self.latent = np.array(latent, np.float32).reshape(-1, space.shape[1]).T.copy()
+        self._index_rare_words(item_words, weights)
+
+    def _index_rare_words(self, item_words: list[np.ndarray], weights: np.ndarray) -> None:
+        """Postings of each item's rarest words: so many that any sufficient share of the item holds RARE of them."""
+        rare, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for k, w in enumerate(item_words):
+            spared = len(w) - int(np.ceil(WITH_ANSWER * len(w) - 1e-9))
+            order = np.argsort(-weights[(w % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
+            rare.append(np.unique(w[order[: spared + RARE]]))
+            owners.append(np.full(len(rare[-1]), k))
+        rare, owners = np.concatenate(rare), np.concatenate(owners)
+        order = np.argsort(rare, kind="stable")
+        self.rare, self.first, self.held = np.unique(rare[order], return_index=True, return_counts=True)
+        self.holders = owners[order]
+        self.reach = np.array([max(len(w), PASSAGE) for w in item_words], np.int64)
+
+    def _rare_places(self, hashes: np.ndarray) -> list[tuple[int, int]]:
+        """(start of a passage, item) where RARE of an item's rarest words stand within its length."""
+        slot = np.minimum(np.searchsorted(self.rare, hashes), len(self.rare) - 1)
+        at = np.flatnonzero(self.rare[slot] == hashes)
+        slot = slot[at]
+        held = self.held[slot]
+        ends = np.cumsum(held)
+        if not len(at) or ends[-1] < RARE:
+            return []
+        items = self.holders[np.arange(ends[-1]) + np.repeat(self.first[slot] - ends + held, held)]
+        order = np.argsort(items, kind="stable")
+        items, places = items[order], np.repeat(at, held)[order]
+        last = RARE - 1
+        close = (items[last:] == items[: len(items) - last]) & (places[last:] - places[: len(items) - last] < self.reach[items[last:]])
+        # one passage earlier, so that what is checked reaches an item's length to either side
+        starts = np.maximum(0, places[: len(items) - last][close] // STEP - 1) * STEP
+        return list(zip(starts.tolist(), items[last:][close].tolist()))
 
     def found(self, hashes: np.ndarray) -> list[tuple[int, int, float, bool]]:
         """(item, first word, share of the item's words in order, whether its answer is there) for a document."""
@@ -154,7 +190,7 @@ class Items:
         latent /= np.sqrt(np.maximum(np.maximum(1e-9, size), np.einsum("ij,ij->i", latent, latent)))[:, None]
         at, which = np.nonzero(latent @ self.latent >= NEAR)
         best: dict[int, tuple[float, int, bool]] = {}
-        for a, k in sorted(set(zip(start[at].tolist(), self.owner[which].tolist()))):
+        for a, k in sorted({*zip(start[at].tolist(), self.owner[which].tolist()), *self._rare_places(hashes)}):
             item = self.items[k]
             low = max(0, a - max(item.size, PASSAGE) + STEP)
             region = hashes[low : a + PASSAGE + item.size].tolist()

@@ -114,6 +114,18 @@ def test_benchmark_items_are_found_also_when_reworded(spark):
     assert got == {(10, 3), (12, 5)}
 
 
+def test_short_benchmark_items_are_found_between_rare_words(spark):
+    common, r = prose(400, 60), random.Random(4)
+    items = [" ".join(r.sample(common, 15)), " ".join(r.sample(common, 5))]
+    # common words stand apart from each other, so that no other text holds an item
+    texts = [" ".join(w for pair in zip(r.sample(common, 6), prose(500 + i, 6)) for w in pair) for i in range(300)]
+    for at, item in ((40, 0), (41, 1)):
+        texts[at] = " ".join([*prose(900 + at, 37), items[item], *prose(950 + at, 37)])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.share) for r in contamination.contaminated(table(spark, texts), benchmark).where("share = 1").collect()}
+    assert got == {(40, 0, 1.0), (41, 1, 1.0)}
+
+
 def test_shards_fit_their_limit(spark):
     docs = table(spark, [*ODD, *("x" * (i % 900) for i in range(3000))])
     rows = shards.assign_shards(docs, 20_000).collect()
