@@ -8,6 +8,10 @@ is not known yet, so suffixes that start 0, 10 and 20 words before it are kept;
 these words, then by place; each is compared with its neighbour, and the match is extended
 left and right on the words themselves. A passage held by very many documents thus gives
 one match per copy, and the sort splits it among tasks.
+
+The neighbour may share less of what surrounds the 40 words than an earlier text does. Where it
+leaves part of a run of 50 words around them open, all suffixes with these 40 words are compared
+once more, sorted by each run of 50 words that contains them.
 """
 
 from __future__ import annotations
@@ -64,7 +68,7 @@ def _suffixes(texts: DataFrame) -> DataFrame:
 
 
 def _neighbours(suffixes: DataFrame) -> DataFrame:
-    """(id, at, before, before_at) of suffixes that follow one with an equal first run."""
+    """(run, id, at, before, before_at) of suffixes that follow one with an equal first run."""
     order = ["run", "id", "at"]
 
     def run(batches):
@@ -89,8 +93,28 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
     edge = Window.orderBy(*order)
     edges = (found.where("edge").select(*order).distinct()
              .select(*order, F.lag("run").over(edge).alias("r"), F.lag("id").over(edge).alias("before"), F.lag("at").over(edge).alias("before_at"))
-             .where("run = r").select("id", "at", "before", "before_at"))
-    return found.where("not edge").select("id", "at", "before", "before_at").union(edges)
+             .where("run = r").select(*order, "before", "before_at"))
+    return found.where("not edge").select(*order, "before", "before_at").union(edges).where("id <> before or at <> before_at")
+
+
+def _whole_runs(texts: DataFrame, pairs: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """(run, id, at) of every run of 50 words around the suffixes whose first words are in ``unsettled``.
+
+    A suffix that only one other equals has been compared with all there are.
+    """
+    shared = pairs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").join(unsettled, "run", "left_semi").select("run")
+    again = pairs.join(shared, "run", "left_semi")
+    starts = again.select("id", "at").union(again.select("before", "before_at")).groupBy("id").agg(F.collect_set("at").alias("starts"))
+
+    def run(batches):
+        for batch in batches:
+            for i, t, starts in zip(batch["id"], batch["t"], batch["starts"]):
+                halves = grams(words(t)[0], LEAST // 2)
+                at = np.unique(np.asarray(starts)[:, None] - np.arange(LEAST - 2 * RUN + 1))
+                at = at[(at >= 0) & (at + LEAST // 2 < len(halves))]
+                yield pd.DataFrame({"run": mix(halves[at] * np.uint64(3) + halves[at + LEAST // 2]).view(np.int64), "id": i, "at": at.astype(np.int32)})
+
+    return texts.join(starts, "id").mapInPandas(run, "run long, id long, at int")
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -104,42 +128,66 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     of rows that repeat a key, one counts. Other columns are ignored.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t")).where("id is not null")
-    pairs = _neighbours(saved(_suffixes(texts), "suffixes")).where("id <> before or at <> before_at")
-    # neighbours at equal distance belong to one match; compare what lies around them
+    pairs = saved(_neighbours(saved(_suffixes(texts), "suffixes")), "suffix-pairs")
+    matches = _matches(pairs)
+    found = _compared(texts, matches)
+    whole = _neighbours(saved(_whole_runs(texts, pairs, found.select("run").where("run is not null").distinct()), "whole-runs"))
+    # what the first comparison has covered needs no other
+    done = matches.select("id", "before", "shift", "low", "high")
+    more = whole.withColumn("shift", F.col("at") - F.col("before_at")).join(done, ["id", "before", "shift"], "left")
+    more = more.groupBy("run", "id", "at", "before", "before_at").agg(F.max(F.expr("coalesce(low <= at and at + %d <= high, false)" % LEAST)).alias("done"))
+    found = found.where("run is null").union(_compared(texts, _matches(more.where("not done"))).where("run is null")).drop("run")
+    return found.withColumnsRenamed({"id": key, "before": f"earlier_{key}"})
+
+
+def _matches(pairs: DataFrame) -> DataFrame:
+    """Neighbours at equal distance belong to one match: where to compare the words around them."""
     matches = (pairs.groupBy("id", "before", (F.col("at") - F.col("before_at")).alias("shift"))
-               .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+               .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.collect_list(F.struct("at", "run")).alias("keys"))
                .select("id", "before", "shift", F.greatest(F.col("low") - LEAST, F.lit(0), "shift").alias("low"),
-                       (F.col("high") + LEAST + LEAST).alias("high")))
-    matches = saved(matches, "suffix-matches")
+                       (F.col("high") + LEAST + LEAST).alias("high"), F.col("keys.at").alias("ats"), F.col("keys.run").alias("runs")))
+    return saved(matches, "suffix-matches")
+
+
+def _compared(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """The repeated passages of ``matches``, and with only ``run`` set, suffixes with more around them than their match holds."""
 
     @F.pandas_udf("binary")
     def word_codes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: words(t)[0].astype(np.uint32).tobytes())
 
     places = matches.select("*", F.col("id").alias("k"), F.lit(0).alias("side"), F.col("low").alias("start")).union(
-        matches.select("*", F.col("before").alias("k"), F.lit(1).alias("side"), (F.col("low") - F.col("shift")).alias("start")))
+        matches.withColumns({"ats": F.lit(None).cast("array<int>"), "runs": F.lit(None).cast("array<long>")})
+        .select("*", F.col("before").alias("k"), F.lit(1).alias("side"), (F.col("low") - F.col("shift")).alias("start")))
     wanted = places.select(F.col("k").alias("id")).distinct()
     held = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select(F.col("id").alias("k"), word_codes("t").alias("codes"))
     cut = places.join(held, "k").select(
-        "id", "before", "shift", "low", "side", F.expr("substring(codes, 4 * start + 1, 4 * (high - low))").alias("codes"))
+        "id", "before", "shift", "low", "side", "ats", "runs", F.expr("substring(codes, 4 * start + 1, 4 * (high - low))").alias("codes"))
     sides = cut.groupBy("id", "before", "shift", "low").agg(
         F.first(F.when(F.col("side") == 0, F.col("codes")), True).alias("own"),
-        F.first(F.when(F.col("side") == 1, F.col("codes")), True).alias("other"))
+        F.first(F.when(F.col("side") == 1, F.col("codes")), True).alias("other"),
+        F.first("ats", True).alias("ats"), F.first("runs", True).alias("runs"))
 
     def extend(batches):
         for batch in batches:
-            rows = []
-            for i, before, shift, low, own, other in batch.itertuples(index=False):
+            rows, unsettled = [], [np.zeros(0, np.int64)]
+            for i, before, shift, low, own, other, ats, runs in batch.itertuples(index=False):
                 own, other = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
                 n = min(len(own), len(other))
                 equal = np.zeros(n + 2, np.int8)
                 equal[1:-1] = own[:n] == other[:n]
                 edges = np.flatnonzero(np.diff(equal))
                 rows += [(i, low + a, b - a, before, low + a - shift) for a, b in zip(edges[::2], edges[1::2]) if b - a >= LEAST]
-            yield pd.DataFrame(rows, columns=["id", "first_word", "n_words", "before", "earlier_word"])
-
-    found = sides.mapInPandas(extend, "id long, first_word int, n_words int, before long, earlier_word int")
-    return found.withColumnsRenamed({"id": key, "before": f"earlier_{key}"})
+                # equal words up to each place tell whether all from the first to the last run of 50 words are equal
+                at, equals = ats - low, np.r_[0, np.cumsum(equal[1:-1])]
+                first, end = np.maximum(at - (LEAST - 2 * RUN), -low), np.minimum(at + LEAST, len(own))
+                held = (first >= 0) & (end <= n)
+                held[held] = equals[end[held]] - equals[first[held]] == end[held] - first[held]
+                unsettled.append(runs[~held])
+            yield pd.DataFrame(rows, columns=["id", "first_word", "n_words", "before", "earlier_word"]).astype("Int64").assign(run=pd.Series(dtype="Int64"))
+            yield pd.DataFrame({"run": np.unique(np.concatenate(unsettled))}).reindex(columns=["id", "first_word", "n_words", "before", "earlier_word", "run"]).astype("Int64")
+
+    return saved(sides.mapInPandas(extend, "id long, first_word int, n_words int, before long, earlier_word int, run long"), "suffix-found")
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

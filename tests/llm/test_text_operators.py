@@ -104,6 +104,16 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert cut[len(ODD) + 1] == " ".join(prose(21, 70) + prose(41, 30))
 
 
+def test_repeats_are_found_past_a_shorter_match(spark):
+    texts, want = [], set()
+    for k in range(12):
+        passage, at = prose(600 + k, 50), len(texts)
+        for i, held in enumerate((passage, [*passage[:-1], "other"], ["another", *passage[1:]], passage)):
+            texts.append(" ".join(prose(700 + 10 * k + i, 30) + held + prose(900 + 10 * k + i, 30)))
+        want.add((at + 3, 30, 50, at, 30))
+    assert {tuple(r) for r in repeats.repeated_passages(table(spark, texts)).collect()} == want
+
+
 def test_benchmark_items_are_found_also_when_reworded(spark):
     items = [" ".join(prose(60 + i, 40)) + "." for i in range(12)]
     texts = [*ODD, *(" ".join(prose(80 + i, 150)) for i in range(20))]
