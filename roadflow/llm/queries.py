@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, contamination, near_sets, near_vectors, repeats, word_pieces
+from roadflow.llm import bpe, contamination, near_sets, near_vectors, repeats, resampling, secret_scan, whitening, word_pieces
 from roadflow.llm import quality as quality_rules
 from roadflow.llm import shards as sharding
 from roadflow.llm import toxicity as toxic
+from roadflow.session import scratch_path
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -71,3 +72,27 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from rules without labels."""
     return quality_rules.quality_scores(_read(spark, root, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words or more, weighted towards the benchmark's words."""
+    return resampling.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"), percent=10, longest=1)
+
+
+def _span_text(secrets: Column) -> Column:
+    """``kind:start:end`` of each secret, joined by commas."""
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Number and places of the secrets in every document, scanned into a new ledger."""
+    found = secret_scan.find_secrets(_read(spark, root, "documents"), scratch_path(spark, "secret-ledger"))
+    counts = [F.size(F.filter("secrets", lambda s, k=rule.kind: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for rule in secret_scan.RULES]
+    spans = _span_text(F.col("secrets"))
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of all vectors, in steps of 1/64, fitted on the distinct ones."""
+    vectors = _read(spark, root, "embeddings").select("vec_id", whitening.whole_steps("embedding").alias("vector"))
+    return whitening.whiten(vectors)
