@@ -87,7 +87,8 @@ def _span_text(secrets: Column) -> Column:
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Number and places of the secrets in every document, scanned into a new ledger."""
     found = secret_scan.find_secrets(_read(spark, root, "documents"), scratch_path(spark, "secret-ledger"))
-    counts = [F.size(F.filter("secrets", lambda s, k=rule.kind: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for rule in secret_scan.RULES]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in secret_scan.RULES]
     spans = _span_text(F.col("secrets"))
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
