@@ -1,9 +1,7 @@
 """Column helpers: time parsing, labels, number text and JSON."""
 
 from roadflow.functions.json import (ALERT_TIME_FORMAT, WIRE_JSON_OPTIONS, WIRE_TIME_FORMAT, bare_non_finite,
-                                     is_json_object,
-                                     message_text, parse_wire, parse_wire_text, to_json_object, wire_sensor_id,
-                                     wire_speed)
+                                     message_text, parse_wire, to_json_object, wire_reading, wire_sensor_id, wire_speed)
 from roadflow.functions.labels import (CONGESTED_BELOW, CRITICAL_BELOW, MODERATE_BELOW, congestion_level,
                                        is_critical, status_label)
 from roadflow.functions.text import fixed, fixed_integer, search_text
@@ -11,8 +9,8 @@ from roadflow.functions.time import (ISO_DATETIME_PATTERN, clock_text, day_label
                                      parse_event_time, period, seconds_text)
 
 __all__ = [
-    "ALERT_TIME_FORMAT", "WIRE_JSON_OPTIONS", "WIRE_TIME_FORMAT", "bare_non_finite", "is_json_object",
-    "message_text", "parse_wire", "parse_wire_text", "wire_sensor_id", "wire_speed", "to_json_object",
+    "ALERT_TIME_FORMAT", "WIRE_JSON_OPTIONS", "WIRE_TIME_FORMAT", "bare_non_finite",
+    "message_text", "parse_wire", "wire_reading", "wire_sensor_id", "wire_speed", "to_json_object",
     "CONGESTED_BELOW", "CRITICAL_BELOW", "MODERATE_BELOW", "congestion_level", "is_critical", "status_label",
     "fixed", "fixed_integer", "search_text", "ISO_DATETIME_PATTERN", "clock_text", "day_label", "day_of",
     "hour_of_day", "parse_event_time", "period", "seconds_text",

@@ -29,55 +29,59 @@ def message_text(value) -> Column:
     return _col(value).cast("string")
 
 
+def _mark(value) -> Column:
+    """A number that a message cannot hold on purpose: a hash of its text."""
+    return F.xxhash64(message_text(value))
+
+
 def parse_wire(value) -> Column:
-    """Parse a message value into the wire struct.
+    """Parse a message value, followed by a closing mark, as the two elements of an array.
 
-    Bad input never raises: malformed text and non-objects give a struct of
-    nulls, a field of the wrong type (a quoted count, a count beyond 32 bits)
-    gives null for that field only. Extra fields are ignored.
+    Bad input never raises. The parser stops after the first complete value, so only a mark
+    read right behind the message shows that it ended there; :func:`wire_reading` checks it.
     """
-    return parse_wire_text(message_text(value))
+    marked = F.concat(F.lit("["), message_text(value), F.lit(',{"end":'), _mark(value).cast("string"), F.lit("}]"))
+    element = T.StructType([*WIRE_SCHEMA.fields, T.StructField("end", T.LongType())])
+    return F.from_json(marked, T.ArrayType(element), WIRE_JSON_OPTIONS)
 
 
-def parse_wire_text(text) -> Column:
-    """:func:`parse_wire` for message text already decoded from bytes."""
-    # Read as the only element of an array: the parser ignores what follows a single object.
-    text = F.concat(F.lit("["), _col(text), F.lit("]"))
-    found = F.from_json(text, T.ArrayType(WIRE_SCHEMA), WIRE_JSON_OPTIONS)
-    # a lambda binds the parsed array, so that each message is parsed once
-    only = F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))
-    return F.get(only, F.lit(0))
+def wire_reading(parsed, value) -> Column:
+    """The reading of a message parsed by :func:`parse_wire`; null unless the value is one JSON object.
 
+    A field of the wrong type (a quoted count, a count beyond 32 bits) is null in it and leaves
+    the others. Extra fields are ignored.
+    """
+    parsed = _col(parsed)
+    alone = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["end"] == _mark(value))
+    return F.when(alone, F.get(parsed, F.lit(0)))
 
-def wire_sensor_id(parsed, text) -> Column:
-    """The parsed ``sensor_id`` if the message sent it as a JSON string, else null.
 
-    The parser turns a number, boolean, object or array into its text; such a
-    value is kept only when the message text shows the id in quotes. Only ids
-    that look like those values are checked against the text.
-    """
-    parsed, text = _col(parsed), _col(text)
-    lookalike = parsed.rlike(r'^(-?[0-9]|"?(-?Infinity|NaN)"?$|true$|false$|null$|[\[{])')
-    quoted = text.rlike(r'"sensor_id"\s*:\s*"')
-    return F.when(lookalike & ~quoted, F.lit(None).cast("string")).otherwise(parsed)
+def _sent_as_text(value, field: str) -> Column:
+    """Whether a message's own ``field``, not one nested in another, is a JSON string."""
+    sent = F.from_json(message_text(value), f"{field} variant", WIRE_JSON_OPTIONS)
+    return F.schema_of_variant(sent[field]) == "STRING"
 
 
-def wire_speed(parsed, text) -> Column:
-    """The parsed ``avg_speed`` if the message sent a JSON number, else null.
+def wire_sensor_id(reading, value) -> Column:
+    """The ``sensor_id`` of a parsed reading if the message sent a JSON string, else null.
 
-    The parser also reads the strings ``"NaN"`` and ``"Infinity"`` as numbers; a
-    NaN or infinite speed is kept only when the message text has it unquoted.
+    The parser turns a number, boolean, object or array into its text, so ids that
+    look like one are looked up in the message again.
     """
-    parsed, text = _col(parsed), _col(text)
-    special = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-    bare = text.rlike(r'"avg_speed"\s*:\s*-?(NaN|Infinity)')
-    return F.when(special & ~bare, F.lit(None).cast("double")).otherwise(parsed)
+    sensor = _col(reading)["sensor_id"]
+    lookalike = sensor.rlike(r'^(-?[0-9]|"?(-?Infinity|NaN)"?$|true$|false$|null$|[\[{])')
+    return F.when(~lookalike | _sent_as_text(value, "sensor_id"), sensor)
+
 
+def wire_speed(reading, value) -> Column:
+    """The ``avg_speed`` of a parsed reading if the message sent a JSON number, else null.
 
-def is_json_object(value) -> Column:
-    """True when the message value is one JSON object (false for null, ``[]``, ``null``, junk)."""
-    parsed = F.from_json(message_text(value), "map<string,string>", WIRE_JSON_OPTIONS)
-    return F.coalesce(parsed.isNotNull(), F.lit(False))
+    The parser also reads the strings ``"NaN"`` and ``"Infinity"`` as numbers, so NaN
+    and infinite speeds are looked up in the message again.
+    """
+    speed = _col(reading)["avg_speed"]
+    finite = F.abs(speed) < float("inf")
+    return F.when(finite | ~_sent_as_text(value, "avg_speed"), speed)
 
 
 def to_json_object(fields: list[Column], time_format: str, numbers: tuple[str, ...] = ()) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from roadflow.functions.json import message_text, parse_wire, wire_sensor_id, wire_speed
+from roadflow.functions.json import parse_wire, wire_reading, wire_sensor_id, wire_speed
 from roadflow.functions.labels import CRITICAL_BELOW, is_critical
 from roadflow.functions.time import parse_event_time
 
@@ -22,6 +22,23 @@ def evaluate_once(df: DataFrame, keep: list[str], fields: list[Column]) -> DataF
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
+def parse_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, ``value`` and its parsed reading ``_r``, null unless it is one JSON object."""
+    columns = list(dict.fromkeys([*keep, "value"]))
+    return (messages.select(*columns, parse_wire("value").alias("_parsed"))
+            .select(*columns, wire_reading("_parsed", "value").alias("_r")))
+
+
+def decoded_fields() -> list[Column]:
+    """The four fields of a reading, typed, from the columns of :func:`parse_messages`."""
+    return [
+        wire_sensor_id("_r", "value").alias("sensor_id"),
+        parse_event_time(F.col("_r.timestamp")).alias("timestamp"),
+        F.col("_r.vehicle_count").alias("vehicle_count"),
+        wire_speed("_r", "value").alias("avg_speed"),
+    ]
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decode every message ``value`` into a typed reading; bad input gives nulls.
 
@@ -31,15 +48,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) ->
     streaming DataFrames.
     """
     keep = [c for c in keep if c in messages.columns]
-    parsed = messages.select(*keep, "value", parse_wire("value").alias("_r"))
-    # The raw text is only decoded again for the rare values the type checks question.
-    text = message_text("value")
-    return evaluate_once(parsed, keep, [
-        wire_sensor_id(F.col("_r.sensor_id"), text).alias("sensor_id"),
-        parse_event_time(F.col("_r.timestamp")).alias("timestamp"),
-        F.col("_r.vehicle_count").alias("vehicle_count"),
-        wire_speed(F.col("_r.avg_speed"), text).alias("avg_speed"),
-    ])
+    return evaluate_once(parse_messages(messages, keep), keep, decoded_fields())
 
 
 def with_event_time(wire: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from roadflow.functions.json import is_json_object, message_text, parse_wire, wire_sensor_id, wire_speed
-from roadflow.functions.time import parse_event_time
+from roadflow.operators.decode import decoded_fields, evaluate_once, parse_messages
 
 #: Message arrival order on the topic.
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
@@ -23,26 +22,15 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     NaN or negative). There are no upper limits. A message's columns are kept
     unchanged; ``reason`` is null for valid messages.
     """
-    parsed = messages.select("*", parse_wire("value").alias("_r"))
-    text = message_text("value")
-    sid = wire_sensor_id(F.col("_r.sensor_id"), text)
-    vc = F.col("_r.vehicle_count")
-    sp = wire_speed(F.col("_r.avg_speed"), text)
-    ts = parse_event_time(F.col("_r.timestamp"))
-    all_null = (F.col("_r.sensor_id").isNull() & F.col("_r.timestamp").isNull() & vc.isNull()
-                & F.col("_r.avg_speed").isNull())
-    # Only a message whose fields all decode to null can fail to be an object; the
-    # second parse runs for those alone.
-    not_object = F.col("value").isNull() | (all_null & ~is_json_object(F.col("value")))
-    reason = (F.when(not_object, F.lit("not_object"))
-              .when(sid.isNull() | sid.rlike(r"(?U)^\s*$"), "sensor_id")
-              .when(ts.isNull(), "timestamp")
-              .when(vc.isNull() | (vc < 0), "vehicle_count")
-              .when(sp.isNull() | F.isnan(sp) | (sp < 0), "avg_speed"))
-    return (parsed.select(*messages.columns,
-                          sid.alias("sensor_id"), ts.alias("timestamp"), vc.alias("vehicle_count"),
-                          sp.alias("avg_speed"), reason.alias("reason"))
-            .withColumn("valid", F.col("reason").isNull()))
+    columns = messages.columns
+    decoded = evaluate_once(parse_messages(messages, columns), columns, [*decoded_fields(), F.col("_r").isNull().alias("_junk")])
+    sensor, vehicles, speed = F.col("sensor_id"), F.col("vehicle_count"), F.col("avg_speed")
+    reason = (F.when(F.col("_junk"), "not_object")
+              .when(sensor.isNull() | sensor.rlike(r"(?U)^\s*$"), "sensor_id")
+              .when(F.col("timestamp").isNull(), "timestamp")
+              .when(vehicles.isNull() | (vehicles < 0), "vehicle_count")
+              .when(speed.isNull() | F.isnan(speed) | (speed < 0), "avg_speed"))
+    return decoded.withColumn("reason", reason).drop("_junk").withColumn("valid", F.col("reason").isNull())
 
 
 def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size: str = "5 minutes",

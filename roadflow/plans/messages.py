@@ -10,12 +10,12 @@ from roadflow.operators.messages import ARRIVAL_ORDER
 from roadflow.schemas import READING_SCHEMA, WINDOW_SCHEMA
 from roadflow.session import scratch_path, use_utc
 from roadflow.sources import files
-from roadflow.sources.tables import ROAD_MESSAGES, read_table, spread
+from roadflow.sources.tables import ROAD_MESSAGES, read_table, spread, table_path
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, root, ROAD_MESSAGES))
+    return spread(read_table(spark, root, ROAD_MESSAGES), table_path(root, ROAD_MESSAGES))
 
 
 def _readings(spark: SparkSession, root: str, keep=("msg_id",)) -> DataFrame:
@@ -32,19 +32,13 @@ def message_validation(spark: SparkSession, root: str, readings_path: str | None
     """Check every message; write good readings and quarantine bad messages with their reason.
 
     Valid messages go, typed, to ``readings_path``; failing messages go unchanged
-    with their ``reason`` to ``quarantine_path``; both must be new paths. The
-    validated log is cut from its lineage once (``checkpoint``)
-    so both writes reuse it without decoding twice. Returns one row per message:
-    ``msg_id``, ``valid``, ``reason``, read back from the two tables.
+    with their ``reason`` to ``quarantine_path``; both must be new paths. Each write
+    decodes the log for itself, which costs less than storing it in between.
+    Returns one row per message: ``msg_id``, ``valid``, ``reason``, read back from the
+    two tables.
     """
     messages = _messages(spark, root)
-    raw = [c for c in messages.columns if c != "msg_id"]
-    # The checkpoint keeps the typed readings, and the raw message only for the
-    # few messages that fail, so it is far smaller than the message log.
-    checked = (ops.validate_messages(messages)
-               .select("msg_id", *READING_SCHEMA.fieldNames(), "reason", "valid",
-                       *[F.when(~F.col("valid"), F.col(c)).alias(c) for c in raw])
-               .checkpoint())
+    checked = ops.validate_messages(messages)
     readings_path = readings_path or scratch_path(spark, "valid_readings")
     quarantine_path = quarantine_path or scratch_path(spark, "quarantine")
     (checked.where("valid").select("msg_id", *READING_SCHEMA.fieldNames())

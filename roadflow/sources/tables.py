@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deal rows to ``partitions`` tasks, for CPU-heavy row work on a table with few splits; by default keep the splits."""
-    return df.repartition(partitions) if partitions else df
+#: Usual size of a Parquet row group, the least that a task can read.
+ROW_GROUP_BYTES = 128 << 20
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of the table at ``path`` to all cores if it has fewer row groups than there are cores.
+
+    For CPU-heavy work on rows: a row group is read by one task, so a small table would keep
+    the other cores idle. Larger tables keep their splits and are not shuffled.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stored = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder)
+    cores = spark.sparkContext.defaultParallelism
+    groups = max(stored.getFileCount(), stored.getLength() // ROW_GROUP_BYTES)
+    return df.repartition(cores) if groups < cores else df

@@ -322,6 +322,29 @@ def test_decode_nulls_fields_of_the_wrong_json_type(spark):
     assert reasons[0] == "sensor_id" and reasons[1] == "timestamp"
 
 
+def test_messages_that_are_not_one_object_have_no_reading(spark):
+    # Made-up messages for the test: an object with something behind it, before it or around it.
+    whole = '{"sensor_id": "A}, {", "timestamp": "2025-01-01T00:00:00", "vehicle_count": 3, "avg_speed": 4.5}'
+    broken = [whole + tail for tail in ("] junk", " junk", whole, "," + whole, ',"x":2', ',"x":{}', '],"x":[2', "}", ',"end":1}', "}}}")]
+    broken += ["[" + whole + "]", "x" + whole, '{"reading":' + whole, whole[:-1]]
+    good = [whole, f"\t {whole} \n", whole[:-1] + ', "n": {"m": {}}}']
+    df = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(good + broken)], "msg_id bigint, value binary")
+    decoded = ops.decode_messages(df).orderBy("msg_id").collect()
+    assert [tuple(r)[1:] for r in decoded] == [("A}, {", D(2025, 1, 1), 3, 4.5)] * len(good) + [(None,) * 4] * len(broken)
+    reasons = [r.reason for r in ops.validate_messages(df).orderBy("msg_id").collect()]
+    assert reasons == [None] * len(good) + ["not_object"] * len(broken)
+
+
+def test_field_types_are_those_of_the_message_not_of_nested_objects(spark):
+    # Made-up messages for the test.
+    values = ['{"sensor_id": 12, "avg_speed": "NaN", "last": {"sensor_id": "A", "avg_speed": NaN}}',
+              '{"last": {"sensor_id": 12, "avg_speed": "NaN"}, "sensor_id": "12", "avg_speed": NaN}']
+    df = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)], "msg_id bigint, value binary")
+    nested, own = ops.decode_messages(df).orderBy("msg_id").collect()
+    assert (nested.sensor_id, nested.avg_speed) == (None, None)
+    assert own.sensor_id == "12" and own.avg_speed != own.avg_speed
+
+
 def test_status_history_with_counted_starts(spark):
     t = D(2025, 1, 1)
     df = log(spark, [("B", t, 1, 5.0, 1), ("B", t, 2, 6.0, 2), ("A", t, 3, 7.0, 1), (None, t, 4, 8.0, 1),

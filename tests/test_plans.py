@@ -48,4 +48,4 @@ def test_top_one_per_group_is_limited_before_the_shuffle(spark):
 
 def test_decoding_runs_once_per_message(spark):
     plan = plan_of(messages.message_peak_hour(spark, data_dir("sf0.001")))
-    assert plan.count("from_json") == 1, plan
+    assert plan.count("from_json(ArrayType") == 1, plan
