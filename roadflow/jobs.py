@@ -83,7 +83,7 @@ def parser() -> argparse.ArgumentParser:
                            ("sensor-summary-report", "per-sensor totals, mean speed and critical windows")]:
         s = sub.add_parser(name, help=helptext)
         s.add_argument("--root", required=True, help="folder holding window_log.parquet")
-        s.add_argument("--output", required=True, help="a new path for this run's report")
+        s.add_argument("--output", required=True, help="the report's folder; each run adds a numbered one to it")
         if name == "hourly-volume-report":
             s.add_argument("--pattern", help="glob of window files (default: the window log)")
         if name == "sensor-summary-report":

@@ -51,8 +51,8 @@ def peak_hour_report(spark: SparkSession, root: str, output: str | None = None,
     Checks the dataset (exists, holds Parquet, has ``sensor_id``, ``window_start``
     and ``total_vehicles``), reads sensor ids as text even from partition
     folders, resolves revisions, finds each sensor's peak hour (earliest hour on
-    a tie), writes the CSV ordered by sensor to a new ``output`` (one per run,
-    e.g. dated) and shows its first five rows. Returns the written report.
+    a tie), writes the CSV ordered by sensor as the newest run under ``output``
+    and shows its first five rows. Returns the written report.
     """
     use_utc(spark)
     windows = files.read_windows(spark, table_path(root, WINDOW_LOG))
@@ -71,7 +71,7 @@ def hourly_volume_report(spark: SparkSession, root: str, output: str | None = No
 
     Reads every top-level Parquet file matching ``pattern`` (no match gives an
     empty report), resolves revisions, and writes the CSV ordered by sensor and
-    hour to a new ``output``. Returns the written report.
+    hour as the newest run under ``output``. Returns the written report.
     """
     use_utc(spark)
     windows = files.read_window_files(spark, pattern or table_path(root, WINDOW_LOG))
@@ -88,7 +88,7 @@ def sensor_summary_report(spark: SparkSession, root: str, report_date: _dt.date
     ``extract`` is the window columns with ``batch_id`` read from the window
     table (see ``roadflow.sources.jdbc.window_extract_sql``); by default the
     stored log.
-    Fails on an empty extract; writes one CSV report to a new ``output``.
+    Fails on an empty extract; writes one CSV report, the newest run under ``output``.
     Returns the written report.
     """
     use_utc(spark)

@@ -6,9 +6,9 @@ import csv
 import glob
 import os
 
-import pytest
-
 from roadflow.jobs import main, parser
+from roadflow.schemas import HOURLY_SCHEMA
+from roadflow.sources.files import read_csv_report
 from tests.conftest import data_dir
 
 
@@ -21,15 +21,16 @@ def test_parser_knows_every_job():
 
 def test_peak_hour_report_from_the_command_line(spark, scratch):
     out = os.path.join(scratch, "peak")
-    main(["peak-hour-report", "--root", data_dir("sf0.001"), "--output", out])
-    [part] = glob.glob(os.path.join(out, "*.csv"))
+    command = ["peak-hour-report", "--root", data_dir("sf0.001"), "--output", out]
+    main(command)
+    [part] = glob.glob(os.path.join(out, "*", "*.csv"))
     with open(part, newline="") as fh:
         rows = list(csv.reader(fh))
     assert rows[0] == ["sensor_id", "hour", "total_vehicles"] and len(rows) > 1
-    # An existing report is never replaced.
-    with pytest.raises(Exception):
-        main(["peak-hour-report", "--root", data_dir("sf0.001"), "--output", out])
-    assert glob.glob(os.path.join(out, "*.csv")) == [part]
+    # A second run succeeds, leaves the first one alone, and is the one that readers see.
+    main(command)
+    assert len(glob.glob(os.path.join(out, "*", "*.csv"))) == 2 and os.path.exists(part)
+    assert read_csv_report(spark, out, HOURLY_SCHEMA).count() == len(rows) - 1
 
 
 def test_status_export_and_validation_from_the_command_line(spark, scratch):

@@ -12,12 +12,14 @@ import pytest
 
 from roadflow import operators as ops
 from roadflow.plans.readings import encode_readings
-from roadflow.schemas import WINDOW_LOG_SCHEMA, WINDOW_SCHEMA
+from roadflow.schemas import HOURLY_SCHEMA, WINDOW_LOG_SCHEMA, WINDOW_SCHEMA
 from roadflow.sources import files
 from roadflow.sources.jdbc import window_extract_sql
 
 D = dt.datetime
-ODD_IDS = ["007", "8", "  jx-00-0009  ", "\tjx-00-0026\t", "JX-CENTRAL-01", "Süd/Å-gate", None]
+#: Made-up ids that look like numbers, folder names, nulls or CSV, and one longer than a folder name may be.
+ODD_IDS = ["007", "8", "  jx-00-0009  ", "\tjx-00-0026\t", "JX-CENTRAL-01", "Süd/Å-gate", None, "", "null", "\\N", "a\nb", "a\r\nb", "c\\",
+           'd"e,\\"f', "=id-7/*:?", "__HIVE_DEFAULT_PARTITION__", "#x", '"', "long " * 60]
 
 
 def window_log(spark, ids=ODD_IDS):
@@ -71,13 +73,34 @@ def test_csv_report_keeps_white_space_and_order(spark, scratch):
     report = ops.hourly_volume(window_log(spark))
     path = os.path.join(scratch, "report")
     files.write_csv_report(report, path, order_by=("sensor_id", "hour"))
-    [part] = glob.glob(os.path.join(path, "*.csv"))
+    [part] = glob.glob(os.path.join(path, "*", "*.csv"))
     with open(part, newline="") as fh:
         rows = list(csv.reader(fh))
     assert rows[0] == ["sensor_id", "hour", "total_vehicles"]
     body = [(r[0], int(r[1]), int(r[2])) for r in rows[1:]]
     assert body == sorted(body)
     assert {r[0] for r in body} == {i for i in ODD_IDS if i is not None}
+    back = files.read_csv_report(spark, path, HOURLY_SCHEMA).collect()
+    assert [tuple(r) for r in back] == body
+
+
+def test_csv_report_tells_null_from_empty_text(spark, scratch):
+    rows = [(None, None), ("", 1), ("a", None)]
+    report = spark.createDataFrame(rows, "sensor_id string, hour int")
+    files.write_csv_report(report, scratch, order_by=("sensor_id",))
+    assert sorted(map(tuple, files.read_csv_report(spark, scratch, report.schema).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_readers_see_the_newest_complete_run_of_a_report(spark, scratch):
+    path = os.path.join(scratch, "report")
+    with pytest.raises(FileNotFoundError):
+        files.read_csv_report(spark, path, HOURLY_SCHEMA)
+    for run in (1, 2):
+        files.write_csv_report(spark.createDataFrame([("A", run, 5)], HOURLY_SCHEMA), path, order_by=("sensor_id",))
+    os.makedirs(os.path.join(path, "run-000003"))  # as left by a run that failed
+    assert [r.hour for r in files.read_csv_report(spark, path, HOURLY_SCHEMA).collect()] == [2]
+    assert files.write_csv_report(spark.createDataFrame([("A", 4, 5)], HOURLY_SCHEMA), path, order_by=("sensor_id",)).endswith("run-000004")
+    assert [r.hour for r in files.read_csv_report(spark, path, HOURLY_SCHEMA).collect()] == [4]
 
 
 def test_json_records_parse_back_to_the_table(spark, scratch):
