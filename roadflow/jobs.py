@@ -51,9 +51,25 @@ def _backfill(args, spark):
     messages.backfill_window_sums(spark, args.root, output=args.output)
 
 
+def _upkeep(args, spark):
+    from roadflow.plans import window_store
+    if args.command == "compact-window-store":
+        window_store.compact_window_store(spark, args.root, args.output).orderBy("day").show(truncate=False)
+    elif args.command == "repair-window-store":
+        print(f"revisions added: {window_store.repair_window_store(spark, args.root, args.store).count()}")
+    else:
+        window_store.reconcile_window_store(spark, args.root).write.mode("errorifexists").parquet(args.output)
+        spark.read.parquet(args.output).groupBy("problem").count().show(truncate=False)
+
+
+def _messages(args, spark):
+    """One stream per partition of the topic, so that each keeps its own watermark."""
+    from roadflow.sources import kafka
+    return kafka.read_topic_partitions(spark, args.servers, kafka.topic_partitions(spark, args.servers, args.topic), args.topic)
+
+
 def _live(args, spark):
-    from roadflow.sources.kafka import read_topic
-    from roadflow.streaming import jdbc_sink, parquet_sink, preview_sink, run, start_window_job
+    from roadflow.streaming import ROCKSDB_STATE, jdbc_sink, parquet_sink, preview_sink, run, start_window_job
     sinks = []
     if args.jdbc_url:
         password = ""
@@ -64,9 +80,8 @@ def _live(args, spark):
         sinks.append(jdbc_sink(args.jdbc_url, args.jdbc_table, props))
     sinks.append(parquet_sink(args.windows))
     sinks.append(preview_sink(args.windows.rstrip("/") + "-listing"))
-    query = start_window_job(read_topic(spark, args.servers, args.topic), args.checkpoint, sinks,
-                             measure=args.measure, trigger=args.trigger)
-    run(query)
+    run(start_window_job(_messages(args, spark), args.checkpoint, sinks, measure=args.measure, trigger=args.trigger,
+                         available_now=args.available_now, settings=ROCKSDB_STATE))
 
 
 def _alerts(args, spark):
@@ -75,6 +90,18 @@ def _alerts(args, spark):
     run(start_alerts_to_topic(read_topic(spark, args.servers, args.topic), args.servers, args.checkpoint))
 
 
+def _alerts_and_sums(args, spark):
+    from roadflow.streaming import ROCKSDB_STATE, run, start_alerts_and_sums, start_alerts_to_files, start_alerts_to_topic
+
+    def start_alerts(messages, checkpoint):
+        if args.alerts:
+            return start_alerts_to_files(messages, args.alerts, checkpoint, available_now=args.available_now)
+        return start_alerts_to_topic(messages, args.servers, checkpoint, available_now=args.available_now)
+
+    run(*start_alerts_and_sums(lambda: _messages(args, spark), start_alerts, args.windows, args.checkpoint,
+                               available_now=args.available_now, settings=ROCKSDB_STATE))
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="roadflow", description="Road-sensor analytics jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
@@ -102,15 +129,30 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--root", required=True)
     s.add_argument("--output", required=True)
     s.set_defaults(run=_backfill)
+    for name, helptext in [("compact-window-store", "write the window log with only the newest revision of each window"),
+                           ("reconcile-window-store", "list the windows that the log and the topic do not agree on"),
+                           ("repair-window-store", "add revisions to a stored log where the topic says otherwise")]:
+        s = sub.add_parser(name, help=helptext)
+        s.add_argument("--root", required=True, help="folder holding window_log.parquet and road_messages.parquet")
+        if name == "repair-window-store":
+            s.add_argument("--store", required=True, help="the window log to which the revisions are appended")
+        else:
+            s.add_argument("--output", required=True, help="a new path")
+        s.set_defaults(run=_upkeep)
     for name, fn, helptext in [
             ("live-window-job", _live, "stream 5-minute windows per sensor from the readings topic to the sinks"),
-            ("alerts-job", _alerts, "publish readings slower than 10 km/h to the critical traffic topic")]:
+            ("alerts-job", _alerts, "publish readings slower than 10 km/h to the critical traffic topic"),
+            ("alerts-and-sums-job", _alerts_and_sums, "the alerts, and final 5-minute vehicle sums per sensor beside them")]:
         s = sub.add_parser(name, help=helptext)
         s.add_argument("--servers", required=True, help="Kafka bootstrap servers")
         s.add_argument("--topic", default="road_readings_raw")
-        s.add_argument("--checkpoint", required=True, help="this query's own checkpoint folder")
+        s.add_argument("--checkpoint", required=True, help="this job's own checkpoint folder")
+        if name != "alerts-job":
+            s.add_argument("--windows", required=True, help="Parquet folder of the windows")
+            s.add_argument("--available-now", action="store_true", help="take what the topic holds now, then end")
+        if name == "alerts-and-sums-job":
+            s.add_argument("--alerts", help="folder for the alerts as text lines (default: the critical traffic topic)")
         if name == "live-window-job":
-            s.add_argument("--windows", required=True, help="Parquet folder of window revisions")
             s.add_argument("--jdbc-url")
             s.add_argument("--jdbc-table", default="traffic_aggregates")
             s.add_argument("--jdbc-user")

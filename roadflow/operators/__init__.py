@@ -12,7 +12,8 @@ from roadflow.operators.status import (board_kpis, congestion_episodes, critical
                                        critical_windows, export_records,
                                        latest_per_sensor, latest_status, sensor_first_seen, sensor_gaps, sensor_names,
                                        status_history, windows_per_start)
-from roadflow.operators.windows import current_windows, flatten_window, window_stats
+from roadflow.operators.windows import (compact_revisions, compare_with_rebuilt, current_windows, flatten_window,
+                                         removed_per_day, window_stats)
 
 __all__ = [
     "critical_readings", "decode_messages", "with_event_time", "column_roles", "format_cells", "histogram",
@@ -23,5 +24,5 @@ __all__ = [
     "critical_details_per_day", "critical_windows",
     "export_records", "latest_per_sensor", "latest_status", "sensor_first_seen", "sensor_names", "status_history",
     "windows_per_start", "current_windows", "window_stats", "flatten_window", "by_sensor", "concat", "report_head",
-    "repeats_per_day", "sensor_gaps", "without_repeats",
+    "compact_revisions", "compare_with_rebuilt", "removed_per_day", "repeats_per_day", "sensor_gaps", "without_repeats",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from roadflow.operators.decode import decoded_fields, evaluate_once, parse_messages
+from roadflow.session import scratch_path
 
 #: Message arrival order on the topic.
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
@@ -34,42 +35,32 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 
 def late_reading_audit(readings: DataFrame, lateness: str = "10 minutes", size: str = "5 minutes",
-                       slices: int | None = None, arrival=ARRIVAL_ORDER) -> DataFrame:
+                       arrival=ARRIVAL_ORDER) -> DataFrame:
     """Per sensor: readings, and readings that arrive after the lateness allowance has passed their window.
 
     ``M`` is the latest event time among readings that arrived strictly earlier; a
-    reading is late when its window ends at or before ``M - lateness``. The
-    running maximum over arrival order is computed without a global sort: the
-    readings are range-partitioned on arrival order into ``slices`` balanced
-    slices (a burst of arrivals is split like any other stretch; by default the
-    count grows with the input's splits), materialised
-    once, each slice keeps its own running maximum, and a slice starts from the
-    maximum of all slices before it, a running maximum over one row per slice.
+    reading is late when its window ends at or before ``M - lateness``. ``M`` only
+    grows, so each window closes once: with the first arrival whose event time is at
+    least ``lateness`` past its end. That arrival is found for every window from the
+    first arrival per stretch of event time, a table of one row per stretch, and each
+    reading is then compared with it, without ordering the readings.
     """
-    spark = readings.sparkSession
-    if not slices:
-        # About one slice per four input splits, and never fewer than the shuffle
-        # partitions, so a slice stays a bounded share of the input as it grows.
-        slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), readings.rdd.getNumPartitions() // 4)
-    timed = (readings.where(F.col("timestamp").isNotNull())
-             .select(*arrival, "sensor_id", "timestamp")
-             .withColumn("_window_end", F.window("timestamp", size).end)
-             .repartitionByRange(slices, *arrival)
-             .withColumn("_slice", F.spark_partition_id())
-             .checkpoint())
-    # The slice number is the range partition each reading landed in; the checkpoint
-    # fixes it, so the per-slice maxima and the running maxima below agree on it.
-    slice_max = timed.groupBy("_slice").agg(F.max("timestamp").alias("_slice_max"))
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slice_max.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_carried"))
-    earlier_in_slice = (Window.partitionBy("_slice").orderBy(*arrival)
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    running = timed.withColumn("_running", F.max("timestamp").over(earlier_in_slice))
-    # ``carried`` has one row per slice, a number fixed above.
-    seen = running.join(F.broadcast(carried), "_slice").withColumn("_m", F.greatest("_carried", "_running"))
-    late = F.col("_m").isNotNull() & (F.col("_window_end") <= F.col("_m") - F.expr(f"INTERVAL {lateness}"))
-    return seen.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"),
-                                         F.count_if(late).cast("bigint").alias("late_readings"))
+    timed = readings.where(F.col("timestamp").isNotNull()).select(
+        "sensor_id", F.window("timestamp", size).end.alias("window_end"), F.struct(*arrival).alias("arrived"),
+        F.window(F.col("timestamp") - F.expr(f"INTERVAL {lateness}"), size).start.alias("closes"))
+    # An arrival closes the windows that end at ``closes`` or before.
+    first = timed.groupBy("window_end", "closes").agg(F.min("arrived").alias("first"))
+    either = first.select(F.explode(F.array(F.struct(F.col("closes").alias("at"), "first", F.lit(None).cast("timestamp").alias("window_end")),
+                                            F.struct(F.col("window_end").alias("at"), F.lit(None).cast(first.schema["first"].dataType).alias("first"), "window_end"))).alias("e")).select("e.*")
+    later = Window.orderBy(F.col("at").desc())  # with all rows of equal ``at``
+    closing = (either.groupBy("at", "window_end").agg(F.min("first").alias("first"))
+               .withColumn("closed", F.min("first").over(later)).where(F.col("window_end").isNotNull()).select("window_end", "closed"))
+    # Stored, so that its true size decides whether the join can do without a shuffle of the readings.
+    path = scratch_path(readings.sparkSession, "window_closings")
+    closing.write.parquet(path)
+    closing = readings.sparkSession.read.parquet(path)
+    late = F.coalesce(F.col("arrived") > F.col("closed"), F.lit(False))
+    return timed.join(closing, "window_end").groupBy("sensor_id").agg(F.count("*").alias("readings"), F.count_if(late).alias("late_readings"))
 
 
 def active_sensors_per_hour(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -67,13 +67,18 @@ def message_peak_hour(spark: SparkSession, root: str) -> DataFrame:
     return ops.peak_hour(ops.hourly_volume(readings, time_col="timestamp", value_col="vehicle_count"))
 
 
+def rebuilt_windows(spark: SparkSession, root: str) -> DataFrame:
+    """5-minute vehicle sums per sensor over every message with an event time, however late."""
+    return ops.window_stats(_readings(spark, root), "5 minutes", measure="sum")
+
+
 def backfill_window_sums(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Rebuild the 5-minute window table for the whole topic in one batch run, with no lateness cut.
 
     Writes the windows as Parquet partitioned by ``sensor_id`` to a new ``output``
     and returns them read back.
     """
-    windows = ops.window_stats(_readings(spark, root), "5 minutes", measure="sum")
+    windows = rebuilt_windows(spark, root)
     output = output or scratch_path(spark, "backfill_windows")
     # One row per sensor and window: a busy sensor has more readings, not more
     # windows, so clustering by sensor alone cannot make a task hot.

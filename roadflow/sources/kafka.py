@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,11 +26,27 @@ def read_topic(spark: SparkSession, servers: str, topic: str = READINGS_TOPIC, o
     return reader.load()
 
 
+def topic_partitions(spark: SparkSession, servers: str, topic: str = READINGS_TOPIC) -> list[int]:
+    """The partitions that a topic has now, asked from the broker."""
+    jvm = spark.sparkContext._jvm
+    text = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+    settings = jvm.java.util.HashMap()
+    for key, value in {"bootstrap.servers": servers, "key.deserializer": text, "value.deserializer": text}.items():
+        settings.put(key, value)
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        return sorted(p.partition() for p in consumer.partitionsFor(topic))
+    finally:
+        consumer.close()
+
+
 def read_topic_partitions(spark: SparkSession, servers: str, partitions: list[int], topic: str = READINGS_TOPIC,
                           offsets: str = "earliest") -> list[DataFrame]:
-    """One stream per topic partition (``assign``), for jobs that keep a watermark per partition."""
-    import json
+    """One stream per topic partition (``assign``), for jobs that keep a watermark per partition.
 
+    A checkpoint belongs to the partitions that its job started with: once a topic has got more,
+    start the job with a new checkpoint.
+    """
     streams = []
     for p in partitions:
         streams.append(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)

@@ -1,14 +1,15 @@
 """Structured Streaming jobs: the live window job, the append job, alerts and the window-log upsert."""
 
 from roadflow.streaming.alerts import alerts, start_alerts_to_files, start_alerts_to_topic
+from roadflow.streaming.alerts_and_sums import read_outputs, start_alerts_and_sums
 from roadflow.streaming.control import run, start_query
 from roadflow.streaming.sinks import jdbc_sink, parquet_sink, preview_sink, table_sink
 from roadflow.streaming.upsert import merge_batch, read_window_table, start_upsert
-from roadflow.streaming.window_job import (fan_out, readings_stream, start_append_job, start_window_job,
-                                           use_rocksdb_state, windowed)
+from roadflow.streaming.window_job import (ROCKSDB_STATE, fan_out, readings_stream, start_append_job, start_window_job,
+                                           windowed)
 
 __all__ = [
     "alerts", "start_alerts_to_files", "start_alerts_to_topic", "jdbc_sink", "parquet_sink", "preview_sink",
     "table_sink", "merge_batch", "read_window_table", "start_upsert", "fan_out", "readings_stream", "run",
-    "start_append_job", "start_window_job", "use_rocksdb_state", "windowed", "start_query",
+    "start_append_job", "start_window_job", "windowed", "start_query", "start_alerts_and_sums", "read_outputs", "ROCKSDB_STATE",
 ]

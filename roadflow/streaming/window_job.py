@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.operators.decode import decode_messages
@@ -26,10 +26,9 @@ WINDOW = "5 minutes"
 TRIGGER = "30 seconds"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB rather than the JVM heap; set before a query first starts."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+#: Keeps streaming state on local disk instead of the JVM heap, for more sensors than fit into it.
+ROCKSDB_STATE = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def readings_stream(messages: DataFrame) -> DataFrame:
@@ -93,8 +92,8 @@ def fan_out(sinks: Iterable[BatchSink]):
 
 def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchSink], measure: str = "count",
                      trigger: str = TRIGGER, available_now: bool = False, lateness: str = LATENESS,
-                     size: str = WINDOW, name: str | None = None,
-                     state_partitions: int | None = None) -> StreamingQuery:
+                     size: str = WINDOW, name: str | None = None, state_partitions: int | None = None,
+                     settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start the live window job: update-mode windows fanned out to ``sinks`` each micro-batch.
 
     ``checkpoint`` belongs to this query alone and holds its offsets and window
@@ -103,7 +102,8 @@ def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchS
     otherwise a micro-batch starts every ``trigger``. ``state_partitions`` sets
     the number of state partitions for a new checkpoint (an existing checkpoint
     keeps the number it was created with); by default it is the session's
-    ``spark.sql.shuffle.partitions``.
+    ``spark.sql.shuffle.partitions``. ``settings`` are further ones of this query,
+    such as :data:`ROCKSDB_STATE`.
     """
     writer = (windowed(messages, measure, lateness, size).writeStream
               .outputMode("update")
@@ -112,13 +112,13 @@ def start_window_job(messages: Messages, checkpoint: str, sinks: Iterable[BatchS
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return start_query(writer, _session(messages), state_partitions, MIN_WATERMARK)
+    return start_query(writer, _session(messages), state_partitions, {**(settings or {}), **MIN_WATERMARK})
 
 
 def start_append_job(messages: Messages, path: str, checkpoint: str, measure: str = "sum",
                      available_now: bool = False, trigger: str | None = None, lateness: str = LATENESS,
-                     size: str = WINDOW, name: str | None = None,
-                     state_partitions: int | None = None) -> StreamingQuery:
+                     size: str = WINDOW, name: str | None = None, state_partitions: int | None = None,
+                     settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start the earlier job: each window written once, when final, to Parquet files with a commit log.
 
     A window is final when the watermark (latest event time minus ``lateness``)
@@ -136,4 +136,4 @@ def start_append_job(messages: Messages, path: str, checkpoint: str, measure: st
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return start_query(writer, _session(messages), state_partitions, MIN_WATERMARK)
+    return start_query(writer, _session(messages), state_partitions, {**(settings or {}), **MIN_WATERMARK})

@@ -289,14 +289,14 @@ def test_page_through_a_bucket_of_copies(spark, number):
     assert [r.row_no for r in got] == list(range(1, len(want) + 1))
 
 
-def test_late_reading_audit_splits_an_arrival_burst(spark):
+def test_late_reading_audit_of_an_arrival_burst(spark):
     burst = D(2025, 1, 1, 1)
     rows = [(burst, D(2025, 1, 1, 0, 0, 30) + dt.timedelta(seconds=7 * i), "A" if i % 3 else "B") for i in range(600)]
     df = spark.createDataFrame(
         [(a, 0, i, s, t, 1, 1.0) for i, (a, t, s) in enumerate(rows)],
         "kafka_ts timestamp, kafka_partition int, kafka_offset bigint, sensor_id string, timestamp timestamp, "
         "vehicle_count int, avg_speed double")
-    got = {r.sensor_id: (r.readings, r.late_readings) for r in ops.late_reading_audit(df, slices=6).collect()}
+    got = {r.sensor_id: (r.readings, r.late_readings) for r in ops.late_reading_audit(df).collect()}
     out, m = {}, None
     for i, (_, ts, sensor) in enumerate(rows):
         end = ts.replace(second=0, microsecond=0) - dt.timedelta(minutes=ts.minute % 5) + dt.timedelta(minutes=5)

@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.operators.decode import decode_messages
@@ -198,17 +199,94 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch):
     assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
 
 
-def test_every_row_of_a_batch_is_listed(spark, scratch):
+def test_every_row_of_a_batch_is_listed_and_counted(spark, scratch, capsys):
     from roadflow.streaming import preview_sink
 
-    listing = os.path.join(scratch, "listing")
-    sink = preview_sink(listing)
+    listing, sizes = os.path.join(scratch, "listing"), os.path.join(scratch, "sizes")
+    sink = preview_sink(listing, sizes)
     sink(spark.range(57).withColumn("batch_id", F.lit(0)), 0)
     sink(spark.range(30).withColumn("batch_id", F.lit(1)), 1)
     assert spark.read.text(listing).count() == 87
+    assert {r.batch_id: r.rows for r in spark.read.parquet(sizes).collect()} == {0: 57, 1: 30}
+    assert "batch 0: 57 window rows" in capsys.readouterr().out
+
+
+def test_compacted_window_table_takes_further_revisions(spark, scratch):
+    from roadflow.streaming.upsert import compact_window_table
+
+    table, compacted = os.path.join(scratch, "table"), os.path.join(scratch, "compacted")
+    merge_batch(spark.createDataFrame(_log_rows(1, [(1, 0, "A", 5), (1, 1, None, 7)]), WINDOW_LOG_SCHEMA), table)
+    merge_batch(spark.createDataFrame(_log_rows(2, [(1, 0, "A", 6)]), WINDOW_LOG_SCHEMA), table)
+    compact_window_table(spark, table, compacted)
+    assert spark.read.parquet(compacted).count() == 2
+    merge_batch(spark.createDataFrame(_log_rows(3, [(1, 1, None, 8)]), WINDOW_LOG_SCHEMA), compacted)
+    assert {(r.sensor_id, r.total_vehicles) for r in read_window_table(spark, compacted).collect()} == {("A", 6), (None, 8)}
 
 
 def test_alerts_without_a_time_are_sent(spark):
     value = '{"sensor_id": "A", "timestamp": "soon", "vehicle_count": 3, "avg_speed": 4.5}'
     sent = alerts(spark.createDataFrame([(value,)], "value string")).collect()
     assert [json.loads(r.value) for r in sent] == [{"sensor_id": "A", "vehicle_count": 3, "avg_speed": 4.5}]
+
+
+def test_alerts_and_sums_from_the_command_line(spark, scratch, monkeypatch):
+    from roadflow.jobs import main
+    from roadflow.sources import kafka
+    from roadflow.sources.archive import archive_partitions, read_archive_partitions
+    from roadflow.streaming import read_outputs
+
+    archive = os.path.join(scratch, "archive")
+    for i, rows in enumerate(SCRIPT):
+        write_batch(os.path.join(archive, f"kafka_partition={i % 2}"), i, rows)
+    # An archive stands in for the broker.
+    monkeypatch.setattr(kafka, "topic_partitions", lambda spark, servers, topic: archive_partitions(spark, servers))
+    monkeypatch.setattr(kafka, "read_topic_partitions", lambda spark, servers, partitions, topic: read_archive_partitions(spark, servers))
+    sent, windows = os.path.join(scratch, "alerts"), os.path.join(scratch, "windows")
+    command = ["alerts-and-sums-job", "--servers", archive, "--checkpoint", os.path.join(scratch, "ck"), "--alerts", sent,
+               "--windows", windows, "--available-now"]
+    main(command)
+    main(command)  # resumes, with nothing new to take
+    rows = read_outputs(spark, sent, windows).collect()
+    assert sorted((r.event_time.strftime("%H:%M"), r.vehicles, r.avg_speed) for r in rows if r.output == "alert") == [("00:04", 100, 1.0), ("00:06", 5, 8.0)]
+    # The slower partition has seen 00:22, so its watermark of 00:12 holds the later windows back.
+    slower = {r.window_start.strftime("%H:%M"): r.vehicles for r in rows if r.output == "window"}
+    assert slower == {"00:00": 160, "00:05": 5}
+    assert sorted(os.listdir(os.path.join(scratch, "ck"))) == ["alerts", "windows"]
+
+
+def test_live_job_from_the_command_line_keeps_a_watermark_per_partition(spark, scratch, monkeypatch):
+    from roadflow.jobs import main
+    from roadflow.sources import kafka
+    from roadflow.sources.archive import archive_partitions, read_archive_partitions
+
+    archive = os.path.join(scratch, "archive")
+    p0, p1 = os.path.join(archive, "kafka_partition=0"), os.path.join(archive, "kafka_partition=1")
+    write_batch(p0, 0, [("00:01", 1, 30.0), ("01:00", 1, 30.0)])
+    write_batch(p1, 0, [("00:02", 1, 30.0)])
+    monkeypatch.setattr(kafka, "topic_partitions", lambda spark, servers, topic: archive_partitions(spark, servers))
+    monkeypatch.setattr(kafka, "read_topic_partitions", lambda spark, servers, partitions, topic: read_archive_partitions(spark, servers))
+    out, ck = os.path.join(scratch, "windows"), os.path.join(scratch, "ck")
+    command = ["live-window-job", "--servers", archive, "--checkpoint", ck, "--windows", out, "--measure", "sum", "--available-now"]
+    main(command)
+    write_batch(p1, 1, [("00:07", 5, 30.0)], offset=10)
+    main(command)
+    current = {r.window_start.strftime("%H:%M"): r.total_vehicles for r in current_windows(stored_windows(spark, out)).collect()}
+    assert current == {"00:00": 2, "00:05": 5, "01:00": 1}
+    with open(os.path.join(ck, "offsets", "0")) as offsets:
+        assert "RocksDB" in offsets.read()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_failed_query_stops_the_others(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+    from roadflow.streaming import run
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made up for the test")
+
+    endless = spark.readStream.format("rate").load().writeStream.format("noop").option("checkpointLocation", os.path.join(scratch, "a")).start()
+    assert not run(endless, timeout=0.1) and endless.isActive
+    failing = spark.readStream.format("rate").load().writeStream.foreachBatch(fail).option("checkpointLocation", os.path.join(scratch, "b")).start()
+    with pytest.raises(StreamingQueryException):
+        run(endless, failing)
+    assert not endless.isActive
