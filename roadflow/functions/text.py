@@ -33,6 +33,17 @@ def fixed_integer(x, digits: int) -> Column:
     return F.concat(_col(x).cast("string"), F.lit("." + "0" * digits)) if digits else _col(x).cast("string")
 
 
+def _without_exponent(text: Column) -> Column:
+    """``1.25E-12`` as ``0.00000000000125`` and ``1.25E7`` as ``12500000.0``."""
+    sign, first, fraction, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits = F.concat(first, F.regexp_replace(fraction, "0+$", ""))
+    exponent = exponent.try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+
+
 def search_text(c, floating: bool = False) -> Column:
     """The text a cell is searched by: Spark's string form of the value.
 
@@ -42,7 +53,4 @@ def search_text(c, floating: bool = False) -> Column:
     write with an exponent when it is small or large.
     """
     text = _col(c).cast("string")
-    if not floating:
-        return text
-    plain = F.regexp_replace(F.regexp_replace(_col(c).cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E") & (F.abs(_col(c)) >= 1e-9) & (F.abs(_col(c)) < 1e19), plain).otherwise(text)
+    return F.when(text.contains("E"), _without_exponent(text)).otherwise(text) if floating else text

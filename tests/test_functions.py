@@ -110,6 +110,7 @@ def test_only_one_whole_object_is_a_reading(spark):
 def test_doubles_are_searched_without_exponents(spark):
     from roadflow.functions.text import search_text
 
-    values = [0.0005, 12345678.5, 10000000.0, 35.0, -0.00025]
+    values = [0.0005, 12345678.5, 10000000.0, 35.0, -0.00025, 1.25e-12, -2e-300, 1e19, -1.5e21, 12345678901.25, float("inf"), float("nan"), None]
     rows = spark.createDataFrame(list(enumerate(values)), "i int, x double").orderBy("i").select(search_text("x", True).alias("t")).collect()
-    assert [r.t for r in rows] == ["0.0005", "12345678.5", "10000000.0", "35.0", "-0.00025"]
+    assert [r.t for r in rows] == ["0.0005", "12345678.5", "10000000.0", "35.0", "-0.00025", "0.00000000000125", "-0." + "0" * 299 + "2",
+                                   "1" + "0" * 19 + ".0", "-15" + "0" * 20 + ".0", "12345678901.25", "Infinity", "NaN", None]
