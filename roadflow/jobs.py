@@ -20,6 +20,21 @@ import sys
 from pyspark.sql import SparkSession
 
 
+def _database(args) -> tuple[str, str, dict[str, str]]:
+    """Address, table and login of the window table in a database."""
+    password = ""
+    if args.jdbc_password_file:
+        with open(args.jdbc_password_file, encoding="utf-8") as file:
+            password = file.read().strip()
+    return args.jdbc_url, args.jdbc_table, {"user": args.jdbc_user or "", "password": password}
+
+
+def _stored_table(args, spark):
+    """The window table of the database named by the arguments, or None to use the stored log."""
+    from roadflow.sources import jdbc
+    return jdbc.read_table(spark, *_database(args)) if args.jdbc_url else None
+
+
 def _report(args, spark):
     from roadflow.plans import window_log
     if args.command == "peak-hour-report":
@@ -28,12 +43,12 @@ def _report(args, spark):
         window_log.hourly_volume_report(spark, args.root, output=args.output, pattern=args.pattern)
     else:
         date = dt.date.fromisoformat(args.report_date) if args.report_date else None
-        window_log.sensor_summary_report(spark, args.root, report_date=date, output=args.output)
+        window_log.sensor_summary_report(spark, args.root, report_date=date, output=args.output, extract=_stored_table(args, spark))
 
 
 def _status_export(args, spark):
     from roadflow.plans import window_log
-    board = window_log.status_board(spark, args.root, export=args.output)
+    board = window_log.status_board(spark, args.root, export=args.output, table=_stored_table(args, spark))
     board["kpis"].show(truncate=False)
     latest = args.output.rstrip("/") + "-latest-status"
     board["latest_status"].write.parquet(latest)
@@ -72,12 +87,7 @@ def _live(args, spark):
     from roadflow.streaming import ROCKSDB_STATE, jdbc_sink, parquet_sink, preview_sink, run, start_window_job
     sinks = []
     if args.jdbc_url:
-        password = ""
-        if args.jdbc_password_file:
-            with open(args.jdbc_password_file, encoding="utf-8") as file:
-                password = file.read().strip()
-        props = {"user": args.jdbc_user or "", "password": password}
-        sinks.append(jdbc_sink(args.jdbc_url, args.jdbc_table, props))
+        sinks.append(jdbc_sink(*_database(args)))
     sinks.append(parquet_sink(args.windows))
     sinks.append(preview_sink(args.windows.rstrip("/") + "-listing"))
     run(start_window_job(_messages(args, spark), args.checkpoint, sinks, measure=args.measure, trigger=args.trigger,
@@ -102,6 +112,13 @@ def _alerts_and_sums(args, spark):
                                available_now=args.available_now, settings=ROCKSDB_STATE))
 
 
+def _database_arguments(s: argparse.ArgumentParser) -> None:
+    s.add_argument("--jdbc-url", help="database that holds the window table")
+    s.add_argument("--jdbc-table", default="traffic_aggregates")
+    s.add_argument("--jdbc-user")
+    s.add_argument("--jdbc-password-file", help="file that holds the password")
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="roadflow", description="Road-sensor analytics jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
@@ -115,10 +132,12 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--pattern", help="glob of window files (default: the window log)")
         if name == "sensor-summary-report":
             s.add_argument("--report-date", help="yyyy-mm-dd (default: today in UTC)")
+            _database_arguments(s)
         s.set_defaults(run=_report)
     s = sub.add_parser("status-export", help="export the window table as JSON lines and show the board")
     s.add_argument("--root", required=True)
     s.add_argument("--output", required=True)
+    _database_arguments(s)
     s.set_defaults(run=_status_export)
     s = sub.add_parser("validate-messages", help="split the message log into readings and quarantine")
     s.add_argument("--root", required=True)
@@ -153,10 +172,7 @@ def parser() -> argparse.ArgumentParser:
         if name == "alerts-and-sums-job":
             s.add_argument("--alerts", help="folder for the alerts as text lines (default: the critical traffic topic)")
         if name == "live-window-job":
-            s.add_argument("--jdbc-url")
-            s.add_argument("--jdbc-table", default="traffic_aggregates")
-            s.add_argument("--jdbc-user")
-            s.add_argument("--jdbc-password-file", help="file that holds the password")
+            _database_arguments(s)
             s.add_argument("--measure", choices=("count", "sum"), default="count")
             s.add_argument("--trigger", default="30 seconds")
         s.set_defaults(run=fn)

@@ -40,7 +40,7 @@ def table_read_options(url: str, table: str, split_by: str, lo, hi, partitions:
 
 
 def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read the result of a SELECT."""
+    """Read the result of a SELECT, in one task; read a large table with :func:`read_table` instead."""
     return spark.read.format("jdbc").option("url", url).option("query", sql).options(**dict(properties or {})).load()
 
 

@@ -7,7 +7,7 @@ import glob
 import os
 
 from roadflow.jobs import main, parser
-from roadflow.schemas import HOURLY_SCHEMA
+from roadflow.schemas import HOURLY_SCHEMA, SUMMARY_SCHEMA
 from roadflow.sources.files import read_csv_report
 from tests.conftest import data_dir
 
@@ -43,3 +43,25 @@ def test_status_export_and_validation_from_the_command_line(spark, scratch):
     main(["validate-messages", "--root", root, "--readings", good, "--quarantine", bad])
     total = spark.read.parquet(good).count() + spark.read.parquet(bad).count()
     assert total == spark.read.parquet(os.path.join(root, "road_messages.parquet")).count()
+
+
+def test_summary_report_and_board_from_a_database_table(spark, scratch, monkeypatch):
+    from roadflow.sources import jdbc
+
+    asked = []
+    password = os.path.join(scratch, "password")
+    with open(password, "w") as fh:
+        fh.write("made-up-password\n")
+
+    def read_table(session, url, table, properties):  # stands in for the database
+        asked.append((url, table, properties))
+        return session.read.parquet(os.path.join(data_dir("odd"), "window_log.parquet"))
+
+    monkeypatch.setattr(jdbc, "read_table", read_table)
+    login = ["--jdbc-url", "jdbc:postgresql://db/traffic", "--jdbc-user", "reports", "--jdbc-password-file", password]
+    out, export = os.path.join(scratch, "summary"), os.path.join(scratch, "export")
+    main(["sensor-summary-report", "--root", "unused", "--output", out, "--report-date", "2026-03-05", *login])
+    main(["status-export", "--root", "unused", "--output", export, *login])
+    assert asked == [("jdbc:postgresql://db/traffic", "traffic_aggregates", {"user": "reports", "password": "made-up-password"})] * 2
+    report = read_csv_report(spark, out, SUMMARY_SCHEMA)
+    assert report.count() > 1 and spark.read.text(export).count() == read_table(spark, "", "", {}).count()
