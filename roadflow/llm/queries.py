@@ -50,7 +50,7 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     scores = toxic.toxicity_scores(_read(spark, root, "documents"), _read(spark, root, "labels").where(~held_out()))
     return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_evidence")
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "nearest", "cosine")
 
 
 def shards(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Toxicity of documents from their nearest labelled examples.
 
-Words, and word beginnings of four letters, that labelled toxic documents use far more often
-than others are weighted by TF-IDF over the whole corpus. Beginnings find inflected forms. A document's examples are those with the largest cosine over these
-words, found exactly by an inverted index: postings are cut into blocks, each with its
-largest weight, and blocks that cannot hold a nearer example are skipped. The examples vote
-with their cosines, and a monotone fit on held-back votes turns the vote into a probability.
+Documents and examples are TF-IDF vectors over all words of the examples, and over word beginnings
+of four letters, which find inflected forms. IDF counts all documents. Words that toxic examples
+use more often than others weigh more, but none is left out. The examples with the largest cosine
+are found exactly by an inverted index: it knows the largest weight of each word in each block of
+examples, and skips blocks that cannot hold a nearer one. The examples vote with their cosines, and
+a monotone fit on the examples' own votes, each without itself, turns a vote into a probability.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,57 +21,82 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.graph import saved
 
-#: Labelled documents to learn from, at most about this many of each label.
-EXAMPLES = 8_000
-#: Words to compare by, at most; how much likelier each must make the label; and the least evidence
-#: for that, in natural units of log likelihood, which chance does not reach in a large vocabulary.
-VOCABULARY, LIFT, EVIDENCE = 512, 3.0, 25.0
-#: Examples that vote, and examples in a block of the index.
-NEAREST, BLOCK = 16, 64
+#: Labelled documents to learn from, at most this many of each label.
+EXAMPLES = 2_000
+#: Weight of a word that does not tell the labels apart, and examples assumed of each label before counting.
+PLAIN, ASSUMED = 0.05, 5
+#: Examples that vote, examples in a block of the index, and texts compared at once.
+NEAREST, BLOCK, TOGETHER = 16, 16, 256
+#: A word is common if more than one in this many examples has it.
+COMMON = 24
+#: Cosines closer than this are equal; sums over common words are in single precision.
+NOISE = 1e-6
 TOKEN = re.compile(r"\w+")
 #: Letters of a word beginning; it is written with a hyphen, which no word holds.
 STEM = 4
 
 
+def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``end``, one range after the other."""
+    sizes = end - first
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
 class Index:
-    """Examples as unit TF-IDF vectors in an inverted index with block maxima."""
-
-    def __init__(self, vectors: list[dict[int, float]], labels: np.ndarray, weights: np.ndarray):
-        self.labels, self.weights = labels, weights
-        self.blocks = -(-len(vectors) // BLOCK)
-        postings: dict[tuple[int, int], tuple[list, list]] = {}
-        for i, vector in enumerate(vectors):
-            for term, value in vector.items():
-                slots, values = postings.setdefault((term, i // BLOCK), ([], []))
-                slots.append(i % BLOCK)
-                values.append(value)
-        self.postings = {k: (np.array(s), np.array(v)) for k, (s, v) in postings.items()}
-        self.most: dict[int, np.ndarray] = {}
-        for (term, block), (_, values) in self.postings.items():
-            self.most.setdefault(term, np.zeros(self.blocks))[block] = values.max()
-
-    def vote(self, vector: dict[int, float], without: int = -1) -> float:
-        """Share of label 1 among the nearest examples, weighted by cosine; -1 if none shares a word.
-
-        Of equally near examples the first ones vote. ``without`` leaves one example out.
+    """Examples as sparse vectors (terms, values) in an inverted index with block maxima.
+
+    The few words that many examples have are kept as a matrix instead, whose product with many
+    texts at once costs less than their long lists.
+    """
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
+        self.n, self.blocks = len(vectors), max(1, -(-len(vectors) // BLOCK))
+        terms = np.concatenate([np.zeros(0, int), *(t for t, _ in vectors)])
+        values = np.concatenate([np.zeros(0), *(v for _, v in vectors)])
+        example = np.repeat(np.arange(self.n), np.array([len(t) for t, _ in vectors], int))
+        common = np.flatnonzero(np.bincount(terms, minlength=size) * COMMON > self.n)
+        self.column = np.full(size, -1)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.matrix = np.zeros((len(common), self.n), np.float32)
+        self.matrix[self.column[terms[dense]], example[dense]] = values[dense]
+
+        terms, values, example = terms[~dense], values[~dense], example[~dense]
+        place = terms * self.blocks + example // BLOCK
+        order = np.argsort(place, kind="stable")
+        self.example, self.value = example[order], values[order]
+        pairs, first = np.unique(place[order], return_index=True)
+        self.first = np.append(first, len(order))
+        self.most = np.maximum.reduceat(self.value, first) if len(first) else np.zeros(0)
+        self.block = pairs % self.blocks
+        self.postings = np.searchsorted(pairs, np.arange(size + 1) * self.blocks)
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], without: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, places and cosines of the nearest examples that share a word; of equally near ones, the first.
+
+        ``without`` names an example to leave out for each text, or -1.
         """
-        bound = sum((value * self.most[t] for t, value in vector.items() if t in self.most), np.zeros(self.blocks))
-        near: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(near) == NEAREST and bound[block] < near[-1][0] - 1e-9:
-                break
-            cosine = np.zeros(BLOCK)
-            for term, value in vector.items():
-                found = self.postings.get((term, block))
-                if found:
-                    cosine[found[0]] += value * found[1]
-            near += [(c, block * BLOCK + s) for s, c in enumerate(cosine.tolist()) if c > 0 and block * BLOCK + s != without]
-            near = sorted(near, key=lambda x: (-round(x[0], 9), x[1]))[:NEAREST]
-        if not near:
-            return -1.0
-        cosine, at = np.array(near).T
-        share = cosine * self.weights[at.astype(int)]
-        return float(share @ self.labels[at.astype(int)] / share.sum())
+        known = np.zeros((len(texts), len(self.matrix)), np.float32)
+        for row, (terms, values) in zip(known, texts):
+            column = self.column[terms]
+            row[column[column >= 0]] = values[column >= 0]
+        for scores, (terms, values), left_out in zip((known @ self.matrix).astype(float), texts, without):
+            if left_out >= 0:
+                scores[left_out] = -np.inf
+            rare = self.column[terms] < 0
+            first, end = self.postings[terms[rare]], self.postings[terms[rare] + 1]
+            pairs, values = _ranges(first, end), np.repeat(values[rare], end - first)
+            # what a block's examples can reach at most, against what the nearest ones have already
+            bound = np.maximum.reduceat(scores, np.arange(0, self.n, BLOCK)) + np.bincount(self.block[pairs], values * self.most[pairs], self.blocks)
+            reached = np.partition(scores, -NEAREST)[-NEAREST] if self.n > NEAREST else -np.inf
+            useful = bound[self.block[pairs]] >= reached - NOISE
+            first, end = self.first[pairs[useful]], self.first[pairs[useful] + 1]
+            at = _ranges(first, end)
+            scores += np.bincount(self.example[at], np.repeat(values[useful], end - first) * self.value[at], self.n)
+            reached = np.partition(scores, -NEAREST)[-NEAREST] if self.n > NEAREST else 0
+            near = np.flatnonzero((scores > 0) & (scores >= reached - NOISE))
+            near = near[np.lexsort([near, -np.round(scores[near], 6)])][:NEAREST]
+            yield near, scores[near]
 
 
 def monotone(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,79 +114,112 @@ def monotone(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, n
     return np.array([s[0] for s in steps]), np.array([s[1] for s in steps])
 
 
-def _vector(counts: dict[int, int], rarity: np.ndarray) -> dict[int, float]:
-    values = {t: (1 + np.log(n)) * rarity[t] for t, n in counts.items()}
-    norm = np.sqrt(sum(v * v for v in values.values()))
-    return {t: float(v / norm) for t, v in sorted(values.items())} if norm else {}
+def words_of(text: str | None) -> Counter:
+    """Words of a whole text and beginnings of the longer ones, counted."""
+    counts = Counter(TOKEN.findall((text or "").lower()))
+    for word, n in list(counts.items()):
+        if len(word) > STEM:
+            counts[word[:STEM] + "-"] += n
+    return counts
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
-    """Score every whole text: (key, score, n_evidence), score from 0 to 1, higher if likelier toxic.
+def weighted(terms, counts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's terms in order, and their TF-IDF weights as a unit vector."""
+    terms = np.asarray(terms, int)
+    order = np.argsort(terms)
+    values = (1 + np.log(np.asarray(counts, float))) * weights[terms]
+    return terms[order], values[order] / np.sqrt(values @ values) if len(terms) else values
 
-    ``labels`` (key, label 0 or 1) are all learned from; rows with a null key or label are left
-    out, and labels for keys that ``documents`` lacks do nothing. ``n_evidence`` is the number of
-    different telling words in the text. Texts without any, null and empty ones included, get
-    the rate of label 1 among examples without any; without labels of both kinds the score is
-    the rate of label 1, or 0. Rows with repeated keys are scored each for itself.
+
+def votes(index: Index, weights: np.ndarray, truth: np.ndarray, share: np.ndarray, terms, counts, without=None) -> Iterator[tuple[float, int, float]]:
+    """For each text, the share of label 1 among its nearest examples, and the nearest one's place and cosine; NaN and -1 without any."""
+    for start in range(0, len(terms) if index.n else 0, TOGETHER):
+        part = slice(start, start + TOGETHER)
+        texts = [weighted(t, c, weights) for t, c in zip(terms[part], counts[part])]
+        for places, cosines in index.nearest(texts, [-1] * len(texts) if without is None else without[part]):
+            near = cosines * share[places]
+            yield (round(float(near @ truth[places] / near.sum()), 6), int(places[0]), float(cosines[0])) if len(places) else (np.nan, -1, np.nan)
+    if not index.n:
+        yield from [(np.nan, -1, np.nan)] * len(terms)
+
+
+def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+    """Score every whole text: (key, score, nearest, cosine), score from 0 to 1, higher if likelier toxic.
+
+    ``labels`` (key, label 0 or 1) are learned from, up to EXAMPLES of each label and copies of a
+    text once; rows with a null key or label are left out, and labels for keys that ``documents``
+    lacks do nothing. ``nearest`` is the key of the nearest example and ``cosine`` how near it is.
+    Texts that share no word with any example, null and empty ones included, get the rate of
+    label 1 among such examples, or else among all labels, and no ``nearest``; without labels the
+    score is 0. Rows with repeated keys are scored each for itself; other columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("t"))
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)").dropDuplicates(["id"])
     sizes = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    share = {k: min(1.0, EXAMPLES / max(1, n)) for k, n in sizes.items()}
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.when(F.col("label") == 1, int(1e6 * share.get(1, 0))).otherwise(int(1e6 * share.get(0, 0))))
     rate = sizes.get(1, 0) / max(1, sum(sizes.values()))
-
-    # words that tell the labels apart; copies of a text count once
-    tokens = F.array_distinct(F.split(F.lower("t"), r"[^\p{L}\p{N}_]+"))
-    tokens = F.array_union(tokens, F.transform(F.filter(tokens, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("-"))))
-    seen = (texts.join(chosen, "id").dropDuplicates(["t"]).select("label", F.explode(tokens).alias("word")).where("word <> ''")
-            .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where("toxic > 2"))
-    used = [min(EXAMPLES, sizes.get(k, 0)) for k in (0, 1)]
-    lift = ((F.col("toxic") + 0.5) / (used[1] + 1)) / ((F.col("n") - F.col("toxic") + 0.5) / (used[0] + 1))
-    evidence = F.col("toxic") * F.log(lift)
-    telling = seen.where((lift >= LIFT) & (evidence >= EVIDENCE)).orderBy(F.desc(evidence), "word").limit(VOCABULARY)
-    vocabulary = {r.word: i for i, r in enumerate(telling.collect())}
-    shared = spark.sparkContext.broadcast(vocabulary)
+    first = [known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES) for k in (0, 1)]
+    chosen = F.broadcast(first[0].union(first[1]))  # at most 2 * EXAMPLES ids, so no text is shuffled to find them
+    examples = saved(texts.join(chosen, "id").dropDuplicates(["t"]), "labelled-examples")
+
+    def vocabulary_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        toxic, n = Counter(), Counter()
+        for batch in batches:
+            for t, k in zip(batch["t"], batch["label"]):
+                found = words_of(t).keys()
+                n.update(found)
+                toxic.update(found if k else ())
+        if n:
+            yield pd.DataFrame({"word": list(n), "toxic": [toxic[w] for w in n], "n": list(n.values())})
+
+    words = (examples.select("t", "label").mapInPandas(vocabulary_of, "word string, toxic long, n long")
+             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).orderBy("word").toPandas())
+    shared = spark.sparkContext.broadcast({w: i for i, w in enumerate(words["word"])})
 
     @F.pandas_udf("terms array<int>, counts array<int>")
     def count(texts: pd.Series) -> pd.DataFrame:
-        whole = {w: i for w, i in shared.value.items() if w[-1] != "-"}.get
-        start = {w[:-1]: i for w, i in shared.value.items() if w[-1] == "-"}.get
-        found = []
+        place, found = shared.value.get, []
         for t in texts:
-            words = TOKEN.findall((t or "").lower())
-            stems = [i for w in words if (i := start(w[:STEM])) is not None and len(w) > STEM]
-            found.append(Counter([i for i in map(whole, words) if i is not None] + stems))
+            found.append({i: n for w, n in words_of(t).items() if (i := place(w)) is not None})
         return pd.DataFrame({"terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
 
-    counted = saved(texts.select("id", count("t").alias("c")).select("id", "c.*"), "telling-words")
-    held = {r.term: r.n for r in counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    total = counted.count()
-    rarity = np.array([np.log((1 + total) / (1 + held.get(i, 0))) + 1 for i in range(len(vocabulary))])
-
-    examples = counted.join(chosen, "id").orderBy(F.xxhash64("id"), "id").toPandas()
-    vectors = [_vector(dict(zip(t, c)), rarity) for t, c in zip(examples["terms"], examples["counts"])]
-    truth = examples["label"].to_numpy(float)
+    counted = saved(texts.select("id", count("t").alias("c")).select("id", "c.*"), "example-words")
+    held = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).toPandas()
+    documents_with = np.zeros(len(words))
+    documents_with[held["term"].to_numpy(int)] = held["n"]
+    given = examples.select("id", "label", count("t").alias("c")).select("id", "label", "c.*").orderBy(F.xxhash64("id"), "id").toPandas()
+    truth = given["label"].to_numpy(float)
+    used = np.array([max(1, (truth == k).sum()) for k in (0, 1)])
+    toxic, clean = words["toxic"].to_numpy(float), (words["n"] - words["toxic"]).to_numpy(float)
+    telling = np.log((toxic + ASSUMED) / (used[1] + 2 * ASSUMED)) - np.log((clean + ASSUMED) / (used[0] + 2 * ASSUMED))
+    weights = (np.log((1 + counted.count()) / (1 + documents_with)) + 1) * (PLAIN + np.maximum(0, telling) ** 2)
+
+    index = Index([weighted(t, c, weights) for t, c in zip(given["terms"], given["counts"])], len(words))
     # a label that was sampled more thinly counts for more
-    weight = np.array([1 / max(1e-9, share.get(int(k), 1)) for k in truth])
-    index = Index(vectors, truth, weight)
-    votes = np.array([index.vote(v, i) for i, v in enumerate(vectors)])
-    silent, heard = votes < 0, votes >= 0
-    base = float(weight[silent] @ truth[silent] / weight[silent].sum()) if silent.any() else rate
-    ends, values = monotone(votes[heard], truth[heard], weight[heard])
-    fitted = spark.sparkContext.broadcast((index, rarity, ends, values, base))
+    share = np.array([sizes.get(k, 0) for k in (0, 1)])[truth.astype(int)] / used[truth.astype(int)]
+    voters = spark.sparkContext.broadcast((index, weights, truth, share))
 
     @F.pandas_udf("double")
-    def score(terms: pd.Series, counts: pd.Series) -> pd.Series:
-        index, rarity, ends, values, base = fitted.value
-        known, out = {}, []
-        for like in map(tuple, map(sorted, map(zip, terms, counts))):
-            if like not in known:
-                vote = index.vote(_vector(dict(like), rarity)) if like else -1.0
-                # between the fitted steps the score rises a little with the vote, so that scores order finely
-                known[like] = base if vote < 0 or not len(ends) else 0.98 * values[max(0, np.searchsorted(ends, vote, "right") - 1)] + 0.02 * vote
-            out.append(known[like])
-        return pd.Series(out, dtype=float)
-
-    return counted.select(F.col("id").alias(key), score("terms", "counts").alias("score"), F.size("terms").alias("n_evidence"))
+    def own_vote(terms: pd.Series, counts: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series([v for v, *_ in votes(*voters.value, terms.tolist(), counts.tolist(), place.tolist())], dtype=float)
+
+    own = spark.createDataFrame(given[["terms", "counts"]].assign(place=range(len(given))), "terms array<int>, counts array<int>, place int")
+    own_votes = own.repartition(spark.sparkContext.defaultParallelism).select("place", own_vote("terms", "counts", "place").alias("v")).toPandas()
+    own_votes = own_votes.sort_values("place")["v"].to_numpy(float)
+    silent = np.isnan(own_votes)
+    base = float(share[silent] @ truth[silent] / share[silent].sum()) if silent.any() else rate
+    fitted = spark.sparkContext.broadcast((*monotone(own_votes[~silent], truth[~silent], share[~silent]), given["id"].tolist()))
+
+    @F.pandas_udf(f"score double, nearest {examples.schema['id'].dataType.simpleString()}, cosine double")
+    def score(terms: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        ends, values, ids = fitted.value
+        out = []
+        for found, place, cosine in votes(*voters.value, terms.tolist(), counts.tolist()):
+            # the score rises a little between the fitted steps, so that scores order finely
+            step = values[max(0, np.searchsorted(ends, found, "right") - 1)] if place >= 0 and len(ends) else base
+            out.append((0.98 * step + 0.02 * found, ids[place], cosine) if place >= 0 else (base, None, None))
+        return pd.DataFrame({name: pd.Series(list(column), dtype=kind) for name, column, kind in
+                             zip(("score", "nearest", "cosine"), zip(*out), (float, object, float))} if out else {"score": [], "nearest": [], "cosine": []})
+
+    parts = max(1, texts.rdd.getNumPartitions())  # the saved words are few bytes but much work
+    return counted.repartition(parts).select(F.col("id").alias(key), score("terms", "counts").alias("v")).select(key, "v.*")

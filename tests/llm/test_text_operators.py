@@ -175,11 +175,16 @@ def test_toxicity_learns_telling_words(spark):
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
     for r in rows:
         assert (r.score >= 0.3) == (r.doc_id >= len(ODD) and (r.doc_id - len(ODD)) % 4 == 0)
+    toxic = {i + len(ODD) for i in range(0, 160, 4)}
+    assert all(r.nearest in toxic and 0 < r.cosine < 1 + 1e-9 for r in rows if r.score >= 0.3)
+    assert {r.doc_id for r in rows if r.nearest is None} >= {0, 1, 2}
     none = toxicity.toxicity_scores(table(spark, texts[:9]), spark.createDataFrame([], "doc_id long, toxic int")).collect()
     assert [r.score for r in none] == [0.0] * 9
 
 
-def test_block_maxima_skip_no_near_example():
+@pytest.mark.parametrize("common", [16, 0])
+def test_block_maxima_skip_no_near_example(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON", common)
     r = np.random.default_rng(5)
 
     def vector():
@@ -187,13 +192,19 @@ def test_block_maxima_skip_no_near_example():
         v = r.random(5)
         return dict(zip(terms.tolist(), (v / np.sqrt(v @ v)).tolist()))
 
-    vectors, labels = [vector() for _ in range(700)], r.integers(0, 2, 700).astype(float)
-    index = toxicity.Index(vectors, labels, np.ones(700))
-    for _ in range(50):
-        q = vector()
-        cosine = np.array([sum(q.get(t, 0) * x for t, x in v.items()) for v in vectors])
-        near = np.argsort(-np.round(cosine, 9), kind="stable")[: toxicity.NEAREST]
-        assert index.vote(q) == pytest.approx(cosine[near] @ labels[near] / cosine[near].sum())
+    def parts(v):
+        return np.array(sorted(v), int), np.array([v[t] for t in sorted(v)])
+
+    vectors = [vector() for _ in range(700)]
+    vectors[5] = {}
+    vectors[6:30] = [vectors[5 + 30]] * 24
+    index = toxicity.Index([parts(v) for v in vectors], 40)
+    for without in range(-1, 50):
+        q = vector() if without % 2 else vectors[35]
+        cosine = np.array([sum(q.get(t, 0) * x for t, x in v.items()) if i != without else 0 for i, v in enumerate(vectors)])
+        near = np.argsort(-np.round(cosine, 6), kind="stable")[: toxicity.NEAREST]
+        [(places, cosines)] = index.nearest([parts(q)], [without])
+        assert places.tolist() == near.tolist() and np.allclose(cosines, cosine[near])
 
 
 def test_quality_needs_no_labels(spark):
