@@ -176,23 +176,32 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).orderBy("word").toPandas())
     shared = spark.sparkContext.broadcast({w: i for i, w in enumerate(words["word"])})
 
+    def known_words(text: str | None) -> dict[int, int]:
+        place = shared.value.get
+        return {i: n for w, n in words_of(text).items() if (i := place(w)) is not None}
+
+    def documents_with_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(shared.value), int)
+        for batch in batches:
+            for t in batch["t"]:
+                total[list(known_words(t))] += 1
+        yield pd.DataFrame({"term": np.flatnonzero(total), "n": total[total > 0]})
+
+    held = texts.select("t").mapInPandas(documents_with_each, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    documents_with = np.zeros(len(words))
+    documents_with[held["term"].to_numpy(int)] = held["n"]
+
     @F.pandas_udf("terms array<int>, counts array<int>")
     def count(texts: pd.Series) -> pd.DataFrame:
-        place, found = shared.value.get, []
-        for t in texts:
-            found.append({i: n for w, n in words_of(t).items() if (i := place(w)) is not None})
+        found = [known_words(t) for t in texts]
         return pd.DataFrame({"terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
 
-    counted = saved(texts.select("id", count("t").alias("c")).select("id", "c.*"), "example-words")
-    held = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).toPandas()
-    documents_with = np.zeros(len(words))
-    documents_with[held["term"].to_numpy(int)] = held["n"]
     given = examples.select("id", "label", count("t").alias("c")).select("id", "label", "c.*").orderBy(F.xxhash64("id"), "id").toPandas()
     truth = given["label"].to_numpy(float)
     used = np.array([max(1, (truth == k).sum()) for k in (0, 1)])
     toxic, clean = words["toxic"].to_numpy(float), (words["n"] - words["toxic"]).to_numpy(float)
     telling = np.log((toxic + ASSUMED) / (used[1] + 2 * ASSUMED)) - np.log((clean + ASSUMED) / (used[0] + 2 * ASSUMED))
-    weights = (np.log((1 + counted.count()) / (1 + documents_with)) + 1) * (PLAIN + np.maximum(0, telling) ** 2)
+    weights = (np.log((1 + texts.count()) / (1 + documents_with)) + 1) * (PLAIN + np.maximum(0, telling) ** 2)
 
     index = Index([weighted(t, c, weights) for t, c in zip(given["terms"], given["counts"])], len(words))
     # a label that was sampled more thinly counts for more
@@ -211,15 +220,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     fitted = spark.sparkContext.broadcast((*monotone(own_votes[~silent], truth[~silent], share[~silent]), given["id"].tolist()))
 
     @F.pandas_udf(f"score double, nearest {examples.schema['id'].dataType.simpleString()}, cosine double")
-    def score(terms: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        ends, values, ids = fitted.value
-        out = []
-        for found, place, cosine in votes(*voters.value, terms.tolist(), counts.tolist()):
+    def score(texts: pd.Series) -> pd.DataFrame:
+        (ends, values, ids), out = fitted.value, []
+        counts = [known_words(t) for t in texts]
+        for found, place, cosine in votes(*voters.value, [list(c) for c in counts], [list(c.values()) for c in counts]):
             # the score rises a little between the fitted steps, so that scores order finely
             step = values[max(0, np.searchsorted(ends, found, "right") - 1)] if place >= 0 and len(ends) else base
             out.append((0.98 * step + 0.02 * found, ids[place], cosine) if place >= 0 else (base, None, None))
         return pd.DataFrame({name: pd.Series(list(column), dtype=kind) for name, column, kind in
                              zip(("score", "nearest", "cosine"), zip(*out), (float, object, float))} if out else {"score": [], "nearest": [], "cosine": []})
 
-    parts = max(1, texts.rdd.getNumPartitions())  # the saved words are few bytes but much work
-    return counted.repartition(parts).select(F.col("id").alias(key), score("terms", "counts").alias("v")).select(key, "v.*")
+    return texts.select(F.col("id").alias(key), score("t").alias("v")).select(key, "v.*")

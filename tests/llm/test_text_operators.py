@@ -176,7 +176,7 @@ def test_toxicity_learns_telling_words(spark):
     for r in rows:
         assert (r.score >= 0.3) == (r.doc_id >= len(ODD) and (r.doc_id - len(ODD)) % 4 == 0)
     toxic = {i + len(ODD) for i in range(0, 160, 4)}
-    assert all(r.nearest in toxic and 0 < r.cosine < 1 + 1e-9 for r in rows if r.score >= 0.3)
+    assert all(r.nearest in toxic and 0 < r.cosine < 1 + toxicity.NOISE for r in rows if r.score >= 0.3)
     assert {r.doc_id for r in rows if r.nearest is None} >= {0, 1, 2}
     none = toxicity.toxicity_scores(table(spark, texts[:9]), spark.createDataFrame([], "doc_id long, toxic int")).collect()
     assert [r.score for r in none] == [0.0] * 9
