@@ -124,11 +124,10 @@ def words_of(text: str | None) -> Counter:
 
 
 def weighted(terms, counts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's terms in order, and their TF-IDF weights as a unit vector."""
+    """A text's terms and their TF-IDF weights as a unit vector."""
     terms = np.asarray(terms, int)
-    order = np.argsort(terms)
     values = (1 + np.log(np.asarray(counts, float))) * weights[terms]
-    return terms[order], values[order] / np.sqrt(values @ values) if len(terms) else values
+    return terms, values / np.sqrt(values @ values) if len(terms) else values
 
 
 def votes(index: Index, weights: np.ndarray, truth: np.ndarray, share: np.ndarray, terms, counts, without=None) -> Iterator[tuple[float, int, float]]:
@@ -177,14 +176,21 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     shared = spark.sparkContext.broadcast({w: i for i, w in enumerate(words["word"])})
 
     def known_words(text: str | None) -> dict[int, int]:
-        place = shared.value.get
-        return {i: n for w, n in words_of(text).items() if (i := place(w)) is not None}
+        """As ``words_of``, but by their place in the examples' vocabulary."""
+        place, out = shared.value.get, {}
+        for word, n in Counter(TOKEN.findall((text or "").lower())).items():
+            if (i := place(word)) is not None:
+                out[i] = n
+            if len(word) > STEM and (i := place(word[:STEM] + "-")) is not None:
+                out[i] = out.get(i, 0) + n
+        return out
 
     def documents_with_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(shared.value), int)
         for batch in batches:
-            for t in batch["t"]:
-                total[list(known_words(t))] += 1
+            copies, different = pd.factorize(batch["t"].fillna(""))
+            for t, n in zip(different, np.bincount(copies)):
+                total[list(known_words(t))] += n
         yield pd.DataFrame({"term": np.flatnonzero(total), "n": total[total > 0]})
 
     held = texts.select("t").mapInPandas(documents_with_each, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
@@ -222,12 +228,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     @F.pandas_udf(f"score double, nearest {examples.schema['id'].dataType.simpleString()}, cosine double")
     def score(texts: pd.Series) -> pd.DataFrame:
         (ends, values, ids), out = fitted.value, []
-        counts = [known_words(t) for t in texts]
+        copies, different = pd.factorize(texts.fillna(""))  # equal texts are scored once
+        counts = [known_words(t) for t in different]
         for found, place, cosine in votes(*voters.value, [list(c) for c in counts], [list(c.values()) for c in counts]):
             # the score rises a little between the fitted steps, so that scores order finely
             step = values[max(0, np.searchsorted(ends, found, "right") - 1)] if place >= 0 and len(ends) else base
             out.append((0.98 * step + 0.02 * found, ids[place], cosine) if place >= 0 else (base, None, None))
-        return pd.DataFrame({name: pd.Series(list(column), dtype=kind) for name, column, kind in
-                             zip(("score", "nearest", "cosine"), zip(*out), (float, object, float))} if out else {"score": [], "nearest": [], "cosine": []})
+        columns = zip(*out) if out else ((), (), ())
+        found = {name: pd.Series(list(values), dtype=kind) for name, values, kind in zip(("score", "nearest", "cosine"), columns, (float, object, float))}
+        return pd.DataFrame(found).iloc[copies].reset_index(drop=True)
 
     return texts.select(F.col("id").alias(key), score("t").alias("v")).select(key, "v.*")
