@@ -80,7 +80,8 @@ class Index:
         for row, (terms, values) in zip(known, texts):
             column = self.column[terms]
             row[column[column >= 0]] = values[column >= 0]
-        for scores, (terms, values), left_out in zip((known @ self.matrix).astype(float), texts, without):
+        used = known.any(0)
+        for scores, (terms, values), left_out in zip((known[:, used] @ self.matrix[used]).astype(float), texts, without):
             if left_out >= 0:
                 scores[left_out] = -np.inf
             rare = self.column[terms] < 0
@@ -130,16 +131,19 @@ def weighted(terms, counts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return terms, values / np.sqrt(values @ values) if len(terms) else values
 
 
-def votes(index: Index, weights: np.ndarray, truth: np.ndarray, share: np.ndarray, terms, counts, without=None) -> Iterator[tuple[float, int, float]]:
+def votes(index: Index, weights: np.ndarray, truth: np.ndarray, share: np.ndarray, terms, counts, without=None) -> list[tuple[float, int, float]]:
     """For each text, the share of label 1 among its nearest examples, and the nearest one's place and cosine; NaN and -1 without any."""
-    for start in range(0, len(terms) if index.n else 0, TOGETHER):
-        part = slice(start, start + TOGETHER)
-        texts = [weighted(t, c, weights) for t, c in zip(terms[part], counts[part])]
-        for places, cosines in index.nearest(texts, [-1] * len(texts) if without is None else without[part]):
-            near = cosines * share[places]
-            yield (round(float(near @ truth[places] / near.sum()), 6), int(places[0]), float(cosines[0])) if len(places) else (np.nan, -1, np.nan)
-    if not index.n:
-        yield from [(np.nan, -1, np.nan)] * len(terms)
+    out = [(np.nan, -1, np.nan)] * len(terms)
+    # texts with the same most frequent word are mostly in one language and share their common words
+    order = sorted((c[0][c[1].index(max(c[1]))], i) for i, c in enumerate(zip(terms, counts)) if len(c[0]) and index.n)
+    for start in range(0, len(order), TOGETHER):
+        part = [i for _, i in order[start : start + TOGETHER]]
+        texts = [weighted(terms[i], counts[i], weights) for i in part]
+        for i, (places, cosines) in zip(part, index.nearest(texts, [without[i] if without else -1 for i in part])):
+            if len(places):
+                near = cosines * share[places]
+                out[i] = round(float(near @ truth[places] / near.sum()), 6), int(places[0]), float(cosines[0])
+    return out
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
@@ -216,7 +220,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
 
     @F.pandas_udf("double")
     def own_vote(terms: pd.Series, counts: pd.Series, place: pd.Series) -> pd.Series:
-        return pd.Series([v for v, *_ in votes(*voters.value, terms.tolist(), counts.tolist(), place.tolist())], dtype=float)
+        return pd.Series([v for v, *_ in votes(*voters.value, [t.tolist() for t in terms], [c.tolist() for c in counts], place.tolist())], dtype=float)
 
     own = spark.createDataFrame(given[["terms", "counts"]].assign(place=range(len(given))), "terms array<int>, counts array<int>, place int")
     own_votes = own.repartition(spark.sparkContext.defaultParallelism).select("place", own_vote("terms", "counts", "place").alias("v")).toPandas()
