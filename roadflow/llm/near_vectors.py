@@ -3,7 +3,9 @@
 Each pass gives every vector the signs of its projections on random directions as a bit
 string and sorts the vectors by label and string over the cluster. Near vectors tend to share
 a long beginning and so to stand close together; each vector is compared with the next ones
-in the order. Pairs that are near enough are united over all passes.
+in the order. Pairs that are near enough are united over all passes. The label's mean is taken
+off before projecting, as the vectors of a label may all lie in a narrow cone, and the number
+of passes follows from how many vectors the labels have and how wide they are spread.
 
 How many vectors each one is linked to is then counted within its group. Two vectors whose
 angles to the group's centre add up to no more than the angle of a link are linked without
@@ -19,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.graph import components, saved
+from roadflow.llm.skew import join_facts
 
-#: Passes, bits of a string, and following vectors that each one is compared with.
-PASSES, BITS, AHEAD = 24, 30, 32
+#: Bits of a string, and following vectors that each one is compared with.
+BITS, AHEAD = 30, 32
+#: Chance, by estimate, that no pass brings together two vectors that are just near enough; and the fewest passes.
+MISSED, FEWEST = 1e-2, 24
 #: Vectors far from their group's centre that are compared at once.
 BLOCK = 256
 
@@ -30,12 +35,33 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, float) for v in vectors])
 
 
+def passes_needed(size: float, spread: float, least: float) -> int:
+    """Passes for a label of ``size`` vectors whose mean squared distance from their mean is ``spread``.
+
+    Two vectors at the cosine ``least`` must agree in about as many bits as it takes to
+    leave AHEAD of ``size`` vectors.
+    """
+    # their cosine as seen from the mean; in a spread hardly wider than a link, other vectors connect them
+    cosine = max(0.5, 1 - (1 - least) / max(spread, 1e-9))
+    together = (1 - np.arccos(cosine) / np.pi) ** max(0.0, np.log2(size / AHEAD))
+    return max(FEWEST, int(np.ceil(np.log(MISSED) / np.log1p(-min(together, 0.999)))))
+
+
 def _sorted_pass_links(vectors: DataFrame, dimensions: int, least: float) -> DataFrame:
-    directions = np.random.default_rng(11).standard_normal((PASSES * BITS, dimensions))
+    # copies would pull the mean to themselves
+    means = saved(vectors.select("label", "v").distinct().groupBy("label").agg(F.count("*").alias("size"), F.array(*[F.avg(F.col("v")[i]) for i in range(dimensions)]).alias("mean")), "label-means")
+    spread = F.expr("1 - aggregate(mean, 0D, (s, x) -> s + x * x)")  # of unit vectors
+    # one row for each power of two of sizes and twentieth of spreads
+    kinds = means.groupBy(F.ceil(F.log2("size")).alias("size"), F.floor(spread * 20).alias("spread")).count().collect()
+    passes = max([FEWEST, *(passes_needed(2.0**k["size"], k["spread"] / 20, least) for k in kinds)])
+    directions = np.random.default_rng(11).standard_normal((passes * BITS, dimensions))
+    vectors = join_facts(vectors, means.drop("size"), "label")
 
     def project(batches):
         for batch in batches:
-            bits = (_matrix(batch["v"]) @ directions.T > 0).reshape(len(batch), PASSES, BITS)
+            if not len(batch):
+                continue
+            bits = ((_matrix(batch["v"]) - _matrix(batch["mean"])) @ directions.T > 0).reshape(len(batch), passes, BITS)
             codes = bits @ (1 << np.arange(BITS)[::-1])
             yield pd.DataFrame({"codes": list(codes), "id": batch["id"], "label": batch["label"], "v": batch["v"]})
 

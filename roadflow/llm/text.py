@@ -15,6 +15,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes of text that are hashed at once, so that long texts need no long tables.
+STRETCH = 1 << 18
 _powers = {}
 
 
@@ -26,12 +28,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """The first n powers of ``base`` modulo 2**64; kept, and grown by doubling."""
-    if len(_powers.get(base, ())) < n:
-        steps = np.full(max(1 << 16, 2 * n), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
+    """The first n powers of ``base`` modulo 2**64. The first STRETCH of them are kept, more are made each time."""
+    if n <= STRETCH and base in _powers:
+        return _powers[base][:n]
+    steps = np.full(max(STRETCH, n), base, np.uint64)
+    steps[0] = 1
+    found = np.multiply.accumulate(steps)
+    if n <= STRETCH:
+        _powers[base] = found
+    return found[:n]
 
 
 def words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,11 +46,17 @@ def words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[1:-1] = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(inside))
     first, end = edges[::2], edges[1::2]
-    if not len(first):
-        return np.zeros(0, np.uint64), first, end
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[first]) * _power(_INVERSE, len(data))[first]), first, end
+    hashes, done = np.empty(len(first), np.uint64), 0
+    while done < len(first):
+        stop = max(done + 1, int(np.searchsorted(end, first[done] + STRETCH, "right")))
+        start, size = first[done], end[stop - 1] - first[done]
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum((data[start : start + size].astype(np.uint64) + np.uint64(1)) * _power(_BASE, size), out=sums[1:])
+        a, b = first[done:stop] - start, end[done:stop] - start
+        # a word's place in the text does not matter
+        hashes[done:stop] = mix((sums[b] - sums[a]) * _power(_INVERSE, size)[a])
+        done = stop
+    return hashes, first, end
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -229,3 +229,11 @@ def test_words_split_at_ascii_space_only():
     data = text.encode()
     assert [data[a:b].decode() for a, b in zip(first, end)] == ["Ab", "cd", "e f", "É"]
     assert hashes[0] == words("aB")[0][0] and hashes[3] != words("é")[0][0]
+
+
+def test_word_hashes_do_not_depend_on_the_stretch(monkeypatch):
+    texts = [" ".join(prose(800, 300)) + " " + "long" * 100 + " end", "x" * 999, "", " "]
+    whole = [words(t)[0].tolist() for t in texts]
+    monkeypatch.setattr("roadflow.llm.text.STRETCH", 50)
+    monkeypatch.setattr("roadflow.llm.text._powers", {})
+    assert [words(t)[0].tolist() for t in texts] == whole

@@ -61,3 +61,15 @@ def test_arc_files_become_warc(spark, scratch):
         assert (r.payload_bytes, r.payload_digest) == (len(payloads[k]), hashlib.sha1(payloads[k]).hexdigest())
         assert (r.record_type, r.refers_to_key) == (("revisit", 7) if revisit else ("response", None))
         assert r.date == "2026-03-02T08:15:00Z" and r.uri == f"http://example.com/{k}"
+
+
+def test_links_in_a_narrow_cone(spark):
+    r = np.random.default_rng(2)
+    cone = np.sqrt(0.7) * np.eye(32)[0] + np.sqrt(0.3) * (lambda x: x / np.linalg.norm(x, axis=1, keepdims=True))(r.standard_normal((3000, 32)))
+    near = cone[:400] + 0.045 * r.standard_normal((400, 32))
+    v = np.vstack([cone, near])
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    links = (v @ v.T >= 0.93).sum(1) - 1
+    rows = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    found = {x.vec_id: x.n_links for x in near_vectors.near_duplicate_vectors(rows).collect()}
+    assert links.sum() > 500 and sum(found.values()) >= 0.99 * links.sum() and all(found[i] <= n for i, n in enumerate(links))
