@@ -7,6 +7,7 @@ does not repeat it. Stages keep the columns of the documents; the last returns t
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,19 @@ from roadflow.llm.toxicity import toxicity_scores
 
 #: Score from which on a document is toxic.
 TOXIC = 0.3
+#: Documents that a Python worker takes at once. They are long, and workers keep their memory from stage to stage.
+BATCH = "1000"
+
+
+def in_small_batches(stage):
+    """Have the session hand documents to Python workers in batches of BATCH, from this stage on."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+        return stage(spark, docs, folder)
+
+    return run_stage
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -26,17 +40,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
     return _without(docs, toxicity_scores(docs, labels).where(F.col("score") >= TOXIC))
 
 
+@in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     return _without(docs, near_sets.near_duplicates(docs).where("doc_id <> component_id"))
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document, or the same one, already holds."""
     cut = repeats.without_repeats(docs)
@@ -45,11 +62,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut.select(docs.columns)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     return _without(docs, contamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
