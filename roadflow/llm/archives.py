@@ -24,6 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.llm.graph import saved
+from roadflow.llm.skew import join_facts
+
 WARC_END = "\r\n\r\n"
 #: Records in one written file, which bounds what the task that reads it holds.
 RECORDS_IN_FILE = 5_000
@@ -68,49 +71,69 @@ def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
                 yield dict(zip(fields, parts)), block
 
 
+def _converted(content: bytes, key_header: str) -> Iterator[tuple]:
+    """Key, URI, address, time, HTTP header, payload, digest and identifier of each record of an ARC file."""
+    for head, block in arc_records(content):
+        http, payload = _split(block)
+        date = head["date"].ljust(14, "0")
+        date = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z"
+        key = _key(http, key_header)
+        digest = hashlib.sha1(payload).digest()
+        name = hashlib.sha256(repr((head["url"], date, key, digest)).encode()).digest()[:16]
+        yield key, head["url"], head["ip"], date, http, payload, base64.b32encode(digest).decode(), f"<urn:uuid:{uuid.UUID(bytes=name, version=5)}>"
+
+
+def _revisits(files: DataFrame, key_header: str) -> DataFrame:
+    """(path, revisits) for files with records that revisit others: lists of (record, refers_to).
+
+    Of records with equal payloads of at least 1000 bytes, the one with the largest key is the
+    response and the others are revisits. Records without a key, and ones that repeat the
+    largest key, are responses.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = [(path, r[0], r[6], r[7]) for r in _converted(content, key_header) if r[0] is not None and len(r[5]) >= REVISIT_BYTES]
+                yield pd.DataFrame(rows, columns=["path", "key", "digest", "record"])
+
+    large = saved(files.mapInPandas(run, "path string, key long, digest string, record string"), "large-payloads")
+    first = large.groupBy("digest").agg(F.max(F.struct("key", "record")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return (join_facts(large, first, "digest").where("first.key > key")
+            .groupBy("path").agg(F.collect_set(F.struct("record", F.col("first.record").alias("refers_to"))).alias("revisits")))
+
+
 def read_arc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
     """Records of the ARC files in a folder, with WARC's identifier, time and digest.
 
-    ``key``: the integer in the HTTP header ``key_header``, null where there is none.
+    ``key``: the integer in the HTTP header ``key_header``, null where there is none. ``refers_to``:
+    the record with the same payload that this one revisits. Which these are is decided from
+    keys and digests alone; payloads stay with their file, which is read once more.
     """
 
     def run(batches):
         for batch in batches:
-            for content in batch["content"]:
+            for content, revisits in zip(batch["content"], batch["revisits"]):
+                refers_to = {} if revisits is None else {r["record"]: r["refers_to"] for r in revisits}
                 rows = []
-                for head, block in arc_records(content):
-                    http, payload = _split(block)
-                    date = head["date"].ljust(14, "0")
-                    date = f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z"
-                    key = _key(http, key_header)
-                    digest = hashlib.sha1(payload).digest()
-                    name = hashlib.sha256(repr((head["url"], date, key, digest)).encode()).digest()[:16]
-                    rows.append((key, head["url"], head["ip"], date, http, payload, base64.b32encode(digest).decode(), f"<urn:uuid:{uuid.UUID(bytes=name, version=5)}>"))
+                for row in _converted(content, key_header):
+                    rows.append((*row, refers_to.get(row[7])))
                     if len(rows) == ROWS_OUT:
                         yield frame(rows)
                         rows = []
                 yield frame(rows)
 
     def frame(rows):
-        return pd.DataFrame(rows, columns=["key", "uri", "ip", "date", "http", "payload", "digest", "record"]).astype({"key": "Int64"})
+        return pd.DataFrame(rows, columns=["key", "uri", "ip", "date", "http", "payload", "digest", "record", "refers_to"]).astype({"key": "Int64"})
 
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("content")
-            .mapInPandas(run, "key long, uri string, ip string, date string, http binary, payload binary, digest string, record string"))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path).select("path", "content"))
+    return files.join(_revisits(files, key_header), "path", "left").select("content", "revisits").mapInPandas(
+        run, "key long, uri string, ip string, date string, http binary, payload binary, digest string, record string, refers_to string")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records of :func:`read_arc` as gzipped WARC files.
-
-    Of records with equal payloads of at least 1000 bytes, the one with the largest key is the
-    response and the others are revisits. Records without a key, and ones that repeat the
-    largest key, are responses.
-    """
-    sized = records.where((F.length("payload") >= REVISIT_BYTES) & F.col("key").isNotNull())
-    copies = (sized.groupBy("digest").agg(F.max(F.struct("key", "record", "uri", "date")).alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select(F.col("digest").alias("d"), "first"))
-    # only records that have a copy are joined by digest; Spark splits a digest that very many share
-    joined = records.join(copies, F.when((F.length("payload") >= REVISIT_BYTES) & F.col("key").isNotNull(), F.col("digest")) == F.col("d"), "left")
-    revisit = F.col("first.key") > F.col("key")
+    """Write records of :func:`read_arc` as gzipped WARC files."""
+    revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, F.col("http")).otherwise(F.concat("http", "payload"))
 
     def line(name, value):
@@ -121,12 +144,12 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("WARC-Record-ID", F.col("record")), line("WARC-Date", F.col("date")), line("WARC-Target-URI", F.col("uri")), line("WARC-IP-Address", F.col("ip")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
-                                 line("WARC-Refers-To", F.col("first.record")))).otherwise(""),
+                                 line("WARC-Refers-To", F.col("refers_to")))).otherwise(""),
         line("Content-Type", F.when(F.length("http") > 0, "application/http; msgtype=response").otherwise("application/octet-stream")),
         line("Content-Length", F.length(block).cast("string")), F.lit("\r\n"))
     # a binary column becomes text byte by byte, without any decoding
     text = F.concat(F.encode(head, "utf-8"), block).cast("string").alias("value")
-    (joined.select(text).write.option("lineSep", WARC_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_IN_FILE).text(path))
+    (records.select(text).write.option("lineSep", WARC_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_IN_FILE).text(path))
 
 
 def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -159,8 +182,9 @@ def read_warc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
                     rows.append((_key(http, key_header), head["warc-record-id"], head["warc-type"], head["warc-target-uri"], head["warc-date"], len(payload), digest.hex(), head.get("warc-refers-to")))
                 yield pd.DataFrame(rows, columns=["key", "record", "record_type", "uri", "date", "payload_bytes", "payload_digest", "refers_to"]).astype({"key": "Int64"})
 
-    records = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInPandas(
-        run, "key long, record string, record_type string, uri string, date string, payload_bytes long, payload_digest string, refers_to string"))
+    # stored, as it is read twice and far smaller than the archives
+    records = saved(spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInPandas(
+        run, "key long, record string, record_type string, uri string, date string, payload_bytes long, payload_digest string, refers_to string"), "warc-records")
     wanted = records.where("refers_to is not null").select(F.col("refers_to").alias("wanted")).distinct()
     stored = (records.where("record_type = 'response'").join(wanted, F.col("record") == F.col("wanted"), "left_semi")
               .groupBy(F.col("record").alias("refers_to")).agg(F.max("key").alias("refers_to_key"), F.max("payload_bytes").alias("stored_bytes")))

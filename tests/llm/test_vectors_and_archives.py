@@ -73,3 +73,16 @@ def test_links_in_a_narrow_cone(spark):
     rows = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
     found = {x.vec_id: x.n_links for x in near_vectors.near_duplicate_vectors(rows).collect()}
     assert links.sum() > 500 and sum(found.values()) >= 0.99 * links.sum() and all(found[i] <= n for i, n in enumerate(links))
+
+
+def test_archives_without_records_or_keys(spark, scratch):
+    os.makedirs(os.path.join(scratch, "none"))
+    with open(os.path.join(scratch, "none", "part-1"), "wb") as file:
+        file.write(arc("1", []))
+    assert archives.convert(spark, os.path.join(scratch, "none"), os.path.join(scratch, "none-warc")).collect() == []
+    copy = b"d" * 1200
+    os.makedirs(os.path.join(scratch, "arc"))
+    with open(os.path.join(scratch, "arc", "part-1"), "wb") as file:
+        file.write(arc("2", [(9, "http://example.com/a", copy), (9, "http://example.com/b", copy), (4, "-", copy)]).replace(b"X-Record-Key: 4\r", b"X-Other-Name: 4\r"))
+    rows = sorted(archives.convert(spark, os.path.join(scratch, "arc"), os.path.join(scratch, "warc")).collect(), key=lambda r: r.uri)
+    assert [(r.key, r.record_type, r.payload_bytes) for r in rows] == [(None, "response", 1200), (9, "response", 1200), (9, "response", 1200)]
