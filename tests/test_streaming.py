@@ -211,6 +211,21 @@ def test_every_row_of_a_batch_is_listed_and_counted(spark, scratch, capsys):
     assert "batch 0: 57 window rows" in capsys.readouterr().out
 
 
+def test_files_of_a_batch_do_not_grow_with_the_sensors(spark, scratch):
+    from roadflow.sources.files import append_windows, sensor_folder
+
+    out = os.path.join(scratch, "windows")
+    rows = [(dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 0, 5), sid, 1, 2.0, 0) for sid in [*(f"S{i}" for i in range(300)), None, "", "007"]]
+    batch = spark.createDataFrame(rows, WINDOW_LOG_SCHEMA)
+    append_windows(batch.limit(3), out)  # windows stored in a folder per sensor stay readable
+    parquet_sink(out, folders=8)(batch, 0)
+    new = spark.read.parquet(out).where("sensor LIKE 'group-%'")
+    assert new.select(F.input_file_name()).distinct().count() == 8
+    assert new.where(F.col("sensor") != sensor_folder("sensor_id", 8)).count() == 0
+    assert sorted(map(tuple, new.select(*batch.columns).collect()), key=repr) == sorted(rows, key=repr)
+    assert stored_windows(spark, out).count() == len(rows) + 3
+
+
 def test_compacted_window_table_takes_further_revisions(spark, scratch):
     from roadflow.streaming.upsert import compact_window_table
 
