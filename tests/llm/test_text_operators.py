@@ -237,3 +237,17 @@ def test_word_hashes_do_not_depend_on_the_stretch(monkeypatch):
     monkeypatch.setattr("roadflow.llm.text.STRETCH", 50)
     monkeypatch.setattr("roadflow.llm.text._powers", {})
     assert [words(t)[0].tolist() for t in texts] == whole
+
+
+def test_toxicity_index_is_built_in_little_memory():
+    import tracemalloc
+
+    numbers = np.random.default_rng(7)
+    vectors = [(np.sort(numbers.choice(50_000, 500, replace=False)), numbers.random(500)) for _ in range(1_000)]
+    tracemalloc.start()
+    index = toxicity.Index(vectors, 50_000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 75 * 500_000  # bytes for each word of an example
+    (places, cosines), = index.nearest([vectors[3]], [-1])
+    assert places[0] == 3 and np.isclose(cosines[0], vectors[3][1] @ vectors[3][1])
