@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from roadflow.llm import bpe, contamination, near_sets, quality, repeats, shards, toxicity, word_pieces
@@ -50,6 +51,26 @@ def test_a_full_transducer_still_encodes(ranks):
         assert small[w] == large[w]
 
 
+def test_short_and_long_pieces_are_encoded_alike(ranks):
+    small, large = bpe.Transducer(ranks, moves=50, remembered=3), bpe.Transducer(ranks)
+    short = prose(3, 200)
+    assert all(large[piece] for piece in short) and "start" not in vars(large)  # short pieces need no tables of states
+    for piece in short:
+        assert large[piece] == small.encode_piece(piece.encode()) == large.encode_piece(piece.encode())
+    for i in range(0, 200, 20):
+        piece = "".join(short[i : i + 20])
+        assert len(piece) > bpe.SHORT
+        assert np.frombuffer(large[piece], "<u4").tolist() == large.merged(piece.encode())
+
+
+def test_words_are_split_where_pieces_are():
+    r = random.Random(5)
+    for _ in range(3000):
+        text = "".join(r.choice(["a", "É", "7", "'s", "'", ",", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "\u3000", "語"]) for _ in range(12))
+        pieces = [p for word in regex.findall(bpe.WORDS, text) for p in regex.findall(bpe.PIECES, word)]
+        assert pieces == regex.findall(bpe.PIECES, text), repr(text)
+
+
 def test_decoding_waits_for_whole_characters(ranks):
     tokens = {i: t for t, i in ranks.items()}
     ids = np.array([ranks[bytes([b])] for b in "é🙂".encode()], "<u4")
