@@ -104,6 +104,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
+def test_documents_with_many_common_parts_meet_once(spark):
+    alike = [(1, 100 + part, i, i) for part in range(30) for i in range(1, 21) if (i + part) % 7]
+    apart = [(50, 200 + part, i, i) for part in range(5) for i in (50, *range(60 + 10 * part, 69 + 10 * part))]
+    one_group = [(200, 300, i, 200) for i in range(200, 210)]
+    placed = spark.createDataFrame(alike + apart + one_group, "hub long, part long, id long, group long")
+    rows = [tuple(r) for r in near_sets._meetings(placed).collect()]
+    assert sorted(rows) == sorted([(1, 0, i, i) for i in range(1, 21)] + apart)
+
+
+def test_near_misses_of_one_text_stay_apart(spark):
+    base = prose(7, 300)
+    near = [" ".join(base), edited(base, 60, "mark")]
+    # every 25th word is another in each, which leaves two thirds of the shingles in common
+    misses = [edited(base, 25, f"own{i}") for i in range(60)]
+    texts = [*near, *misses, misses[20] + " end", *ODD]
+    got = {r.doc_id: r.component_id for r in near_sets.near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: {1: 0, 62: 22}.get(i, i) for i in range(len(texts))}
+
+
 def test_parities_never_exceed_the_difference():
     r = np.random.default_rng(3)
     for n in (1, 10, 100, 1000):
