@@ -63,6 +63,15 @@ def test_short_and_long_pieces_are_encoded_alike(ranks):
         assert np.frombuffer(large[piece], "<u4").tolist() == large.merged(piece.encode())
 
 
+def test_plain_words_are_encoded_without_the_pattern(monkeypatch, ranks):
+    library = tiktoken.Encoding("t", pat_str=bpe.PIECES, mergeable_ranks=ranks, special_tokens={})
+    matched, split = [], bpe.split_pieces
+    monkeypatch.setattr(bpe, "split_pieces", lambda word: matched.append(word) or split(word))
+    text = "Plain words, one's  été x2 \x1c a\x1fb ſ s"
+    assert np.frombuffer(bpe.Transducer(ranks).encode(text), "<u4").tolist() == library.encode_ordinary(text)
+    assert {" words,", " one's", " été", " x2"} <= set(matched) and not {"Plain", " words", " one", " s"} & set(matched)
+
+
 def test_words_are_split_where_pieces_are():
     r = random.Random(5)
     for _ in range(3000):
